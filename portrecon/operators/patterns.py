@@ -38,6 +38,28 @@ def _rule_keys(rules: DataFrame, pattern_col: str) -> DataFrame:
     )
 
 
+def value_pieces(values: DataFrame, key_col: str = "_val") -> DataFrame:
+    """Each row once per distinct substring of one to KEY_CHARS characters of ``key_col``.
+
+    Adds ``_n`` (piece length) and ``_g`` (piece). Only the first occurrence
+    of a repeated piece is kept, so a piece never yields a pair twice. Built
+    from plain expressions so the whole step stays in generated code.
+    """
+    at = values.withColumn("_i", F.explode(F.sequence(F.lit(1), F.greatest(F.length(key_col), F.lit(1)))))
+    pieces = at.withColumn(
+        "_piece",
+        F.explode(F.array(*[
+            F.struct(F.lit(n).alias("n"), F.substring(key_col, F.col("_i"), F.lit(n)).alias("g"))
+            for n in range(1, KEY_CHARS + 1)
+        ])),
+    )
+    return (
+        pieces.select("*", F.col("_piece.n").alias("_n"), F.col("_piece.g").alias("_g"))
+        .where((F.length("_g") == F.col("_n")) & (F.instr(F.col(key_col), F.col("_g")) == F.col("_i")))
+        .drop("_piece", "_i")
+    )
+
+
 def match_patterns(values: DataFrame, value_col: str, rules: DataFrame, pattern_col: str = "pattern") -> DataFrame:
     """All (value row, rule row) pairs where the value contains the rule's pattern.
 
@@ -48,26 +70,11 @@ def match_patterns(values: DataFrame, value_col: str, rules: DataFrame, pattern_
     v = values.withColumn("_val", norm(value_col))
     r = _rule_keys(rules, pattern_col)
 
-    grams = v.withColumn(
-        "_gram",
-        F.explode(
-            F.array_distinct(
-                F.flatten(
-                    F.transform(
-                        F.sequence(F.lit(1), F.lit(KEY_CHARS)),
-                        lambda n: F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length("_val"), F.lit(1))),
-                            lambda i: F.struct(n.alias("n"), F.substring("_val", i, n).alias("g")),
-                        ),
-                    )
-                )
-            )
-        ),
-    ).where(F.length("_gram.g") == F.col("_gram.n"))
+    grams = value_pieces(v)
     keyed = r.where(F.col("_keylen") > 0)
     by_piece = grams.join(
-        keyed, (grams["_gram.n"] == keyed["_keylen"]) & (grams["_gram.g"] == keyed["_key"]), "inner"
-    ).drop("_gram")
+        keyed, (grams["_n"] == keyed["_keylen"]) & (grams["_g"] == keyed["_key"]), "inner"
+    ).drop("_n", "_g")
 
     lengths = v.withColumn("_len", F.explode(F.sequence(F.lit(0), F.length("_val"))))
     bare = r.where(F.col("_keylen") == 0)

@@ -129,22 +129,23 @@ def master_details(master: DataFrame) -> DataFrame:
     return master.select(*MASTER_DETAIL_COLUMNS).distinct()
 
 
-def rules_of_kind(rules: DataFrame, kind: str) -> DataFrame:
-    return rules.where(F.col("rule_kind") == kind).select("rule_id", "pattern", "short_name")
+def rules_of_kind(rules: DataFrame, *kinds: str) -> DataFrame:
+    return rules.where(F.col("rule_kind").isin(*kinds)).select("rule_kind", "rule_id", "pattern", "short_name")
+
+
+def rule_hits(symbols: DataFrame, rules: DataFrame, *kinds: str) -> DataFrame:
+    """(symbol, rule_kind, rule_id, pattern, short_name) for every rule of ``kinds`` a symbol contains."""
+    return match_patterns(symbols.select("symbol"), "symbol", rules_of_kind(rules, *kinds))
 
 
 def excluded_symbols(symbols: DataFrame, rules: DataFrame) -> DataFrame:
     """(symbol, rule_id, pattern) for each symbol an exclude rule matches."""
-    return match_patterns(symbols.select("symbol"), "symbol", rules_of_kind(rules, "exclude")).select(
-        "symbol", "rule_id", "pattern"
-    )
+    return rule_hits(symbols, rules, "exclude").select("symbol", "rule_id", "pattern")
 
 
 def override_matches(symbols: DataFrame, rules: DataFrame) -> DataFrame:
     """(symbol, rule_id, pattern, short_name) for each override rule a symbol matches."""
-    return match_patterns(symbols.select("symbol"), "symbol", rules_of_kind(rules, "override")).select(
-        "symbol", "rule_id", "pattern", "short_name"
-    )
+    return rule_hits(symbols, rules, "override").select("symbol", "rule_id", "pattern", "short_name")
 
 
 def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame) -> DataFrame:
@@ -153,11 +154,16 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
     Symbols matched by an exclude rule are removed. Master rows whose security
     type is ETP are dropped (a null type is kept). ``ticker`` is the override
     short name when a matching override has one, else the canonical master
-    ticker.
+    ticker. Exclude and override rules are matched in one pass over the
+    distinct symbols.
     """
     symbols = symbols.select("symbol").distinct()
-    kept = symbols.join(excluded_symbols(symbols, rules).select("symbol"), "symbol", "left_anti")
-    mapped = map_symbols(kept, crosswalk)
+    hits = rule_hits(symbols, rules, "exclude", "override")
+    excluded = hits.where(F.col("rule_kind") == "exclude").select("symbol")
+    overrides = hits.where(F.col("rule_kind") == "override").select(
+        "symbol", F.col("short_name").alias("override_name")
+    )
+    mapped = map_symbols(symbols, crosswalk)
     m = master_details(master).select(
         F.col("figi"), "client_security_id", F.col("name").alias("master_name"),
         F.col("cusip").alias("master_cusip"), F.col("sedol").alias("master_sedol"),
@@ -166,8 +172,7 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
     )
     enriched = mapped.join(m, mapped["crosswalk_figi"] == m["figi"], "left")
     enriched = enriched.where(~(norm("security_type") == "ETP") | F.col("security_type").isNull())
-    overrides = override_matches(kept, rules).select("symbol", F.col("short_name").alias("override_name"))
-    resolved = enriched.join(overrides, "symbol", "left")
+    resolved = enriched.join(overrides, "symbol", "left").join(excluded, "symbol", "left_anti")
     return resolved.withColumn(
         "ticker", F.coalesce("override_name", canonical_ticker("master_ticker", "exch_code"))
     )
