@@ -1,0 +1,27 @@
+"""Writers for reloads, lists, feeds, reports, archives, outboxes and versioned tables."""
+
+from portrecon.sinks.writers import (
+    append_new,
+    archive_snapshot,
+    conform,
+    latest_version,
+    overwrite_table,
+    read_version,
+    write_lines,
+    write_report,
+    write_symbol_lists,
+    write_version,
+)
+
+__all__ = [
+    "append_new",
+    "archive_snapshot",
+    "conform",
+    "latest_version",
+    "overwrite_table",
+    "read_version",
+    "write_lines",
+    "write_report",
+    "write_symbol_lists",
+    "write_version",
+]
