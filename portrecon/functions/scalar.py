@@ -161,7 +161,7 @@ def format_whole(value: ColumnLike, millions: bool = False) -> Column:
 def parse_date(text: ColumnLike, formats=("yyyy-MM-dd", "MM/dd/yyyy")) -> Column:
     """Date from text in the first matching format, else null."""
     c = _col(text)
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def format_date(date: ColumnLike, fmt: str) -> Column:
