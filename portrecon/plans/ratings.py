@@ -177,12 +177,19 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
                  until_batch: int | None = None) -> DataFrame:
     """Process every batch in ascending order against the state left by the previous one.
 
-    Layout under ``root``: ``state/v=<batch>`` (one committed version per
-    batch), ``done/<batch>`` markers, ``exceptions/batch_id=<batch>`` and
-    ``applied/batch_id=<batch>`` (report files to keep). Restarting with the
-    same inputs resumes after the last done batch. Returns the current state.
+    Layout under ``root``: ``candidates`` (parsed requests of all batches,
+    written once), ``changes/batch_id=<b>`` (detected changes of a batch),
+    ``state/v=<b>`` (one committed state version per batch), ``done/<b>``
+    markers, then ``exceptions`` (skipped requests and why) and ``applied``
+    (report files to keep). Restarting with the same inputs resumes after
+    the last done batch; a partly written version is simply rewritten.
+    Returns the current state.
     """
     id_base = initial_state.agg(F.max("state_id")).first()[0] or 0
+    if not fs.exists(spark, f"{root}/candidates/_SUCCESS"):
+        cands = candidate_requests(responses).join(run_dates(responses), "batch_id")
+        cands.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/candidates")
+    candidates = spark.read.parquet(f"{root}/candidates")
     batches = [r.batch_id for r in responses.select("batch_id").distinct().orderBy("batch_id").collect()]
     if until_batch is not None:
         batches = [b for b in batches if b <= until_batch]
@@ -194,14 +201,18 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
     for b in batches:
         if b in done:
             continue
-        new_state, changes = apply_batch(state, responses, b, id_base)
-        write_version(new_state, f"{root}/state", b)
-        batch_rows = responses.where(F.col("batch_id") == b)
-        exceptions(batch_rows, changes).write.mode("overwrite").parquet(f"{root}/exceptions/batch_id={b}")
-        changes.where(F.col("applied")).select("batch_id", "symbol", "report_file").write.mode("overwrite").parquet(
-            f"{root}/applied/batch_id={b}")
+        changes = detect_changes(candidates.where(F.col("batch_id") == b), state)
+        changes.write.mode("overwrite").parquet(f"{root}/changes/batch_id={b}")
+        stored = spark.read.parquet(f"{root}/changes/batch_id={b}").withColumn("batch_id", F.lit(b))
+        write_version(upsert(_stored(state), stored, "run_date", id_base), f"{root}/state", b)
         fs.write_marker(spark, f"{root}/done/{b}", "done")
         state = read_version(spark, f"{root}/state", b)
+    if batches:
+        changes = spark.read.parquet(f"{root}/changes").where(F.col("batch_id").isin(batches))
+        exceptions(responses.where(F.col("batch_id").isin(batches)), changes).write.mode("overwrite").parquet(
+            f"{root}/exceptions")
+        changes.where(F.col("applied")).select("batch_id", "symbol", "report_file").write.mode("overwrite").parquet(
+            f"{root}/applied")
     return state.select(*STATE_COLUMNS)
 
 
