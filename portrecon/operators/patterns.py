@@ -38,8 +38,8 @@ def _rule_keys(rules: DataFrame, pattern_col: str) -> DataFrame:
     )
 
 
-def value_pieces(values: DataFrame, key_col: str = "_val") -> DataFrame:
-    """Each row once per distinct substring of one to KEY_CHARS characters of ``key_col``.
+def value_pieces(values: DataFrame, key_col: str = "_val", lengths=range(1, KEY_CHARS + 1)) -> DataFrame:
+    """Each row once per distinct substring of ``key_col`` of each length in ``lengths``.
 
     Adds ``_n`` (piece length) and ``_g`` (piece). Only the first occurrence
     of a repeated piece is kept, so a piece never yields a pair twice. Built
@@ -50,7 +50,7 @@ def value_pieces(values: DataFrame, key_col: str = "_val") -> DataFrame:
         "_piece",
         F.explode(F.array(*[
             F.struct(F.lit(n).alias("n"), F.substring(key_col, F.col("_i"), F.lit(n)).alias("g"))
-            for n in range(1, KEY_CHARS + 1)
+            for n in lengths
         ])),
     )
     return (
@@ -70,8 +70,10 @@ def match_patterns(values: DataFrame, value_col: str, rules: DataFrame, pattern_
     v = values.withColumn("_val", norm(value_col))
     r = _rule_keys(rules, pattern_col)
 
-    grams = value_pieces(v)
     keyed = r.where(F.col("_keylen") > 0)
+    # Only piece lengths some rule uses are generated (at most KEY_CHARS values, read from the rules).
+    lengths = sorted(row[0] for row in keyed.select("_keylen").distinct().collect())
+    grams = value_pieces(v, lengths=lengths or [KEY_CHARS])
     by_piece = grams.join(
         keyed, (grams["_n"] == keyed["_keylen"]) & (grams["_g"] == keyed["_key"]), "inner"
     ).drop("_n", "_g")
