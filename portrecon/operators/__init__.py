@@ -1,0 +1,43 @@
+"""Operators the jobs are composed of: pattern joins and generic relational steps."""
+
+from portrecon.operators.patterns import match_patterns
+from portrecon.operators.relational import (
+    check_constraints,
+    distinct_rows,
+    drop_ambiguous_keys,
+    entities_in_set,
+    evolve_schema,
+    exclude_security_types,
+    filter_exposure,
+    first_row_per_key,
+    last_value_per_key,
+    project_columns,
+    require_non_empty,
+    restrict_to_universe,
+    sort_rows,
+    unmatched_keys,
+    update_from,
+    update_where,
+    valid_listings,
+)
+
+__all__ = [
+    "match_patterns",
+    "check_constraints",
+    "distinct_rows",
+    "drop_ambiguous_keys",
+    "entities_in_set",
+    "evolve_schema",
+    "exclude_security_types",
+    "filter_exposure",
+    "first_row_per_key",
+    "last_value_per_key",
+    "project_columns",
+    "require_non_empty",
+    "restrict_to_universe",
+    "sort_rows",
+    "unmatched_keys",
+    "update_from",
+    "update_where",
+    "valid_listings",
+]

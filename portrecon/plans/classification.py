@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portrecon.functions import canonical_ticker, clean_class_value, strip_class_suffix
+from portrecon.operators.relational import drop_ambiguous_keys, restrict_to_universe, valid_listings
 from portrecon.plans.reconciliation import active_corporate_entities, ticker_exclusion_list
 from portrecon.session import run_folder
 from portrecon.sinks import write_version
@@ -72,18 +73,18 @@ def classification_pivot(entities: DataFrame, edges: DataFrame, rules: DataFrame
 
 def unambiguous_master(master: DataFrame, tickers: DataFrame) -> DataFrame:
     """Cleaned master classification per tracked ticker; tickers with conflicting rows are dropped whole."""
-    rows = master.where(F.length(F.rtrim("vendor_code")) > 7).select(
+    rows = valid_listings(master, "vendor_code").select(
         canonical_ticker("ticker", "exch_code").alias("ticker"),
         "gics_sector_name", "gics_industry_group_name", "gics_sub_industry_name",
-    ).distinct().join(tickers.select("ticker"), "ticker", "left_semi")
+    ).distinct()
+    rows = restrict_to_universe(rows, tickers, "ticker")
     cleaned = rows.select(
         "ticker",
         clean_class_value("gics_sector_name").alias("sector"),
         clean_class_value("gics_industry_group_name").alias("industry_group"),
         clean_class_value("gics_sub_industry_name", JUNK_SUB_INDUSTRY).alias("sub_industry"),
     )
-    counts = cleaned.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
-    return cleaned.join(counts, "ticker", "left_semi")
+    return drop_ambiguous_keys(cleaned, ["ticker"])
 
 
 def diff_fields(left: DataFrame, right: DataFrame, key: str, comparisons) -> DataFrame:

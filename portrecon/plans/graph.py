@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portrecon.operators.relational import entities_in_set
 from portrecon.session import run_folder
 from portrecon.sinks import archive_snapshot, write_symbol_lists
 from portrecon.sources import read_table
@@ -96,7 +97,7 @@ def analyst_coverage(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """Corporate entities whose short name is an analyst-edge endpoint; entities sharing a name all stay."""
     names = analyst_edge_endpoints(edges)
     corp = entities.where(F.col("entity_type") == "Corporate")
-    return corp.join(names, corp["short_name"] == names["name"], "left_semi").select("short_name")
+    return entities_in_set(corp, names).select("short_name")
 
 
 def write_coverage_file(spark: SparkSession, coverage: DataFrame, folder: str, archive: str, run_date,

@@ -26,6 +26,7 @@ from pyspark.sql.types import DecimalType
 
 from portrecon.functions import asset_type, canonical_ticker, exposure_side, norm, option_root
 from portrecon.operators.patterns import match_patterns
+from portrecon.operators.relational import exclude_security_types, filter_exposure
 from portrecon.sources import read_table
 
 # Asset types that are not securities (deposits, cash, futures, bills, money
@@ -171,7 +172,7 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
         F.col("ticker").alias("master_ticker"),
     )
     enriched = mapped.join(m, mapped["crosswalk_figi"] == m["figi"], "left")
-    enriched = enriched.where(~(norm("security_type") == "ETP") | F.col("security_type").isNull())
+    enriched = exclude_security_types(enriched, ["ETP"], keep_null=True)
     resolved = enriched.join(overrides, "symbol", "left").join(excluded, "symbol", "left_anti")
     return resolved.withColumn(
         "ticker", F.coalesce("override_name", canonical_ticker("master_ticker", "exch_code"))
@@ -191,10 +192,7 @@ def resolve_positions(positions: DataFrame, crosswalk: DataFrame, master: DataFr
     rows = positions.join(resolution, "symbol", "inner").withColumn(
         "exposure", exposure_side("asset_type", "side")
     )
-    wanted = (side or "").rstrip().lower()
-    if wanted in ("long", "short"):
-        return rows.where(F.col("exposure") == wanted)
-    return rows.where(F.col("exposure").isNotNull())
+    return filter_exposure(rows, side)
 
 
 def security_list(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,

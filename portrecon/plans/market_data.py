@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portrecon.functions import norm
+from portrecon.operators.relational import exclude_security_types
 from portrecon.plans.positions import snapshot_asof
 from portrecon.sources import read_table
 
@@ -42,7 +43,7 @@ def source_rank(source: str = "source_system") -> Column:
 
 def not_index(df: DataFrame) -> DataFrame:
     """Drops index rows; a null security type is dropped too."""
-    return df.where(F.col("security_type") != "Equity Index")
+    return exclude_security_types(df, ["Equity Index"], keep_null=False)
 
 
 def preferred_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,7 +124,7 @@ _RANKED_SQL = """
 SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY
   CASE WHEN upper(rtrim(source_system)) = 'ACCT' THEN 1 WHEN upper(rtrim(source_system)) = 'RMS' THEN 2 ELSE 3 END,
   source_security_id NULLS FIRST, request_identifier NULLS FIRST, source_system NULLS FIRST) AS rn
-FROM (SELECT DISTINCT * FROM ({src}) WHERE security_type <> 'Equity Index' {where})
+FROM (SELECT DISTINCT * FROM ({src}) WHERE upper(rtrim(security_type)) <> 'EQUITY INDEX' {where})
 """
 
 MARKET_DATA_SOURCES_SQL = (

@@ -101,13 +101,6 @@ def master_figi_duplicates(master: DataFrame) -> DataFrame:
     )
 
 
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """Refuse to publish an empty feed: raise when ``df`` has no rows."""
-    if df.isEmpty():
-        raise ValueError(f"{what}: no rows to publish")
-    return df
-
-
 # ---------------------------------------------------------------------------
 # jobs over a folder of landed tables
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portrecon.functions import canonical_ticker, holding_key, normalize_name
+from portrecon.operators.relational import unmatched_keys, valid_listings
 from portrecon.plans import holdings
 from portrecon.session import run_folder
 from portrecon.sinks import archive_snapshot, write_report
@@ -52,7 +53,7 @@ def active_corporate_entities(entities: DataFrame, exclusions: DataFrame, fold_c
 
 def priced_listings(master: DataFrame) -> DataFrame:
     """Distinct (canonical ticker, name) of listings with a price; tickers compare ignoring case and trailing blanks."""
-    rows = master.where(F.col("px_last").isNotNull()).select(
+    rows = valid_listings(master, "priced").select(
         canonical_ticker("ticker", "exch_code").alias("ticker"), "name"
     ).where(F.col("ticker").isNotNull())
     return rows.groupBy(F.upper(F.rtrim("ticker")).alias("_t"), "name").agg(F.min("ticker").alias("ticker")).select(
@@ -114,8 +115,7 @@ def name_mismatches(listings: DataFrame, active: DataFrame) -> DataFrame:
 
 def invalid_rms_tickers(listings: DataFrame, active: DataFrame) -> DataFrame:
     """Active entities whose short name matches no priced listing (ignoring case)."""
-    known = listings.select(F.upper("ticker").alias("_k")).distinct()
-    return active.join(known, F.upper(active["short_name"]) == known["_k"], "left_anti")
+    return unmatched_keys(active, listings, F.upper(active["short_name"]), F.upper(listings["ticker"]))
 
 
 def break_counts(missing: DataFrame, mismatches: DataFrame, invalid: DataFrame) -> DataFrame:
