@@ -70,21 +70,19 @@ def match_patterns(values: DataFrame, value_col: str, rules: DataFrame, pattern_
     v = values.withColumn("_val", norm(value_col))
     r = _rule_keys(rules, pattern_col)
 
+    # The key lengths the rules use (at most KEY_CHARS + 1 values) decide which pieces are
+    # generated and whether the length join for wildcard-only patterns is needed at all.
+    used = sorted(row[0] for row in r.select("_keylen").distinct().collect())
     keyed = r.where(F.col("_keylen") > 0)
-    # Only piece lengths some rule uses are generated (at most KEY_CHARS values, read from the rules).
-    lengths = sorted(row[0] for row in keyed.select("_keylen").distinct().collect())
-    grams = value_pieces(v, lengths=lengths or [KEY_CHARS])
-    by_piece = grams.join(
+    grams = value_pieces(v, lengths=[n for n in used if n > 0] or [KEY_CHARS])
+    pairs = grams.join(
         keyed, (grams["_n"] == keyed["_keylen"]) & (grams["_g"] == keyed["_key"]), "inner"
     ).drop("_n", "_g")
 
-    lengths = v.withColumn("_len", F.explode(F.sequence(F.lit(0), F.length("_val"))))
-    bare = r.where(F.col("_keylen") == 0)
-    by_length = lengths.join(bare, lengths["_len"] == bare["_under"], "inner").drop("_len")
+    if 0 in used:
+        lengths = v.withColumn("_len", F.explode(F.sequence(F.lit(0), F.length("_val"))))
+        bare = r.where(F.col("_keylen") == 0)
+        pairs = pairs.unionByName(lengths.join(bare, lengths["_len"] == bare["_under"], "inner").drop("_len"))
 
     helper = ["_val", "_pat", "_key", "_keylen", "_under", "_like"]
-    return (
-        by_piece.unionByName(by_length)
-        .where(F.expr("_val LIKE _like"))
-        .drop(*helper)
-    )
+    return pairs.where(F.expr("_val LIKE _like")).drop(*helper)

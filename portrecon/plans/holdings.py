@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -98,6 +98,10 @@ def _symbol_keys(symbols: DataFrame) -> DataFrame:
     )
 
 
+def _arm(name: str, key: Column) -> Column:
+    return F.struct(F.lit(name).alias("arm"), key.alias("key"))
+
+
 def map_symbols(symbols: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Crosswalk rows each distinct symbol maps to (left match).
 
@@ -107,22 +111,33 @@ def map_symbols(symbols: DataFrame, crosswalk: DataFrame) -> DataFrame:
     A crosswalk row reached by both arms counts once; a symbol matching
     nothing keeps one row with null crosswalk columns.
     Output: symbol, crosswalk_type, crosswalk_symbol, crosswalk_figi.
+
+    The OR of the two arms becomes one equi-join on (arm, key): each symbol
+    and each crosswalk row carries one key per arm. The result is then
+    reduced per symbol (window and distinct on the same partitioning), so
+    the symbol-level tables of the resolution stay co-partitioned.
     """
     keys = _symbol_keys(symbols)
-    cw = crosswalk.select("crosswalk_type", "crosswalk_symbol", "figi").distinct().select(
+    sym_keys = keys.select("symbol", F.explode(F.array(
+        F.when(~F.col("_type").isin(*NO_DIRECT_MATCH_TYPES), _arm("direct", F.col("_sym"))),
+        F.when(F.col("_type").isin(*OPTION_TYPES), _arm("option", F.col("_root"))),
+    )).alias("_k")).select("symbol", F.col("_k.arm").alias("_arm"), F.col("_k.key").alias("_key"))
+    cw = crosswalk.select("crosswalk_type", "crosswalk_symbol", "figi").distinct()
+    cw_keys = cw.select(
         "crosswalk_type", "crosswalk_symbol", F.col("figi").alias("crosswalk_figi"),
-        norm(F.concat("crosswalk_type", "crosswalk_symbol")).alias("_direct"),
-        norm(F.replace("crosswalk_symbol", F.lit(".%"), F.lit(""))).alias("_optroot"),
+        F.inline(F.array(
+            _arm("direct", norm(F.concat("crosswalk_type", "crosswalk_symbol"))),
+            _arm("option", norm(F.replace("crosswalk_symbol", F.lit(".%"), F.lit("")))),
+        )),
+    ).where(F.col("key").isNotNull()).withColumnRenamed("arm", "_arm").withColumnRenamed("key", "_key")
+    joined = sym_keys.join(cw_keys, ["_arm", "_key"], "left")
+    matched_any = F.max(F.col("crosswalk_type").isNotNull()).over(Window.partitionBy("symbol"))
+    return (
+        joined.withColumn("_any", matched_any)
+        .where(F.col("crosswalk_type").isNotNull() | ~F.col("_any"))
+        .select("symbol", "crosswalk_type", "crosswalk_symbol", "crosswalk_figi")
+        .distinct()
     )
-    cw_cols = ["crosswalk_type", "crosswalk_symbol", "crosswalk_figi"]
-    direct = keys.where(~F.col("_type").isin(*NO_DIRECT_MATCH_TYPES)).join(
-        cw, F.col("_sym") == F.col("_direct")
-    ).select("symbol", *cw_cols)
-    option = keys.where(F.col("_type").isin(*OPTION_TYPES)).join(
-        cw, F.col("_root") == F.col("_optroot")
-    ).select("symbol", *cw_cols)
-    matched = direct.unionByName(option).distinct()
-    return keys.select("symbol").join(matched, "symbol", "left")
 
 
 def master_details(master: DataFrame) -> DataFrame:
@@ -159,10 +174,12 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
     distinct symbols.
     """
     symbols = symbols.select("symbol").distinct()
-    hits = rule_hits(symbols, rules, "exclude", "override")
-    excluded = hits.where(F.col("rule_kind") == "exclude").select("symbol")
-    overrides = hits.where(F.col("rule_kind") == "override").select(
-        "symbol", F.col("short_name").alias("override_name")
+    # One pass over the rules, reduced to one row per matched symbol: whether an exclude
+    # rule matched, and the override names (one entry per matching rule, nulls kept).
+    hits = rule_hits(symbols, rules, "exclude", "override").groupBy("symbol").agg(
+        F.max(F.col("rule_kind") == "exclude").alias("_excluded"),
+        F.collect_list(F.when(F.col("rule_kind") == "override", F.struct(F.col("short_name").alias("name"))))
+        .alias("_overrides"),
     )
     mapped = map_symbols(symbols, crosswalk)
     m = master_details(master).select(
@@ -173,7 +190,13 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
     )
     enriched = mapped.join(m, mapped["crosswalk_figi"] == m["figi"], "left")
     enriched = exclude_security_types(enriched, ["ETP"], keep_null=True)
-    resolved = enriched.join(overrides, "symbol", "left").join(excluded, "symbol", "left_anti")
+    resolved = (
+        enriched.join(hits, "symbol", "left")
+        .where(F.col("_excluded").isNull() | ~F.col("_excluded"))
+        .withColumn("_override", F.explode_outer("_overrides"))
+        .withColumn("override_name", F.col("_override.name"))
+        .drop("_excluded", "_overrides", "_override")
+    )
     return resolved.withColumn(
         "ticker", F.coalesce("override_name", canonical_ticker("master_ticker", "exch_code"))
     )
