@@ -362,3 +362,17 @@ SELECT field, array_to_string(list_sort(list(DISTINCT master_value)), '|') AS va
        count(DISTINCT master_value) AS value_count
 FROM tri WHERE status = 'unknown' GROUP BY field
 """
+
+CLASSIFICATION_CHANGE_PLAN_SQL = _PIVOT_SQL + """,
+le AS (SELECT parent_id, rel_type, arg_max(rel_id, seq) AS rel_id, arg_max(rel_type_id, seq) AS edge_type_id
+       FROM g GROUP BY 1, 2),
+ti AS (SELECT rel_type, arg_min(rel_type_id, seq) AS type_id FROM g GROUP BY 1),
+app AS (SELECT tri.*, pv.entity_id FROM tri JOIN pv USING (ticker) WHERE status = 'applicable')
+SELECT app.ticker, app.field, 'delete' AS action, le.rel_id, app.entity_id AS parent_id, NULL::BIGINT AS child_id,
+       le.edge_type_id AS rel_type_id, 'planned' AS status
+FROM app JOIN le ON le.parent_id = app.entity_id AND le.rel_type = app.field WHERE app.rms_value <> ''
+UNION ALL
+SELECT app.ticker, app.field, 'insert', NULL, app.entity_id, app.class_id, ti.type_id,
+       CASE WHEN ti.type_id IS NULL THEN 'rejected' ELSE 'planned' END
+FROM app LEFT JOIN ti ON ti.rel_type = app.field
+"""

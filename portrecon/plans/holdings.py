@@ -594,3 +594,29 @@ SELECT figi, ticker, exch_code,
        CASE WHEN upper(rtrim(exch_code)) = 'US' THEN ticker ELSE ticker || ' ' || exch_code END AS canonical
 FROM security_master
 """
+
+CROSSWALK_FANOUT_REPORT_SQL = """
+WITH s AS (SELECT symbol, count(*) AS position_rows FROM positions
+           WHERE upper(rtrim(substr(symbol, 1, 2))) NOT IN ('DS','CA','FC','TB','MC','CM','PE') GROUP BY symbol),
+k AS (SELECT *, upper(rtrim(substr(symbol, 1, 2))) AS t FROM s WHERE NOT EXISTS (
+        SELECT 1 FROM symbol_rules r WHERE r.rule_kind = 'exclude'
+        AND upper(rtrim(s.symbol)) LIKE '%' || upper(rtrim(r.pattern)) || '%')),
+cw AS (SELECT DISTINCT crosswalk_type, crosswalk_symbol, figi FROM symbol_map),
+m AS (SELECT DISTINCT k.symbol, cw.crosswalk_type, cw.crosswalk_symbol, cw.figi FROM k JOIN cw ON
+        (upper(rtrim(cw.crosswalk_type || cw.crosswalk_symbol)) = upper(rtrim(k.symbol))
+         AND k.t NOT IN ('DS','CA','FC','TB','MC','CM','CL','PT','PE','PO','CO'))
+        OR (upper(rtrim(replace(cw.crosswalk_symbol, '.%', ''))) = upper(rtrim(substr(k.symbol, 5, 6)))
+         AND k.t IN ('CL','PT','PO','CO','OP'))),
+v AS (SELECT figi, count(*) AS n FROM (SELECT DISTINCT figi, client_security_id, name, cusip, sedol, gics_sector,
+        gics_industry, security_type, exch_code, ticker FROM security_master) GROUP BY figi),
+mr AS (SELECT m.symbol, count(*) AS crosswalk_rows, sum(greatest(coalesce(v.n, 0), 1)) AS master_rows
+       FROM m LEFT JOIN v ON v.figi = m.figi GROUP BY m.symbol),
+o AS (SELECT k.symbol, count(*) AS overrides FROM k JOIN symbol_rules r ON r.rule_kind = 'override'
+        AND upper(rtrim(k.symbol)) LIKE '%' || upper(rtrim(r.pattern)) || '%' GROUP BY k.symbol)
+SELECT * FROM (
+  SELECT k.symbol, coalesce(mr.crosswalk_rows, 0) AS crosswalk_rows, coalesce(mr.master_rows, 0) AS master_rows,
+         coalesce(o.overrides, 0) AS overrides,
+         greatest(coalesce(mr.master_rows, 0), 1) * greatest(coalesce(o.overrides, 0), 1) AS fanout, k.position_rows
+  FROM k LEFT JOIN mr USING (symbol) LEFT JOIN o USING (symbol))
+WHERE fanout > 1
+"""

@@ -310,3 +310,33 @@ WHERE p.asof_date = (SELECT max(asof_date) FROM positions WHERE asof_date <= DAT
   AND upper(rtrim(p.portfolio_name)) = '@ALLFUNDS' AND upper(rtrim(p.security_type_code)) LIKE 'CS%'
   AND p.cusip IS NOT NULL
 """
+
+_RENDER_SQL = (
+    "WITH w AS (" + PROXY_REPORT_WORKLIST_SQL + "), m AS (" + PROXY_COMPANY_MATCHES_SQL + "),"
+    " r AS (SELECT w.*, m.ticker AS note_ticker,"
+    " CASE w.voting_policy_id WHEN '1' THEN 'Benchmark Policy Voting Recommendations'"
+    " WHEN '166' THEN 'Social Advisory Policy Voting Recommendations' END AS description,"
+    " CASE w.voting_policy_id WHEN '1' THEN 'BenchmarkPolicy' WHEN '166' THEN 'SocialAdvisoryPolicy' END AS file_code"
+    " FROM w JOIN m USING (meeting_id, voting_policy_id, index_date))"
+    " SELECT meeting_id, voting_policy_id, index_date, note_ticker AS ticker,"
+    " note_ticker || ' Proxy Vote (' || coalesce(file_code, '') || ')' AS subject,"
+    " 'Company Name: ' || coalesce(company_name, '') || chr(10) || 'Ticker: ' || coalesce(ticker, '') || chr(10)"
+    " || 'Meeting ID: ' || coalesce(meeting_id, '') || chr(10) || 'Voting Policy ID: ' || coalesce(voting_policy_id, '')"
+    " || chr(10) || 'Voting Policy Description: ' || coalesce(description, '') || chr(10) || 'Meeting Date: '"
+    " || coalesce(meeting_date, '') || chr(10) || 'SEDOL: ' || coalesce(sedol, '') || chr(10) || 'CUSIP: '"
+    " || coalesce(cusip, '') || chr(10) || 'ISIN: ' || coalesce(isin, '') || chr(10) AS body,"
+    " report_name AS source_file,"
+    " translate(note_ticker || '_' || coalesce(file_code, '') || '_' || strftime(index_date, '%Y%m%d') || '.pdf',"
+    " '/*', '__') AS target_file FROM r"
+)
+
+PROXY_NOTE_RENDER_SQL = _RENDER_SQL
+
+PROXY_REPORT_ROUTING_SQL = (
+    "WITH n AS (" + _RENDER_SQL + ")"
+    " SELECT meeting_id, voting_policy_id, index_date, ticker, subject, target_file, 'routed' AS status FROM n"
+    " UNION ALL SELECT meeting_id, voting_policy_id, index_date, NULL, NULL, NULL, 'no_tickers'"
+    " FROM (SELECT DISTINCT meeting_id, voting_policy_id, index_date FROM proxy_index) w"
+    " WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.meeting_id = w.meeting_id AND n.voting_policy_id = w.voting_policy_id"
+    " AND n.index_date = w.index_date)"
+)

@@ -278,3 +278,41 @@ SELECT symbol, min(state_id) AS state_id, arg_min_null(rms_ticker, state_id) AS
        arg_min_null(rating_date, state_id) AS rating_date, arg_min_null(current_rating, state_id) AS current_rating
 FROM rating_state GROUP BY symbol
 """
+
+RATING_RESPONSE_PARSE_SQL = """
+WITH p AS (
+  SELECT response_id, body,
+    CASE WHEN body IS NULL THEN 'no_response'
+         WHEN NOT json_valid(body) OR json_type(body, '$.result.issuers') IS DISTINCT FROM 'ARRAY' THEN 'malformed'
+         WHEN json_array_length(body, '$.result.issuers') = 0 THEN 'no_issuer'
+         WHEN json_array_length(body, '$.result.issuers') > 1 THEN 'multiple_issuers' END AS reject_reason
+  FROM rating_responses)
+SELECT response_id, reject_reason IS NULL AS accepted, reject_reason,
+  CASE WHEN reject_reason IS NULL THEN
+    try_strptime(json_extract_string(body, '$.result.issuers[0].IVA_RATING_DATE'), '%Y-%m-%d')::DATE END
+    AS rating_date,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(body, '$.result.issuers[0].IVA_COMPANY_RATING') END
+    AS current_rating,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(body, '$.result.issuers[0].IVA_PREVIOUS_RATING') END
+    AS previous_rating,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(body, '$.result.issuers[0].IVA_RATING_TREND') END
+    AS rating_trend,
+  CASE WHEN reject_reason IS NULL THEN json_extract_string(body, '$.result.issuers[0].IVA_RATING_ANALYSIS') END
+    AS rating_analysis
+FROM p
+"""
+
+RATING_CHANGE_DETECTION_SQL = (
+    "WITH p AS (" + RATING_RESPONSE_PARSE_SQL + "),"
+    " c AS (SELECT r.batch_id, r.symbol, min(r.response_id) AS response_id"
+    " FROM rating_responses r JOIN p USING (response_id)"
+    " WHERE p.accepted AND coalesce(r.isin, r.cusip, r.sedol, r.crosswalk_symbol) IS NOT NULL GROUP BY 1, 2),"
+    " s AS (SELECT symbol, arg_min_null(rating_date, state_id) AS stored_date, true AS known"
+    " FROM rating_state GROUP BY symbol),"
+    " d AS (SELECT c.batch_id, c.symbol, c.response_id, p.rating_date, rr.report_file, s.stored_date, s.known"
+    " FROM c JOIN p ON p.response_id = c.response_id JOIN rating_responses rr ON rr.response_id = c.response_id"
+    " LEFT JOIN s ON s.symbol = c.symbol)"
+    " SELECT batch_id, symbol, response_id, action, action <> 'none' AND report_file IS NOT NULL AS applied FROM ("
+    " SELECT *, CASE WHEN known IS NULL THEN 'insert' WHEN rating_date IS NULL THEN 'none'"
+    " WHEN stored_date IS NULL OR stored_date < rating_date THEN 'update' ELSE 'none' END AS action FROM d)"
+)

@@ -344,3 +344,22 @@ WITH e AS (SELECT DISTINCT upper(child_short_name) AS key, parent_short_name FRO
 SELECT key, array_to_string(list_sort(list(parent_short_name)), ',') AS holders, count(*) AS holder_count
 FROM e GROUP BY key
 """
+
+RECONCILIATION_BREAK_COUNTS_SQL = (
+    "WITH c AS ("
+    " SELECT status AS section, count(DISTINCT key) AS breaks FROM (" + HOLDINGS_MISSING_IN_RMS_SQL + ") GROUP BY status"
+    " UNION ALL SELECT 'name_mismatch', count(*) FROM (" + NAME_MISMATCHES_SQL + ")"
+    " UNION ALL SELECT 'invalid_ticker', count(DISTINCT upper(short_name)) FROM (" + INVALID_RMS_TICKERS_SQL + "))"
+    " SELECT s.section, coalesce(c.breaks, 0) AS breaks, max(coalesce(c.breaks, 0)) OVER () > 0 AS alert"
+    " FROM (VALUES ('missing_in_rms'), ('missing_mapping'), ('name_mismatch'), ('invalid_ticker')) s(section)"
+    " LEFT JOIN c USING (section)"
+)
+
+HOLDINGS_RECONCILIATION_SQL = (
+    "SELECT status AS section, portfolio, key, symbol, cusip, security_name, NULL::BIGINT AS entity_id,"
+    " NULL AS master_name, NULL AS rms_name FROM (" + HOLDINGS_MISSING_IN_RMS_SQL + ")"
+    " UNION ALL SELECT 'name_mismatch', NULL, ticker, NULL, NULL, NULL, entity_id, master_name, rms_name FROM ("
+    + NAME_MISMATCHES_SQL + ")"
+    " UNION ALL SELECT 'invalid_ticker', NULL, short_name, NULL, NULL, NULL, entity_id, NULL, long_name FROM ("
+    + INVALID_RMS_TICKERS_SQL + ")"
+)
