@@ -167,11 +167,13 @@ def apply_changes(spark: SparkSession, edges: DataFrame, plan: DataFrame, entiti
     New edges get rel_id and seq above the current maxima (one scalar read),
     plus a per-row unique offset, so ids never collide.
     """
-    counts = {
-        "deletes": plan.where((F.col("action") == "delete") & (F.col("status") == "planned")).count(),
-        "inserts": plan.where((F.col("action") == "insert") & (F.col("status") == "planned")).count(),
-        "errors": plan.where(F.col("status") == "rejected").count(),
-    }
+    planned = F.col("status") == "planned"
+    row = plan.agg(
+        F.count_if((F.col("action") == "delete") & planned).alias("deletes"),
+        F.count_if((F.col("action") == "insert") & planned).alias("inserts"),
+        F.count_if(F.col("status") == "rejected").alias("errors"),
+    ).first()
+    counts = row.asDict()
     if dry_run:
         return edges, counts
     deleted = plan.where(F.col("action") == "delete").select("rel_id")

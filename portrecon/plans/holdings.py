@@ -27,6 +27,7 @@ from pyspark.sql.types import DecimalType
 from portrecon.functions import asset_type, canonical_ticker, exposure_side, norm, option_root
 from portrecon.operators.patterns import match_patterns
 from portrecon.operators.relational import exclude_security_types, filter_exposure
+from portrecon.sinks.writers import write_partitions
 from portrecon.sources import read_table
 
 # Asset types that are not securities (deposits, cash, futures, bills, money
@@ -253,8 +254,7 @@ def position_history_resolution(positions: DataFrame, crosswalk: DataFrame, mast
 
 def write_position_history(resolved: DataFrame, path: str) -> None:
     """Store resolved rows partitioned by report date, replacing only the dates present."""
-    (resolved.repartition("report_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path))
+    write_partitions(resolved, path, "report_date")
 
 
 # ---------------------------------------------------------------------------
@@ -391,7 +391,8 @@ def crosswalk_fanout_report(positions: DataFrame, crosswalk: DataFrame, master:
 # jobs over a folder of landed tables
 
 
-def _inputs(spark: SparkSession, folder: str):
+def load_inputs(spark: SparkSession, folder: str):
+    """(positions, crosswalk, master, rules) of a folder of landed tables."""
     return (
         read_table(spark, folder, "positions"),
         read_table(spark, folder, "symbol_map"),
@@ -403,7 +404,7 @@ def _inputs(spark: SparkSession, folder: str):
 def security_list_job(spark: SparkSession, folder: str, portfolio: str = "@allfunds",
                       asof="2024-12-31", side: str = "") -> DataFrame:
     """Security list of one portfolio on one date (the firm-wide group by default)."""
-    return security_list(*_inputs(spark, folder), portfolio, asof, side)
+    return security_list(*load_inputs(spark, folder), portfolio, asof, side)
 
 
 def eligible_positions_job(spark: SparkSession, folder: str, portfolio: str = "@allfunds",
@@ -437,23 +438,23 @@ def master_canonical_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_weights_job(spark: SparkSession, folder: str, asof="2024-12-31") -> DataFrame:
-    return ticker_weights(*_inputs(spark, folder), asof)
+    return ticker_weights(*load_inputs(spark, folder), asof)
 
 
 def position_history_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
-    return position_history_resolution(*_inputs(spark, folder))
+    return position_history_resolution(*load_inputs(spark, folder))
 
 
 def portfolio_weight_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio_weight_history(*_inputs(spark, folder))
+    return portfolio_weight_history(*load_inputs(spark, folder))
 
 
 def unmapped_symbol_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return unmapped_symbols(*_inputs(spark, folder))
+    return unmapped_symbols(*load_inputs(spark, folder))
 
 
 def crosswalk_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return crosswalk_fanout_report(*_inputs(spark, folder))
+    return crosswalk_fanout_report(*load_inputs(spark, folder))
 
 
 # ---------------------------------------------------------------------------

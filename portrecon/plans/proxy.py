@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from portrecon.functions import canonical_ticker, norm, parse_date, render_proxy_note, report_file_names
 from portrecon.plans.positions import first_seen, snapshot_asof
 from portrecon.session import run_folder
-from portrecon.sinks import append_new, archive_snapshot, write_lines
+from portrecon.sinks import append_new, archive_snapshot, fs, write_lines
 from portrecon.sources import read_table
 
 REPORT_KEY = ["meeting_id", "voting_policy_id", "index_date"]
@@ -66,13 +66,15 @@ def publish_holdings_feed(spark: SparkSession, positions: DataFrame, asof, out_f
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     feed = holdings_feed(positions, asof)
     path = f"{out_folder}/holdings_{day:%Y%m%d}"
-    staged = f"{path}.staging"
+    staged = f"{out_folder}/_staging_holdings_{day:%Y%m%d}"
     write_lines(feed, staged)
     stored = spark.read.text(staged)
     if stored.isEmpty():
+        fs.delete(spark, staged)
         raise ValueError("proxy holdings feed: no rows qualify; nothing published")
-    write_lines(stored.withColumnRenamed("value", "line"), path)
-    archive_snapshot(feed.withColumn("run_date", F.lit(day)), archive, "run_date")
+    fs.rename(spark, staged, path)
+    archive_snapshot(spark.read.text(path).select(F.col("value").alias("line"), F.lit(day).alias("run_date")),
+                     archive, "run_date")
     return feed
 
 
@@ -204,7 +206,8 @@ def run_proxy_routing(spark: SparkSession, index: DataFrame, master: DataFrame,
 # jobs over a folder of landed tables
 
 
-def _work(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def report_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(worklist, master) of a folder of landed tables."""
     work = report_worklist(read_table(spark, folder, "proxy_index"))
     master = read_table(spark, folder, "security_master")
     return work, master
@@ -219,7 +222,7 @@ def proxy_report_worklist_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def proxy_company_matches_job(spark: SparkSession, folder: str) -> DataFrame:
-    return company_matches(*_work(spark, folder))
+    return company_matches(*report_inputs(spark, folder))
 
 
 def proxy_policy_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,13 +230,13 @@ def proxy_policy_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def proxy_note_render_job(spark: SparkSession, folder: str) -> DataFrame:
-    work, master = _work(spark, folder)
+    work, master = report_inputs(spark, folder)
     return render_notes(work, company_matches(work, master))
 
 
 def proxy_note_outbox_job(spark: SparkSession, folder: str, note_type: str = "Proxy Vote") -> DataFrame:
     """Append every index date's notes, then the latest date's again; returns the outbox."""
-    work, master = _work(spark, folder)
+    work, master = report_inputs(spark, folder)
     notes = as_notes(render_notes(work, company_matches(work, master)), note_type).cache()
     outbox = run_folder(spark, "proxy_outbox")
     append_notes(spark, notes, outbox)
@@ -245,12 +248,12 @@ def proxy_note_outbox_job(spark: SparkSession, folder: str, note_type: str = "Pr
 
 
 def proxy_delivery_status_job(spark: SparkSession, folder: str) -> DataFrame:
-    work, master = _work(spark, folder)
+    work, master = report_inputs(spark, folder)
     return delivery_status(work, company_matches(work, master))
 
 
 def proxy_report_routing_job(spark: SparkSession, folder: str) -> DataFrame:
-    work, master = _work(spark, folder)
+    work, master = report_inputs(spark, folder)
     return routing_rows(work, render_notes(work, company_matches(work, master)))
 
 

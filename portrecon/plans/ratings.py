@@ -144,7 +144,8 @@ def upsert(state: DataFrame, changes: DataFrame, run_date_col: str = "run_date",
     return updated.unionByName(inserts, allowMissingColumns=True)
 
 
-def _stored(state: DataFrame) -> DataFrame:
+def state_columns(state: DataFrame) -> DataFrame:
+    """The stored state reduced to the columns the sync maintains."""
     have = set(state.columns)
     return state.select(*[F.col(c) for c in STATE_COLUMNS if c in have])
 
@@ -153,7 +154,7 @@ def apply_batch(state: DataFrame, responses: DataFrame, batch_id: int, id_base:
     """(new state, detected changes) for one batch against ``state``."""
     batch = responses.where(F.col("batch_id") == batch_id)
     changes = detect_changes(candidate_requests(batch), state).join(run_dates(batch), "batch_id")
-    return upsert(_stored(state), changes, "run_date", id_base), changes
+    return upsert(state_columns(state), changes, "run_date", id_base), changes
 
 
 def exceptions(responses: DataFrame, changes: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
     if until_batch is not None:
         batches = [b for b in batches if b <= until_batch]
     done = {int(n) for n in _marker_names(spark, f"{root}/done")}
-    state = _stored(initial_state)
+    state = state_columns(initial_state)
     last_done = max([b for b in batches if b in done], default=None)
     if last_done is not None:
         state = read_version(spark, f"{root}/state", last_done)
@@ -204,7 +205,7 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
         changes = detect_changes(candidates.where(F.col("batch_id") == b), state)
         changes.write.mode("overwrite").parquet(f"{root}/changes/batch_id={b}")
         stored = spark.read.parquet(f"{root}/changes/batch_id={b}").withColumn("batch_id", F.lit(b))
-        write_version(upsert(_stored(state), stored, "run_date", id_base), f"{root}/state", b)
+        write_version(upsert(state_columns(state), stored, "run_date", id_base), f"{root}/state", b)
         fs.write_marker(spark, f"{root}/done/{b}", "done")
         state = read_version(spark, f"{root}/state", b)
     if batches:

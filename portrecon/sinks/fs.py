@@ -21,6 +21,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (a single metadata operation on HDFS-like stores)."""
+    fs, p = _fs_path(spark, src)
+    _, q = _fs_path(spark, dst)
+    if fs.exists(q):
+        fs.delete(q, True)
+    if not fs.rename(p, q):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)

@@ -73,6 +73,23 @@ def write_report(sections: dict[str, DataFrame], folder: str, fmt: str = "csv")
     return spark.createDataFrame(counts, "section string, rows bigint")
 
 
+def spread_by_partition(df: DataFrame, partition_col: str, buckets: int = 16) -> DataFrame:
+    """Group rows by output partition, each partition's rows split over up to ``buckets`` tasks.
+
+    Repartitioning on the partition column alone would send a large date to a
+    single task; a deterministic hash of the whole row spreads it (and a
+    retried task gets the same rows again).
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return df.repartition(partition_col, bucket)
+
+
+def write_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    (spread_by_partition(df, partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(folder))
+
+
 def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date") -> None:
     """Dated archive: replaces only the dates present in ``df``.
 
@@ -80,8 +97,7 @@ def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date") ->
     when the job commits, so a failed run leaves the previous copy of its
     date untouched and no partial date behind.
     """
-    (df.repartition(date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(folder))
+    write_partitions(df, folder, date_col)
 
 
 def append_new(spark: SparkSession, df: DataFrame, folder: str, key: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import DecimalType
 from portrecon.plans import holdings, market_data, ratings
 from portrecon.session import run_folder
 from portrecon.sinks import fs
-from portrecon.sinks.writers import write_version
+from portrecon.sinks.writers import write_partitions, write_version
 from portrecon.sources import read_table
 from portrecon.sources.tables import table_path
 
@@ -77,8 +77,7 @@ def weights_handler(spark: SparkSession, crosswalk: DataFrame, master: DataFrame
             F.sum("weight").cast(DecimalType(38, 10)).alias("weight"),
             F.sum("positions").cast("bigint").alias("positions"),
         )
-        (merged.repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(f"{root}/weights"))
+        write_partitions(merged, f"{root}/weights", "report_date")
 
     return handle
 
@@ -109,8 +108,7 @@ def market_handler(spark: SparkSession, requests: DataFrame, root: str):
             return
         candidates = spark.read.parquet(f"{root}/incoming").where(F.col("asof_date").isin(dates)).drop("batch")
         best = market_data.preferred_rows(candidates, ["asof_date", "figi"])
-        (best.repartition("asof_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("asof_date").parquet(f"{root}/kept"))
+        write_partitions(best, f"{root}/kept", "asof_date")
 
     return handle
 
@@ -135,7 +133,7 @@ def ratings_handler(spark: SparkSession, initial_state: DataFrame, root: str):
         earlier = [int(n[2:]) for n in fs.list_dirs(spark, f"{root}/state")
                    if n.startswith("v=") and int(n[2:]) < batch and fs.exists(spark, f"{root}/state/{n}/_SUCCESS")]
         if not earlier:
-            return ratings._stored(initial_state)
+            return ratings.state_columns(initial_state)
         return spark.read.parquet(f"{root}/state/v={max(earlier):06d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

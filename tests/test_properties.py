@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, spark_rows
 
 
 def test_repartitioning_changes_nothing(spark, sf_dir):
-    pos, cw, ms, rules = holdings._inputs(spark, sf_dir)
+    pos, cw, ms, rules = holdings.load_inputs(spark, sf_dir)
     a = holdings.portfolio_weight_history(pos, cw, ms, rules)
     b = holdings.portfolio_weight_history(pos.repartition(7, "seq"), cw.repartition(3), ms, rules)
     assert_same_rows(spark_rows(a), spark_rows(b), "repartitioned")
@@ -46,7 +46,7 @@ def test_dry_run_changes_nothing(spark, sf_dir):
 
 
 def test_outbox_rerun_adds_nothing(spark, sf_dir, scratch):
-    work, master = proxy._work(spark, sf_dir)
+    work, master = proxy.report_inputs(spark, sf_dir)
     notes = proxy.as_notes(proxy.render_notes(work, proxy.company_matches(work, master)))
     out = f"{scratch}/outbox"
     proxy.append_notes(spark, notes, out)
