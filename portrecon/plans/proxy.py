@@ -186,19 +186,24 @@ class UnmatchedReports(RuntimeError):
 
 
 def run_proxy_routing(spark: SparkSession, index: DataFrame, master: DataFrame, outbox: str,
-                      log=print, fail_on_unmatched: bool = True) -> DataFrame:
-    """Daily inbound job: append the notes (no duplicates on rerun), log each unmatched report,
-    and fail when any report matched nothing. Returns the routing rows."""
+                      errors: str | None = None, log=print, fail_on_unmatched: bool = True) -> DataFrame:
+    """Daily inbound job: append the notes (no duplicates on rerun), record every unmatched
+    report with its identifiers in the ``errors`` dataset, log their number, and fail when
+    any report matched nothing. Returns the routing rows."""
     work = report_worklist(index)
     rendered = render_notes(work, company_matches(work, master))
     append_notes(spark, as_notes(rendered), outbox)
     rows = routing_rows(work, rendered)
-    unmatched = rows.where(F.col("status") == "no_tickers").select(*REPORT_KEY).collect() if log else []
-    for r in unmatched:
-        log(f"proxy report matched no ticker: meeting {r.meeting_id}, policy {r.voting_policy_id}, "
-            f"index date {r.index_date}")
-    if unmatched and fail_on_unmatched:
-        raise UnmatchedReports(f"{len(unmatched)} proxy reports matched no ticker")
+    errors = errors or f"{outbox.rstrip('/')}_errors"
+    unmatched = rows.where(F.col("status") == "no_tickers").select(*REPORT_KEY).join(work, REPORT_KEY).select(
+        *REPORT_KEY, "company_name", "ticker", "sedol", "cusip", "isin"
+    )
+    archive_snapshot(unmatched, errors, "index_date")
+    count = spark.read.parquet(errors).join(work.select(*REPORT_KEY), REPORT_KEY, "left_semi").count()
+    if count:
+        log(f"{count} proxy reports matched no ticker; identifiers in {errors}")
+        if fail_on_unmatched:
+            raise UnmatchedReports(f"{count} proxy reports matched no ticker")
     return rows
 
 

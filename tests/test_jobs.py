@@ -63,10 +63,13 @@ def test_proxy_routing_fails_on_unmatched_and_never_repeats_notes(spark, sf_dir,
     master = read_table(spark, sf_dir, "security_master")
     logged = []
     with pytest.raises(proxy.UnmatchedReports):
-        proxy.run_proxy_routing(spark, index, master, f"{scratch}/outbox", log=logged.append)
+        proxy.run_proxy_routing(spark, index, master, f"{scratch}/outbox", f"{scratch}/errors", log=logged.append)
     assert logged
+    unmatched = proxy.proxy_report_routing_job(spark, sf_dir).where("status = 'no_tickers'")
+    assert spark.read.parquet(f"{scratch}/errors").count() == unmatched.count()
     first = spark.read.parquet(f"{scratch}/outbox").count()
-    proxy.run_proxy_routing(spark, index, master, f"{scratch}/outbox", log=logged.append, fail_on_unmatched=False)
+    proxy.run_proxy_routing(spark, index, master, f"{scratch}/outbox", f"{scratch}/errors", log=logged.append,
+                            fail_on_unmatched=False)
     assert spark.read.parquet(f"{scratch}/outbox").count() == first
 
 
