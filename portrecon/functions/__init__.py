@@ -6,6 +6,7 @@ from portrecon.functions.scalar import (
     canonical_ticker,
     clean_class_value,
     crosswalk_root,
+    delimited_line,
     exposure_side,
     fallback,
     format_date,
@@ -29,6 +30,7 @@ __all__ = [
     "canonical_ticker",
     "clean_class_value",
     "crosswalk_root",
+    "delimited_line",
     "exposure_side",
     "fallback",
     "format_date",

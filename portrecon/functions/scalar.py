@@ -164,6 +164,11 @@ def parse_date(text: ColumnLike, formats=("yyyy-MM-dd", "MM/dd/yyyy")) -> Column
     return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
+def delimited_line(columns: list, sep: str = "|") -> Column:
+    """Fields joined by ``sep`` with no quoting; a null field prints as ''."""
+    return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def format_date(date: ColumnLike, fmt: str) -> Column:
     """Date rendered with a Spark datetime pattern such as 'MM/dd/yyyy' or 'yyyyMMdd'."""
     return F.date_format(_col(date), fmt)

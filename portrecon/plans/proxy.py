@@ -14,7 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portrecon.functions import canonical_ticker, norm, parse_date, render_proxy_note, report_file_names
+from portrecon.functions import (
+    canonical_ticker,
+    delimited_line,
+    norm,
+    parse_date,
+    render_proxy_note,
+    report_file_names,
+)
 from portrecon.plans.positions import first_seen, snapshot_asof
 from portrecon.session import run_folder
 from portrecon.sinks import append_new, archive_snapshot, fs, write_lines
@@ -51,10 +58,8 @@ def holdings_feed(positions: DataFrame, asof, group: str = "@allfunds") -> DataF
     )
     out = rows.join(seen, norm(rows["symbol"]) == seen["_sym"], "left")
     cusip = F.upper("cusip")
-    return out.select(
-        cusip.alias("cusip"), "first_seen",
-        F.concat(cusip, F.lit("|NONE|"), F.date_format("first_seen", "MM/dd/yyyy")).alias("line"),
-    )
+    line = delimited_line([cusip, F.lit("NONE"), F.date_format("first_seen", "MM/dd/yyyy")], "|")
+    return out.select(cusip.alias("cusip"), "first_seen", line.alias("line"))
 
 
 def publish_holdings_feed(spark: SparkSession, positions: DataFrame, asof, out_folder: str,

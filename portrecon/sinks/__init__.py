@@ -4,12 +4,14 @@ from portrecon.sinks.writers import (
     append_new,
     archive_snapshot,
     conform,
+    delimited_lines,
     latest_version,
     overwrite_table,
     read_version,
     write_lines,
     write_report,
     write_symbol_lists,
+    write_delimited_feed,
     write_version,
 )
 
@@ -17,11 +19,13 @@ __all__ = [
     "append_new",
     "archive_snapshot",
     "conform",
+    "delimited_lines",
     "latest_version",
     "overwrite_table",
     "read_version",
     "write_lines",
     "write_report",
     "write_symbol_lists",
+    "write_delimited_feed",
     "write_version",
 ]

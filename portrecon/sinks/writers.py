@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portrecon.functions import delimited_line
 from portrecon.sinks import fs
 
 
@@ -57,6 +58,16 @@ def write_lines(lines: DataFrame, path: str, col: str = "line") -> None:
     lines.select(col).coalesce(1).write.mode("overwrite").text(path)
 
 
+def delimited_lines(df: DataFrame, columns: list, sep: str = "|") -> DataFrame:
+    """One text line per row: the given columns (names or Columns), nulls as '', joined by ``sep``."""
+    return df.select(delimited_line(columns, sep).alias("line"))
+
+
+def write_delimited_feed(df: DataFrame, path: str, columns: list, sep: str = "|") -> None:
+    """Headerless delimited feed written as one text file under ``path``."""
+    write_lines(delimited_lines(df, columns, sep), path)
+
+
 def write_report(sections: dict[str, DataFrame], folder: str, fmt: str = "csv") -> DataFrame:
     """One dataset per named section, written even when empty; returns (section, rows) counts."""
     spark = next(iter(sections.values())).sparkSession
