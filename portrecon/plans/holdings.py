@@ -275,11 +275,21 @@ def sum_weights(rows: DataFrame, keys: list, scale: int = 10, precision: int = 1
     return rows.where(F.col("ticker").isNotNull()).groupBy(*keys).agg(total.alias("weight"))
 
 
+def resolve_date(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
+                 asof) -> DataFrame:
+    """Every portfolio's resolved positions on one date, both exposures (with ``exposure``)."""
+    return resolve_positions(eligible_positions(positions, None, asof), crosswalk, master, rules, "")
+
+
+def ticker_weights_from_resolved(rows: DataFrame) -> DataFrame:
+    """Summed weight per (portfolio code, ticker) of resolved rows."""
+    return sum_weights(rows.withColumn("portfolio", norm("portfolio")), ["portfolio", "ticker"])
+
+
 def ticker_weights(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
                    asof) -> DataFrame:
     """Every portfolio's summed weight per resolved ticker on one date, both sides."""
-    rows = resolve_positions(eligible_positions(positions, None, asof), crosswalk, master, rules, "")
-    return sum_weights(rows.withColumn("portfolio", norm("portfolio")), ["portfolio", "ticker"])
+    return ticker_weights_from_resolved(resolve_date(positions, crosswalk, master, rules, asof))
 
 
 def portfolio_weight_history(positions: DataFrame, crosswalk: DataFrame, master: DataFrame,

@@ -79,12 +79,14 @@ def system_holding_keys(relationships: DataFrame, portfolios: DataFrame) -> Data
 def accounting_holdings(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
                         portfolios: DataFrame, asof) -> DataFrame:
     """Security-list rows (both exposures) of every distinct reconciled portfolio code on one date."""
+    return accounting_from_resolved(holdings.resolve_date(positions, crosswalk, master, rules, asof), portfolios)
+
+
+def accounting_from_resolved(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Resolved rows of the reconciled portfolio codes, with the holding key."""
     codes = reconciling_config(portfolios).groupBy(F.upper(F.rtrim("portfolio")).alias("_code")).agg(
         F.min("portfolio").alias("config_portfolio")
     )
-    rows = holdings.resolve_positions(
-        holdings.eligible_positions(positions, None, asof), crosswalk, master, rules, ""
-    )
     rows = rows.join(F.broadcast(codes), F.upper(F.rtrim(rows["portfolio"])) == codes["_code"])
     return rows.withColumn("key", holding_key("ticker", "symbol"))
 
@@ -175,9 +177,12 @@ class Inputs:
         self.entities = read_table(spark, folder, "rms_entities")
 
 
-def reconcile(inp: Inputs, asof) -> dict[str, DataFrame]:
-    """All reconciliation datasets for one date, lazily."""
-    account = accounting_holdings(inp.positions, inp.crosswalk, inp.master, inp.rules, inp.portfolios, asof)
+def reconcile(inp: Inputs, asof, resolved: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All reconciliation datasets for one date, lazily (from ``resolved`` rows when given)."""
+    if resolved is None:
+        account = accounting_holdings(inp.positions, inp.crosswalk, inp.master, inp.rules, inp.portfolios, asof)
+    else:
+        account = accounting_from_resolved(resolved, inp.portfolios)
     missing = missing_holdings(account, system_holding_keys(inp.relationships, inp.portfolios))
     listings = priced_listings(inp.master)
     active = active_corporate_entities(inp.entities, ticker_exclusion_list(inp.rules), fold_case=False)

@@ -97,3 +97,17 @@ def test_stacked_report_equals_sections(spark, sf_dir):
     assert_same_rows(
         spark_rows(stacked.where("section = 'name_mismatch'"), ["key", "entity_id", "master_name", "rms_name"]),
         spark_rows(parts["name_mismatch"], ["ticker", "entity_id", "master_name", "rms_name"]), "mismatch")
+
+
+def test_nightly_run_equals_the_single_jobs(spark, sf_dir, scratch):
+    from portrecon.plans import holdings, nightly
+
+    result = nightly.run_nightly(spark, sf_dir, scratch, "2024-12-31", "2024-12-31 00:00:00")
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/ticker_weights")),
+                     spark_rows(holdings.ticker_weights_job(spark, sf_dir)), "weights")
+    want = reconciliation.reconciliation_break_counts_job(spark, sf_dir)
+    assert result["breaks"] == {r.section: r.breaks for r in want.collect()}
+    lists = frontsheet.portfolio_symbol_export_job(spark, sf_dir)
+    for name in {r.export_list for r in lists.select("export_list").distinct().collect()}:
+        lines = [r.value for r in spark.read.text(f"{scratch}/symbol_lists/list={name}").collect()]
+        assert sorted(lines[1:]) == sorted(r.ticker for r in lists.where(F.col("export_list") == name).collect())
