@@ -299,6 +299,23 @@ def portfolio_weight_history(positions: DataFrame, crosswalk: DataFrame, master:
     return weight_history_from_resolved(rows)
 
 
+def weight_changes(history: DataFrame) -> DataFrame:
+    """Each (portfolio, ticker) weight against its previous as-of date: previous date, previous
+    weight and the change (from zero when the ticker is new to the portfolio).
+
+    The window is per (portfolio, ticker) and ordered by date, so a group is
+    bounded by the number of as-of dates.
+    """
+    w = Window.partitionBy("portfolio", "ticker").orderBy("report_date")
+    weight = F.col("weight").cast(DecimalType(30, 10))
+    prev = F.lag(weight).over(w)
+    return history.select(
+        "portfolio", "ticker", "report_date", F.lag("report_date").over(w).alias("previous_date"),
+        F.col("weight"), prev.cast(DecimalType(38, 10)).alias("previous_weight"),
+        (weight - F.coalesce(prev, F.lit(0).cast(DecimalType(30, 10)))).cast(DecimalType(38, 10)).alias("change"),
+    )
+
+
 def weight_history_from_resolved(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.col("ticker").isNotNull())
@@ -459,6 +476,10 @@ def portfolio_weight_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio_weight_history(*load_inputs(spark, folder))
 
 
+def portfolio_weight_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return weight_changes(portfolio_weight_history(*load_inputs(spark, folder)))
+
+
 def unmapped_symbol_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmapped_symbols(*load_inputs(spark, folder))
 
@@ -631,3 +652,11 @@ SELECT * FROM (
   FROM k LEFT JOIN mr USING (symbol) LEFT JOIN o USING (symbol))
 WHERE fanout > 1
 """
+
+PORTFOLIO_WEIGHT_CHANGES_SQL = (
+    "SELECT portfolio, ticker, report_date,"
+    " lag(report_date) OVER (PARTITION BY portfolio, ticker ORDER BY report_date) AS previous_date, weight,"
+    " lag(weight) OVER (PARTITION BY portfolio, ticker ORDER BY report_date) AS previous_weight,"
+    " CAST(weight - coalesce(lag(weight) OVER (PARTITION BY portfolio, ticker ORDER BY report_date), 0)"
+    " AS DECIMAL(38,10)) AS change FROM (" + PORTFOLIO_WEIGHT_HISTORY_SQL + ")"
+)

@@ -91,17 +91,18 @@ def accounting_from_resolved(rows: DataFrame, portfolios: DataFrame) -> DataFram
     return rows.withColumn("key", holding_key("ticker", "symbol"))
 
 
-def missing_holdings(account: DataFrame, system_keys: DataFrame) -> DataFrame:
-    """Accounting holdings whose key no reconciled research-system portfolio holds, one row per (portfolio, key)."""
+def missing_holdings(account: DataFrame, system_keys: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Accounting holdings whose key no reconciled research-system portfolio holds, one row per
+    (``by``..., portfolio, key)."""
     missing = account.join(system_keys.select("key").distinct(), "key", "left_anti")
     pick = F.min(F.struct(
         F.col("symbol").isNull().alias("_s"), "symbol", F.col("cusip").isNull().alias("_c"), "cusip",
         F.col("security_name").isNull().alias("_n"), "security_name", "ticker", "figi",
     )).alias("r")
-    grouped = missing.groupBy(F.col("config_portfolio").alias("portfolio"), "key").agg(pick)
+    grouped = missing.groupBy(*by, F.col("config_portfolio").alias("portfolio"), "key").agg(pick)
     unmapped = ((F.col("r.ticker").isNull()) | (F.col("r.ticker") == "")) & F.col("r.figi").isNull()
     return grouped.select(
-        "portfolio", "key", F.col("r.symbol").alias("symbol"), F.col("r.cusip").alias("cusip"),
+        *by, "portfolio", "key", F.col("r.symbol").alias("symbol"), F.col("r.cusip").alias("cusip"),
         F.col("r.security_name").alias("security_name"),
         F.when(unmapped, F.lit("missing_mapping")).otherwise(F.lit("missing_in_rms")).alias("status"),
     )
@@ -274,6 +275,25 @@ def holdings_reconciliation_job(spark: SparkSession, folder: str, asof="2024-12-
     return report_rows(reconcile(Inputs(spark, folder), asof))
 
 
+def missing_holdings_trend(inp: Inputs) -> DataFrame:
+    """Missing-in-system and missing-mapping keys per as-of date over the whole position history.
+
+    System holdings are the research system's current ones, so the trend shows
+    how today's research-system coverage compares with each past snapshot.
+    """
+    resolved = holdings.resolve_positions(holdings.eligible_positions(inp.positions), inp.crosswalk, inp.master,
+                                          inp.rules, "")
+    account = accounting_from_resolved(resolved, inp.portfolios)
+    missing = missing_holdings(account, system_holding_keys(inp.relationships, inp.portfolios), by=["asof_date"])
+    return missing.groupBy(F.col("asof_date").alias("report_date"), F.col("status").alias("section")).agg(
+        F.count_distinct("key").alias("breaks"), F.count(F.lit(1)).alias("holdings")
+    )
+
+
+def missing_holdings_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_holdings_trend(Inputs(spark, folder))
+
+
 def holding_membership_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return membership_matrix(read_table(spark, folder, "rms_relationships"), read_table(spark, folder, "portfolios"))
 
@@ -306,20 +326,23 @@ SELECT min(ticker) AS ticker, name FROM (
 WHERE ticker IS NOT NULL GROUP BY upper(rtrim(ticker)), name
 """
 
-_ACCOUNT_SQL = (
+_ACCOUNT_SQL_TEMPLATE = (
     "WITH codes AS (SELECT upper(rtrim(portfolio)) AS code, min(portfolio) AS config_portfolio FROM portfolios"
     " WHERE reconcile GROUP BY 1),"
-    " r AS (" + holdings.resolved_positions_sql("asof_date = DATE '2024-12-31'") + "),"
+    " r AS ({resolved}),"
     " acct AS (SELECT codes.config_portfolio AS portfolio, r.*,"
     " coalesce(upper(nullif(r.ticker, '')), r.symbol) AS key FROM r JOIN codes"
     " ON upper(rtrim(r.portfolio)) = codes.code WHERE r.exposure IS NOT NULL),"
     " sys AS (SELECT DISTINCT upper(child_short_name) AS key FROM rms_relationships WHERE rel_type = 'Includes'"
     " AND parent_short_name IN (SELECT rms_name FROM portfolios WHERE reconcile AND rms_name IS NOT NULL)),"
     " miss AS (SELECT * FROM acct WHERE key NOT IN (SELECT key FROM sys WHERE key IS NOT NULL)),"
-    " ranked AS (SELECT *, row_number() OVER (PARTITION BY portfolio, key ORDER BY symbol NULLS LAST,"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY {by} portfolio, key ORDER BY symbol NULLS LAST,"
     " cusip NULLS LAST, security_name NULLS LAST, ticker NULLS FIRST, figi NULLS FIRST) AS rn FROM miss)"
 )
 
+_ACCOUNT_SQL = _ACCOUNT_SQL_TEMPLATE.replace(
+    "{resolved}", holdings.resolved_positions_sql("asof_date = DATE '2024-12-31'")).replace("{by}", "")
+
 HOLDINGS_MISSING_IN_RMS_SQL = _ACCOUNT_SQL + (
     " SELECT portfolio, key, symbol, cusip, security_name,"
     " CASE WHEN (ticker IS NULL OR ticker = '') AND figi IS NULL THEN 'missing_mapping' ELSE 'missing_in_rms' END"
@@ -368,3 +391,10 @@ HOLDINGS_RECONCILIATION_SQL = (
     " UNION ALL SELECT 'invalid_ticker', NULL, short_name, NULL, NULL, NULL, entity_id, NULL, long_name FROM ("
     + INVALID_RMS_TICKERS_SQL + ")"
 )
+
+MISSING_HOLDINGS_TREND_SQL = _ACCOUNT_SQL_TEMPLATE.replace("{resolved}", holdings.resolved_positions_sql()).replace(
+    "{by}", "report_date,") + (
+    " SELECT report_date,"
+    " CASE WHEN (ticker IS NULL OR ticker = '') AND figi IS NULL THEN 'missing_mapping' ELSE 'missing_in_rms' END"
+    " AS section, count(DISTINCT key) AS breaks, count(*) AS holdings FROM ranked WHERE rn = 1 GROUP BY 1, 2"
+)
