@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from portrecon.plans import classification, holdings, market_data, proxy, reconciliation
+from portrecon.plans import classification, frontsheet, graph, holdings, market_data, positions, proxy, ratings
+from portrecon.plans import reconciliation
+
+JOBS = [
+    holdings.security_list_job, holdings.position_history_resolution_job, holdings.ticker_weights_job,
+    holdings.portfolio_weight_history_job, holdings.portfolio_weight_changes_job, holdings.crosswalk_fanout_report_job,
+    holdings.unmapped_symbol_report_job, holdings.excluded_positions_job, holdings.overridden_positions_job,
+    frontsheet.portfolio_weights_load_job, frontsheet.portfolio_symbol_export_job, frontsheet.usd_prices_job,
+    positions.positions_asof_snapshot_job, positions.holding_periods_job, positions.position_key_check_job,
+    positions.late_position_restatements_job, positions.master_figi_duplicates_job,
+    market_data.latest_market_data_job, market_data.market_data_priority_dedupe_job,
+    reconciliation.holdings_reconciliation_job, reconciliation.reconciliation_break_counts_job,
+    reconciliation.holding_membership_matrix_job, reconciliation.missing_holdings_trend_job,
+    classification.classification_diff_triage_job, classification.classification_change_plan_job,
+    classification.unknown_classification_values_job, graph.entity_relationship_nesting_job,
+    graph.entity_alias_lookup_job, graph.analyst_coverage_list_job, graph.entity_pages_job,
+    proxy.proxy_note_render_job, proxy.proxy_delivery_status_job, proxy.proxy_report_routing_job,
+    proxy.proxy_holdings_feed_job, ratings.rating_change_detection_job, ratings.rating_response_parse_job,
+]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [
-    holdings.security_list_job, holdings.position_history_resolution_job, holdings.ticker_weights_job,
-    reconciliation.holdings_reconciliation_job, classification.classification_diff_triage_job,
-    proxy.proxy_note_render_job, market_data.latest_market_data_job,
-])
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_plan_has_no_slow_operators(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -23,6 +39,14 @@ def test_plan_has_no_slow_operators(spark, sf_dir, job):
 
 
 def test_date_filter_reaches_the_scan(spark, sf_dir):
-    df = holdings.eligible_positions_job(spark, sf_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(holdings.eligible_positions_job(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(asof_date), EqualTo(asof_date" in plan
+
+
+def test_resolution_reads_only_needed_position_columns(spark, sf_dir):
+    plan = _plan(holdings.position_history_resolution_job(spark, sf_dir))
+    schemas = re.findall(r"Location: [^\]]*positions\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas
+    for schema in schemas:
+        for unused in ("loaded_at", "portfolio_name", "security_name", "security_type_code", "seq"):
+            assert unused not in schema, schema
