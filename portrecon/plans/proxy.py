@@ -2,9 +2,9 @@
 
 Each landed index row is a report (meeting, voting policy, index date). A
 report is routed to every listing ticker of every company whose SEDOL,
-CUSIP or ISIN matches it; the per-row database lookups of a scripted job
-become one equi-join on (identifier kind, value) over the unpivoted
-identifiers of both sides.
+CUSIP or ISIN matches it. Matching is one equi-join on (identifier kind,
+value) over the unpivoted identifiers of both sides, so no report is looked
+up on its own.
 """
 
 from __future__ import annotations
