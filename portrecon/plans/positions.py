@@ -42,6 +42,20 @@ def first_seen(positions: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_seen(stored: DataFrame | None, positions: DataFrame) -> DataFrame:
+    """(symbol, first_seen) kept up to date from newly loaded positions.
+
+    A daily job merges the day's rows into the stored table (a minimum per
+    symbol) instead of scanning the whole position history again.
+    """
+    fresh = positions.groupBy(norm("symbol").alias("symbol")).agg(F.min("asof_date").alias("first_seen"))
+    if stored is None:
+        return fresh
+    return stored.select("symbol", "first_seen").unionByName(fresh).groupBy("symbol").agg(
+        F.min("first_seen").alias("first_seen")
+    )
+
+
 def holding_periods(positions: DataFrame) -> DataFrame:
     """Per (portfolio, symbol): first and last as-of date, distinct dates and rows."""
     return positions.groupBy(norm("portfolio").alias("portfolio"), norm("symbol").alias("symbol")).agg(

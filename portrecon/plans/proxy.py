@@ -42,10 +42,12 @@ DEFAULT_POLICIES = {
 # outbound holdings feed
 
 
-def holdings_feed(positions: DataFrame, asof, group: str = "@allfunds") -> DataFrame:
+def holdings_feed(positions: DataFrame, asof, group: str = "@allfunds", seen: DataFrame | None = None) -> DataFrame:
     """Firm-wide common-stock CUSIPs on the latest snapshot at or before ``asof``, with first-seen dates.
 
-    Not de-duplicated: one line per qualifying position row.
+    Not de-duplicated: one line per qualifying position row. ``seen`` is a
+    maintained (symbol, first_seen) table (see ``positions.merge_first_seen``);
+    without it the first-seen dates come from the whole position history.
     """
     snap = snapshot_asof(positions, "asof_date", asof)
     rows = snap.where(
@@ -53,7 +55,7 @@ def holdings_feed(positions: DataFrame, asof, group: str = "@allfunds") -> DataF
         & norm("security_type_code").startswith("CS")
         & F.col("cusip").isNotNull()
     )
-    seen = first_seen(positions.select("symbol", "asof_date")).select(
+    seen = (first_seen(positions.select("symbol", "asof_date")) if seen is None else seen).select(
         F.col("symbol").alias("_sym"), "first_seen"
     )
     out = rows.join(seen, norm(rows["symbol"]) == seen["_sym"], "left")

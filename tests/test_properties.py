@@ -108,3 +108,18 @@ def test_weights_stream_restart_does_not_double_count(spark, sf_dir, scratch):
     first = spark_rows(streaming.stream_position_weights(*args))
     again = spark_rows(streaming.stream_position_weights(*args))
     assert_same_rows(again, first, "restart")
+
+
+def test_incremental_first_seen_equals_full_history(spark, sf_dir):
+    from portrecon.plans import positions as pos_reports
+    from portrecon.plans import proxy as proxy_plans
+
+    pos = read_table(spark, sf_dir, "positions")
+    stored = None
+    for half in ("asof_date < '2024-01-01'", "asof_date >= '2024-01-01'"):
+        stored = pos_reports.merge_first_seen(stored, pos.where(half))
+    full = pos_reports.first_seen(pos).select("symbol", "first_seen")
+    assert_same_rows(spark_rows(stored), spark_rows(full, stored.columns), "first seen")
+    a = proxy_plans.holdings_feed(pos, "2024-12-31", seen=stored)
+    b = proxy_plans.holdings_feed(pos, "2024-12-31")
+    assert_same_rows(spark_rows(a), spark_rows(b), "feed")
