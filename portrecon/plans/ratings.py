@@ -83,7 +83,7 @@ def candidate_requests(responses: DataFrame) -> DataFrame:
     with its request fields and parsed rating."""
     ok = parse_responses(responses).where(F.col("accepted")).drop("accepted", "reject_reason")
     have_id = request_identifiers(responses).select("response_id")
-    req = responses.join(have_id, "response_id", "left_semi").join(ok, "response_id")
+    req = responses.drop("body").join(have_id, "response_id", "left_semi").join(ok, "response_id")
     cols = [c for c in req.columns if c not in ("batch_id", "symbol")]
     best = req.groupBy("batch_id", "symbol").agg(F.min(F.struct("response_id", *[c for c in cols if c != "response_id"]))
                                                  .alias("_r"))
