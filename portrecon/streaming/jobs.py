@@ -67,13 +67,14 @@ def weights_handler(spark: SparkSession, crosswalk: DataFrame, master: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = holdings.position_history_resolution(batch, crosswalk, master, rules)
         partial = holdings.weight_history_from_resolved(resolved)
-        partial.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
-        stored = spark.read.parquet(f"{root}/partials/batch={batch_id}")
-        dates = [r.report_date for r in stored.select("report_date").distinct().collect()]
+        partial.write.mode("overwrite").partitionBy("report_date").parquet(f"{root}/partials/batch={batch_id}")
+        dates = [n.split("=", 1)[1] for n in fs.list_dirs(spark, f"{root}/partials/batch={batch_id}")
+                 if n.startswith("report_date=")]
         if not dates:
             return
+        # report_date is a partition column of the partials, so this reads only the touched dates.
         parts = spark.read.parquet(f"{root}/partials").where(F.col("report_date").isin(dates))
-        merged = parts.groupBy("portfolio", "report_date", "ticker").agg(
+        merged = parts.groupBy("portfolio", F.col("report_date").cast("date").alias("report_date"), "ticker").agg(
             F.sum("weight").cast(DecimalType(38, 10)).alias("weight"),
             F.sum("positions").cast("bigint").alias("positions"),
         )
