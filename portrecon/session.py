@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -16,7 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +29,22 @@ def build_session(master: str = "local[*]", app: str = "portrecon", conf: dict |
     return builder.getOrCreate()
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 2**20,
+                   max_partitions: int = 50_000) -> int:
+    """Size shuffle partitions and file splits for an input of ``input_bytes``.
+
+    About one shuffle partition per ``partition_bytes`` of input (at least two
+    per core, at most ``max_partitions``); adaptive execution then coalesces
+    small ones towards half that size. Returns the partition count set.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n = min(max_partitions, max(2 * cores, math.ceil(input_bytes / partition_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(min(partition_bytes, 512 * 2**20)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes // 2))
+    return n
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

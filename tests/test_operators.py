@@ -81,3 +81,14 @@ def test_project_and_unmatched(spark):
     assert out.first().asDict() == {"name": "a", "k": "A", "n": 3}
     right = spark.createDataFrame([("A",), (None,)], "k string")
     assert unmatched_keys(df, right, F.upper(df["x"]), right["k"]).count() == 0
+
+
+def test_size_for_input(spark):
+    from portrecon.session import size_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_for_input(spark, 10 * 2**40) == 40960
+        assert size_for_input(spark, 1) == 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
