@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,6 +22,24 @@ def words(text: str) -> list[str]:
     return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if text else []
 
 
+# How a byte-level vocabulary writes bytes: visible Latin-1 characters as they are, the others from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_WRITTEN = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BLANK = chr(_WRITTEN[32])
+
+
+class _Places(dict):
+    """The place of each word; a word not met before gets the next one and is noted as new."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of words already met.
 
@@ -29,36 +48,50 @@ class WordEncoder:
     remembered is dropped once it holds ``room`` ids.
     """
 
-    def __init__(self, path: str, room: int = 4_000_000):
+    def __init__(self, path: str, room: int = 6_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.room = room
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = _Places()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
+    def _word_ids(self, word: str) -> list[int]:
+        """Letters of the Latin blocks, with or without a blank before them, are one unit of the vocabulary's
+        model, and a mark after them is the next; anything else takes the tokenizer's whole way."""
+        stem = word[:-1] if word[-1:] in ".," else word
+        letters = stem.removeprefix(" ")
+        if letters.isalpha() and max(letters) < "\u0250":
+            if stem.isascii():
+                written = stem.replace(" ", _BLANK)
+            else:
+                written = stem.encode().decode("latin-1").translate(_WRITTEN)
+            ids = [t.id for t in self.model.tokenize(written)]
+            return ids if stem is word else [*ids, self.model.token_to_id(word[-1])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _learn(self) -> None:
+        found = [self._word_ids(w) for w in self.places.new]
+        self.places.new.clear()
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text starts in it (one more entry than texts)."""
         if len(self.ids) > self.room:
             self._forget()
         cut = [words(t) for t in texts]
-        flat = [w for ws in cut for w in ws]
-        if new := [w for w in dict.fromkeys(flat) if w not in self.places]:
-            self._learn(new)
-        at = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
+        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))])
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, bounds[-1])
+        self._learn()
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         take = np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))])
         return self.ids[take], ends[bounds]
 
 
