@@ -121,14 +121,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return found[0].unionAll(found[1]).unionAll(found[2])
 
 
-def _strip(data: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:
-    """``data`` without the windows in ``ranges``, and the number of stretches taken out."""
-    if not ranges:
+def _strip(data: bytes, first: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
+    """``data`` without the stretches from ``first`` to ``end``, and how many separate ones that takes out."""
+    if not len(first):
         return data, 0
-    steps = np.zeros(len(data) + 1, np.int64)
-    np.add.at(steps, [r["start"] for r in ranges], 1)
-    np.add.at(steps, [r["start"] + r["count"] + WINDOW - 1 for r in ranges], -1)
-    covered = np.cumsum(steps)[:-1] > 0
+    n = len(data) + 1
+    covered = np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
     spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
     return np.frombuffer(data, np.uint8)[~covered].tobytes(), spans
 
@@ -142,7 +140,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d, *_strip(d, r)) for d, r in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            ranges = batch.column(2)
+            first = ranges.values.field(0).to_numpy()
+            end = first + ranges.values.field(1).to_numpy() + WINDOW - 1
+            at = ranges.offsets.to_numpy()
+            rows = [(d, *_strip(d, first[a:b], end[a:b])) for d, a, b in zip(batch.column(1).to_pylist(), at, at[1:], strict=False)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([None if i == LAST else i for i in batch.column(0).to_pylist()], pa.int64()),
                 "n_bytes": pa.array([len(d) for d, _, _ in rows], pa.int64()),
