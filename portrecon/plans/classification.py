@@ -179,12 +179,14 @@ def apply_changes(spark: SparkSession, edges: DataFrame, plan: DataFrame, entiti
     deleted = plan.where(F.col("action") == "delete").select("rel_id")
     kept = edges.join(deleted, "rel_id", "left_anti")
     top = edges.agg(F.max("rel_id").alias("r"), F.max("seq").alias("s")).first()
-    names = entities.select(F.col("entity_id").alias("child_id"), F.col("short_name").alias("_child_name"))
-    inserts = plan.where((F.col("action") == "insert") & (F.col("status") == "planned")).join(names, "child_id", "left")
+    names = entities.groupBy("entity_id").agg(F.min("short_name").alias("name"))
+    inserts = plan.where((F.col("action") == "insert") & (F.col("status") == "planned")).join(
+        names.select(F.col("entity_id").alias("child_id"), F.col("name").alias("_child_name")), "child_id", "left").join(
+        names.select(F.col("entity_id").alias("parent_id"), F.col("name").alias("_parent_name")), "parent_id", "left")
     offset = F.monotonically_increasing_id() + F.lit(1)
     new_edges = inserts.select(
         (F.lit(top["r"] or 0) + offset).alias("rel_id"), F.col("field").alias("rel_type"), "rel_type_id",
-        "parent_id", F.lit(None).cast("string").alias("parent_short_name"), "child_id",
+        "parent_id", F.col("_parent_name").alias("parent_short_name"), "child_id",
         F.col("_child_name").alias("child_name"), F.col("_child_name").alias("child_short_name"),
         (F.lit(top["s"] or 0) + offset).alias("seq"),
     )

@@ -107,7 +107,7 @@ def write_coverage_file(spark: SparkSession, coverage: DataFrame, folder: str, a
     names = spark.createDataFrame([("coverage",)], "export_list string")
     write_symbol_lists(lists, names, folder, header=header, trailer=trailer)
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
-    archive_snapshot(coverage.withColumn("run_date", F.lit(day)), archive, "run_date")
+    archive_snapshot(coverage.withColumn("run_date", F.lit(day)), archive, "run_date", [day])
 
 
 # ---------------------------------------------------------------------------

@@ -212,7 +212,9 @@ def resolve_positions(positions: DataFrame, crosswalk: DataFrame, master: DataFr
     trailing blanks ignored) keeps that exposure; anything else keeps both.
     Rows with a null exposure always drop. Adds ``exposure``.
     """
-    resolution = resolve_symbols(positions.select("symbol"), crosswalk, master, rules)
+    # Rebalancing ends the resolution in a shuffle of its own; a join of two shuffles is one that adaptive
+    # execution can split where many positions hold the same symbol.
+    resolution = resolve_symbols(positions.select("symbol"), crosswalk, master, rules).hint("rebalance")
     rows = positions.join(resolution, "symbol", "inner").withColumn(
         "exposure", exposure_side("asset_type", "side")
     )
@@ -262,17 +264,17 @@ def write_position_history(resolved: DataFrame, path: str) -> None:
 
 
 def sum_weights(rows: DataFrame, keys: list, scale: int = 10, precision: int = 18,
-                out_type: DecimalType | None = DecimalType(19, 8)) -> DataFrame:
+                out_type: DecimalType | None = DecimalType(19, 8), also: list = ()) -> DataFrame:
     """Summed percent-of-assets per key over rows with a non-null ticker.
 
     Each value is cast to decimal(precision, scale) before summing; the sum is
     then cast (rounding half away from zero) to ``out_type`` when given.
-    Signs are kept; nulls are ignored and an all-null group sums to null.
+    Signs are kept; nulls are ignored and an all-null group sums to null. ``also`` are further aggregates.
     """
     total = F.sum(F.col("percent_assets").cast(DecimalType(precision, scale)))
     if out_type is not None:
         total = total.cast(out_type)
-    return rows.where(F.col("ticker").isNotNull()).groupBy(*keys).agg(total.alias("weight"))
+    return rows.where(F.col("ticker").isNotNull()).groupBy(*keys).agg(total.alias("weight"), *also)
 
 
 def resolve_date(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
@@ -300,20 +302,25 @@ def portfolio_weight_history(positions: DataFrame, crosswalk: DataFrame, master:
 
 
 def weight_changes(history: DataFrame) -> DataFrame:
-    """Each (portfolio, ticker) weight against its previous as-of date: previous date, previous
-    weight and the change (from zero when the ticker is new to the portfolio).
+    """Each (portfolio, ticker) weight against the portfolio's previous as-of date.
 
-    The window is per (portfolio, ticker) and ordered by date, so a group is
-    bounded by the number of as-of dates.
+    A ticker that the portfolio did not hold on that date has no previous
+    weight and changes from zero; one that it held and sold appears once with
+    weight zero. The first date has no previous date.
     """
-    w = Window.partitionBy("portfolio", "ticker").orderBy("report_date")
-    weight = F.col("weight").cast(DecimalType(30, 10))
-    prev = F.lag(weight).over(w)
-    return history.select(
-        "portfolio", "ticker", "report_date", F.lag("report_date").over(w).alias("previous_date"),
-        F.col("weight"), prev.cast(DecimalType(38, 10)).alias("previous_weight"),
-        (weight - F.coalesce(prev, F.lit(0).cast(DecimalType(30, 10)))).cast(DecimalType(38, 10)).alias("change"),
-    )
+    exact = DecimalType(38, 10)
+    dates = history.select("portfolio", "report_date").distinct().withColumn(
+        "previous_date", F.lag("report_date").over(Window.partitionBy("portfolio").orderBy("report_date")))
+    now = history.select("portfolio", "ticker", "report_date", "weight")
+    before = history.select("portfolio", "ticker", F.col("report_date").alias("previous_date"),
+                            F.col("weight").alias("previous_weight"))
+    before = before.join(dates, ["portfolio", "previous_date"]).drop("previous_date")
+    both = now.join(before, ["portfolio", "ticker", "report_date"], "full").join(dates, ["portfolio", "report_date"])
+    zero = F.lit(0).cast(DecimalType(30, 10))
+    held = F.coalesce(F.col("weight").cast(DecimalType(30, 10)), zero)
+    change = held - F.coalesce(F.col("previous_weight").cast(DecimalType(30, 10)), zero)
+    return both.select("portfolio", "ticker", "report_date", "previous_date", held.cast(exact).alias("weight"),
+                       F.col("previous_weight").cast(exact).alias("previous_weight"), change.cast(exact).alias("change"))
 
 
 def weight_history_from_resolved(rows: DataFrame) -> DataFrame:
@@ -493,82 +500,6 @@ def crosswalk_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
 # OR join to the crosswalk and LIKE joins to the rule table. Tests run it over
 # the same tables and compare it with the Spark plans above.
 
-_ELIGIBLE_SQL = """
-SELECT *, substr(symbol, 1, 2) AS asset_type FROM positions p
-WHERE upper(rtrim(substr(symbol, 1, 2))) NOT IN ('DS','CA','FC','TB','MC','CM','PE')
-  AND NOT EXISTS (SELECT 1 FROM symbol_rules r WHERE r.rule_kind = 'exclude'
-                  AND upper(rtrim(p.symbol)) LIKE '%' || upper(rtrim(r.pattern)) || '%')
-"""
-
-_RESOLVED_SQL = """
-WITH p AS ({eligible} {where}),
-cw AS (SELECT DISTINCT crosswalk_type, crosswalk_symbol, figi FROM symbol_map),
-ms AS (SELECT DISTINCT figi, client_security_id, name, cusip, sedol, gics_sector, gics_industry,
-                       security_type, exch_code, ticker FROM security_master),
-ov AS (SELECT pattern, short_name FROM symbol_rules WHERE rule_kind = 'override'),
-j AS (
-  SELECT p.*, cw.crosswalk_type, cw.crosswalk_symbol, cw.figi AS crosswalk_figi
-  FROM p LEFT JOIN cw ON
-    (upper(rtrim(cw.crosswalk_type || cw.crosswalk_symbol)) = upper(rtrim(p.symbol))
-     AND upper(rtrim(p.asset_type)) NOT IN ('DS','CA','FC','TB','MC','CM','CL','PT','PE','PO','CO'))
-    OR (upper(rtrim(replace(cw.crosswalk_symbol, '.%', ''))) = upper(rtrim(substr(p.symbol, 5, 6)))
-     AND upper(rtrim(p.asset_type)) IN ('CL','PT','PO','CO','OP'))
-)
-SELECT coalesce(ov.short_name,
-         CASE WHEN upper(rtrim(ms.exch_code)) = 'US' THEN ms.ticker ELSE ms.ticker || ' ' || ms.exch_code END)
-         AS ticker,
-       j.symbol, j.cusip, j.security_name, j.portfolio, j.market_value, j.percent_assets, j.asset_type,
-       j.side, j.asof_date AS report_date, j.crosswalk_type, j.crosswalk_symbol, j.crosswalk_figi,
-       ms.figi, ms.client_security_id, ms.name AS master_name, ms.cusip AS master_cusip,
-       ms.sedol AS master_sedol, ms.gics_sector, ms.gics_industry, ms.security_type,
-       CASE WHEN upper(rtrim(j.asset_type)) IN ('PT','PO','OP') AND upper(rtrim(j.side)) = 'L' THEN 'short'
-            WHEN upper(rtrim(j.asset_type)) IN ('CL','CO') AND upper(rtrim(j.side)) = 'S' THEN 'long'
-            WHEN upper(rtrim(j.side)) = 'L' THEN 'long'
-            WHEN upper(rtrim(j.side)) = 'S' THEN 'short' END AS exposure
-FROM j LEFT JOIN ms ON ms.figi = j.crosswalk_figi
-LEFT JOIN ov ON upper(rtrim(j.symbol)) LIKE '%' || upper(rtrim(ov.pattern)) || '%'
-WHERE (upper(rtrim(ms.security_type)) <> 'ETP' OR ms.security_type IS NULL)
-"""
-
-
-def resolved_positions_sql(where: str = "") -> str:
-    """Reference SQL of resolved positions (with exposure) restricted by ``where``."""
-    return _RESOLVED_SQL.format(eligible=_ELIGIBLE_SQL, where=("AND " + where) if where else "")
-
-
-SECURITY_LIST_SQL = (
-    "SELECT * EXCLUDE (exposure) FROM ("
-    + resolved_positions_sql("upper(rtrim(portfolio)) = '@ALLFUNDS' AND asof_date = DATE '2024-12-31'")
-    + ") WHERE exposure IS NOT NULL"
-)
-
-POSITION_HISTORY_RESOLUTION_SQL = (
-    "SELECT ticker, symbol, portfolio, report_date, percent_assets, market_value, asset_type, side, exposure,"
-    " figi, crosswalk_type, crosswalk_symbol, security_type FROM (" + resolved_positions_sql()
-    + ") WHERE exposure IS NOT NULL"
-)
-
-TICKER_WEIGHTS_SQL = (
-    "SELECT upper(rtrim(portfolio)) AS portfolio, ticker,"
-    " CAST(sum(CAST(percent_assets AS DECIMAL(18,10))) AS DECIMAL(19,8)) AS weight FROM ("
-    + resolved_positions_sql("asof_date = DATE '2024-12-31'")
-    + ") WHERE exposure IS NOT NULL AND ticker IS NOT NULL GROUP BY 1, 2"
-)
-
-PORTFOLIO_WEIGHT_HISTORY_SQL = (
-    "SELECT upper(rtrim(portfolio)) AS portfolio, report_date, ticker,"
-    " CAST(sum(CAST(percent_assets AS DECIMAL(38,10))) AS DECIMAL(38,10)) AS weight, count(*) AS positions FROM ("
-    + resolved_positions_sql()
-    + ") WHERE exposure IS NOT NULL AND ticker IS NOT NULL GROUP BY 1, 2, 3"
-)
-
-UNMAPPED_SYMBOL_REPORT_SQL = (
-    "SELECT symbol, CASE WHEN crosswalk_figi IS NULL THEN 'no_crosswalk' WHEN figi IS NULL THEN 'no_master'"
-    " ELSE 'no_ticker' END AS reason, count(*) AS rows, count(DISTINCT upper(rtrim(portfolio))) AS portfolios,"
-    " min(report_date) AS first_date, max(report_date) AS last_date FROM ("
-    + resolved_positions_sql()
-    + ") WHERE exposure IS NOT NULL AND ticker IS NULL GROUP BY 1, 2"
-)
 
 ELIGIBLE_POSITIONS_SQL = """
 SELECT seq, portfolio, symbol, cusip, security_name, market_value, percent_assets, side, asof_date,
@@ -652,11 +583,3 @@ SELECT * FROM (
   FROM k LEFT JOIN mr USING (symbol) LEFT JOIN o USING (symbol))
 WHERE fanout > 1
 """
-
-PORTFOLIO_WEIGHT_CHANGES_SQL = (
-    "SELECT portfolio, ticker, report_date,"
-    " lag(report_date) OVER (PARTITION BY portfolio, ticker ORDER BY report_date) AS previous_date, weight,"
-    " lag(weight) OVER (PARTITION BY portfolio, ticker ORDER BY report_date) AS previous_weight,"
-    " CAST(weight - coalesce(lag(weight) OVER (PARTITION BY portfolio, ticker ORDER BY report_date), 0)"
-    " AS DECIMAL(38,10)) AS change FROM (" + PORTFOLIO_WEIGHT_HISTORY_SQL + ")"
-)

@@ -110,37 +110,3 @@ def market_data_sources_job(spark: SparkSession, folder: str) -> DataFrame:
 def market_data_priority_dedupe_job(spark: SparkSession, folder: str) -> DataFrame:
     return priority_dedupe(read_table(spark, folder, "market_data"), read_table(spark, folder, "data_requests"))
 
-
-# ---------------------------------------------------------------------------
-# reference SQL (DuckDB dialect)
-
-_SOURCES_SQL = """
-SELECT m.*, r.source_system, r.source_security_id FROM market_data m
-LEFT JOIN data_requests r ON upper(rtrim(m.request_identifier)) = upper(rtrim(r.request_identifier))
-  AND m.asof_date = r.asof_date AND upper(rtrim(r.request_id)) = 'RMS'
-"""
-
-_RANKED_SQL = """
-SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY
-  CASE WHEN upper(rtrim(source_system)) = 'ACCT' THEN 1 WHEN upper(rtrim(source_system)) = 'RMS' THEN 2 ELSE 3 END,
-  source_security_id NULLS FIRST, request_identifier NULLS FIRST, source_system NULLS FIRST) AS rn
-FROM (SELECT DISTINCT * FROM ({src}) WHERE upper(rtrim(security_type)) <> 'EQUITY INDEX' {where})
-"""
-
-MARKET_DATA_SOURCES_SQL = (
-    "SELECT asof_date, request_identifier, figi, ticker, security_type, source_system, source_security_id FROM ("
-    + _SOURCES_SQL + ")"
-)
-
-LATEST_MARKET_DATA_SQL = (
-    "SELECT * EXCLUDE (rn) FROM ("
-    + _RANKED_SQL.format(keys="figi", src=_SOURCES_SQL,
-                         where="AND asof_date = (SELECT max(asof_date) FROM market_data)")
-    + ") WHERE rn = 1"
-)
-
-MARKET_DATA_PRIORITY_DEDUPE_SQL = (
-    "SELECT asof_date, figi, request_identifier, ticker, security_type, source_system, source_security_id FROM ("
-    + _RANKED_SQL.format(keys="asof_date, figi", src=_SOURCES_SQL, where="")
-    + ") WHERE rn = 1"
-)

@@ -25,12 +25,11 @@ def latest_date_at_or_before(df: DataFrame, date_col: str, cutoff=None) -> DataF
 def snapshot_asof(df: DataFrame, date_col: str = "asof_date", cutoff=None) -> DataFrame:
     """Rows on the latest date at or before ``cutoff``; the date is taken over the whole table.
 
-    The latest date is a one-row aggregate joined back (a broadcast of one
-    row), so the snapshot stays a single plan and no value passes through the
-    driver.
+    The latest date is a scalar subquery, whose value Spark hands to the scan
+    as a pushed filter.
     """
     latest = latest_date_at_or_before(df.select(date_col), date_col, cutoff)
-    return df.join(F.broadcast(latest), F.col(date_col) == F.col("_snapshot_date")).drop("_snapshot_date")
+    return df.where(F.col(date_col) == latest.scalar())
 
 
 def first_seen(positions: DataFrame) -> DataFrame:

@@ -205,8 +205,9 @@ def run_proxy_routing(spark: SparkSession, index: DataFrame, master: DataFrame,
     unmatched = rows.where(F.col("status") == "no_tickers").select(*REPORT_KEY).join(work, REPORT_KEY).select(
         *REPORT_KEY, "company_name", "ticker", "sedol", "cusip", "isin"
     )
-    archive_snapshot(unmatched, errors, "index_date")
-    count = spark.read.parquet(errors).join(work.select(*REPORT_KEY), REPORT_KEY, "left_semi").count()
+    days = [r.index_date for r in work.select("index_date").distinct().collect()]
+    archive_snapshot(unmatched, errors, "index_date", days)
+    count = unmatched.count()
     if count:
         log(f"{count} proxy reports matched no ticker; identifiers in {errors}")
         if fail_on_unmatched:
@@ -226,7 +227,9 @@ def report_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def proxy_holdings_feed_job(spark: SparkSession, folder: str, asof="2024-12-31") -> DataFrame:
-    return holdings_feed(read_table(spark, folder, "positions"), asof)
+    """Publish and archive the day's feed; fails when no position qualifies. Returns its rows."""
+    out = run_folder(spark, "proxy_holdings_feed")
+    return publish_holdings_feed(spark, read_table(spark, folder, "positions"), asof, out, f"{out}/archive", asof)
 
 
 def proxy_report_worklist_job(spark: SparkSession, folder: str) -> DataFrame:

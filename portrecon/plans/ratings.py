@@ -178,8 +178,8 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
                  until_batch: int | None = None) -> DataFrame:
     """Process every batch in ascending order against the state left by the previous one.
 
-    Layout under ``root``: ``candidates`` (parsed requests of all batches,
-    written once), ``changes/batch_id=<b>`` (detected changes of a batch),
+    Layout under ``root``: ``candidates`` (parsed requests, written for
+    the batches not done yet), ``changes/batch_id=<b>`` (detected changes of a batch),
     ``state/v=<b>`` (one committed state version per batch), ``done/<b>``
     markers, then ``exceptions`` (skipped requests and why) and ``applied``
     (report files to keep). Restarting with the same inputs resumes after
@@ -187,21 +187,22 @@ def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataF
     Returns the current state.
     """
     id_base = initial_state.agg(F.max("state_id")).first()[0] or 0
-    if not fs.exists(spark, f"{root}/candidates/_SUCCESS"):
-        cands = candidate_requests(responses).join(run_dates(responses), "batch_id")
-        cands.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/candidates")
-    candidates = spark.read.parquet(f"{root}/candidates")
     batches = [r.batch_id for r in responses.select("batch_id").distinct().orderBy("batch_id").collect()]
     if until_batch is not None:
         batches = [b for b in batches if b <= until_batch]
     done = {int(n) for n in _marker_names(spark, f"{root}/done")}
+    pending = [b for b in batches if b not in done]
+    if pending:
+        new = responses.where(F.col("batch_id").isin(pending))
+        candidates = candidate_requests(new).join(run_dates(new), "batch_id")
+        candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            f"{root}/candidates")
+        candidates = spark.read.schema(candidates.schema).parquet(f"{root}/candidates")
     state = state_columns(initial_state)
     last_done = max([b for b in batches if b in done], default=None)
     if last_done is not None:
         state = read_version(spark, f"{root}/state", last_done)
-    for b in batches:
-        if b in done:
-            continue
+    for b in pending:
         changes = detect_changes(candidates.where(F.col("batch_id") == b), state)
         changes.write.mode("overwrite").parquet(f"{root}/changes/batch_id={b}")
         stored = spark.read.parquet(f"{root}/changes/batch_id={b}").withColumn("batch_id", F.lit(b))

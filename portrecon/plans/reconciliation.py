@@ -232,7 +232,7 @@ def archive_reconciliation(spark: SparkSession, folder: str, archive: str, run_d
     """Store one run's report under its run date, replacing only that date."""
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     rows = report_rows(reconcile(Inputs(spark, folder), day)).withColumn("run_date", F.lit(day))
-    archive_snapshot(rows, archive, "run_date")
+    archive_snapshot(rows, archive, "run_date", [day])
 
 
 # ---------------------------------------------------------------------------
@@ -326,28 +326,6 @@ SELECT min(ticker) AS ticker, name FROM (
 WHERE ticker IS NOT NULL GROUP BY upper(rtrim(ticker)), name
 """
 
-_ACCOUNT_SQL_TEMPLATE = (
-    "WITH codes AS (SELECT upper(rtrim(portfolio)) AS code, min(portfolio) AS config_portfolio FROM portfolios"
-    " WHERE reconcile GROUP BY 1),"
-    " r AS ({resolved}),"
-    " acct AS (SELECT codes.config_portfolio AS portfolio, r.*,"
-    " coalesce(upper(nullif(r.ticker, '')), r.symbol) AS key FROM r JOIN codes"
-    " ON upper(rtrim(r.portfolio)) = codes.code WHERE r.exposure IS NOT NULL),"
-    " sys AS (SELECT DISTINCT upper(child_short_name) AS key FROM rms_relationships WHERE rel_type = 'Includes'"
-    " AND parent_short_name IN (SELECT rms_name FROM portfolios WHERE reconcile AND rms_name IS NOT NULL)),"
-    " miss AS (SELECT * FROM acct WHERE key NOT IN (SELECT key FROM sys WHERE key IS NOT NULL)),"
-    " ranked AS (SELECT *, row_number() OVER (PARTITION BY {by} portfolio, key ORDER BY symbol NULLS LAST,"
-    " cusip NULLS LAST, security_name NULLS LAST, ticker NULLS FIRST, figi NULLS FIRST) AS rn FROM miss)"
-)
-
-_ACCOUNT_SQL = _ACCOUNT_SQL_TEMPLATE.replace(
-    "{resolved}", holdings.resolved_positions_sql("asof_date = DATE '2024-12-31'")).replace("{by}", "")
-
-HOLDINGS_MISSING_IN_RMS_SQL = _ACCOUNT_SQL + (
-    " SELECT portfolio, key, symbol, cusip, security_name,"
-    " CASE WHEN (ticker IS NULL OR ticker = '') AND figi IS NULL THEN 'missing_mapping' ELSE 'missing_in_rms' END"
-    " AS status FROM ranked WHERE rn = 1"
-)
 
 _ACTIVE_PRICED_SQL = (
     "WITH act AS (" + ACTIVE_CORPORATE_ENTITIES_SQL + "), pl AS (" + PRICED_LISTINGS_SQL + ")"
@@ -372,29 +350,3 @@ WITH e AS (SELECT DISTINCT upper(child_short_name) AS key, parent_short_name FRO
 SELECT key, array_to_string(list_sort(list(parent_short_name)), ',') AS holders, count(*) AS holder_count
 FROM e GROUP BY key
 """
-
-RECONCILIATION_BREAK_COUNTS_SQL = (
-    "WITH c AS ("
-    " SELECT status AS section, count(DISTINCT key) AS breaks FROM (" + HOLDINGS_MISSING_IN_RMS_SQL + ") GROUP BY status"
-    " UNION ALL SELECT 'name_mismatch', count(*) FROM (" + NAME_MISMATCHES_SQL + ")"
-    " UNION ALL SELECT 'invalid_ticker', count(DISTINCT upper(short_name)) FROM (" + INVALID_RMS_TICKERS_SQL + "))"
-    " SELECT s.section, coalesce(c.breaks, 0) AS breaks, max(coalesce(c.breaks, 0)) OVER () > 0 AS alert"
-    " FROM (VALUES ('missing_in_rms'), ('missing_mapping'), ('name_mismatch'), ('invalid_ticker')) s(section)"
-    " LEFT JOIN c USING (section)"
-)
-
-HOLDINGS_RECONCILIATION_SQL = (
-    "SELECT status AS section, portfolio, key, symbol, cusip, security_name, NULL::BIGINT AS entity_id,"
-    " NULL AS master_name, NULL AS rms_name FROM (" + HOLDINGS_MISSING_IN_RMS_SQL + ")"
-    " UNION ALL SELECT 'name_mismatch', NULL, ticker, NULL, NULL, NULL, entity_id, master_name, rms_name FROM ("
-    + NAME_MISMATCHES_SQL + ")"
-    " UNION ALL SELECT 'invalid_ticker', NULL, short_name, NULL, NULL, NULL, entity_id, NULL, long_name FROM ("
-    + INVALID_RMS_TICKERS_SQL + ")"
-)
-
-MISSING_HOLDINGS_TREND_SQL = _ACCOUNT_SQL_TEMPLATE.replace("{resolved}", holdings.resolved_positions_sql()).replace(
-    "{by}", "report_date,") + (
-    " SELECT report_date,"
-    " CASE WHEN (ticker IS NULL OR ticker = '') AND figi IS NULL THEN 'missing_mapping' ELSE 'missing_in_rms' END"
-    " AS section, count(DISTINCT key) AS breaks, count(*) AS holdings FROM ranked WHERE rn = 1 GROUP BY 1, 2"
-)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from portrecon.functions import format_price, format_whole
+from portrecon.sources import read_table
 
 # Ratio metrics shown to two decimal places, in display order.
 TWO_PLACE_METRICS = (
@@ -34,3 +35,7 @@ def screening_view(metrics: DataFrame) -> DataFrame:
         format_whole("cur_mkt_cap", millions=True).alias("cur_mkt_cap"),
         "asof_date",
     )
+
+
+def screening_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    return screening_view(read_table(spark, folder, "screening_metrics"))

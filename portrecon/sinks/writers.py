@@ -101,14 +101,19 @@ def write_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(folder))
 
 
-def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date") -> None:
-    """Dated archive: replaces only the dates present in ``df``.
+def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date", dates: list | None = None) -> None:
+    """Dated archive: replaces the dates present in ``df`` and those in ``dates``, which may have no rows left.
 
     Dynamic partition overwrite stages the new partitions and swaps them in
     when the job commits, so a failed run leaves the previous copy of its
-    date untouched and no partial date behind.
+    date untouched and no partial date behind. A date without rows has no
+    partition to swap in; its stored rows give way to an empty dataset.
     """
     write_partitions(df, folder, date_col)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    for day in dates or []:
+        if df.where(F.col(date_col) == F.lit(day)).isEmpty():
+            stored.where(F.lit(False)).drop(date_col).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{date_col}={day}")
 
 
 def append_new(spark: SparkSession, df: DataFrame, folder: str, key: str) -> DataFrame:

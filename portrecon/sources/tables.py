@@ -23,6 +23,8 @@ TABLES = (
     "proxy_index",
     "rating_responses",
     "rating_state",
+    "rating_audit",
+    "screening_metrics",
 )
 
 
