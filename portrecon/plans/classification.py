@@ -17,7 +17,7 @@ from portrecon.functions import canonical_ticker, clean_class_value, strip_class
 from portrecon.operators.relational import drop_ambiguous_keys, restrict_to_universe, valid_listings
 from portrecon.plans.reconciliation import active_corporate_entities, ticker_exclusion_list
 from portrecon.session import run_folder
-from portrecon.sinks import write_version
+from portrecon.sinks import latest_version, read_version, write_version
 from portrecon.sources import read_table
 
 # Compared fields: (edge type and class-entity type, pivot column, master column).
@@ -228,11 +228,14 @@ class Sync:
 
 
 def run_classification_sync(spark: SparkSession, folder: str, out_folder: str, dry_run: bool = True,
-                            notify=None, edges_version: int = 1) -> dict:
+                            notify=None) -> dict:
     """Nightly job: difference file (rms_value descending), unknown-values list (sent only when
-    non-empty), and on a real run a new version of the edge table. Returns change and error counts."""
-    sync = Sync.from_folder(spark, folder)
-    sync.triaged.orderBy(F.col("rms_value").desc()).coalesce(1).write.mode("overwrite").option(
+    non-empty), and on a real run a new version of the edge table. Returns change and error counts.
+
+    Edges are those the last real run into ``out_folder`` left, or the landed table before any."""
+    edges, version = f"{out_folder}/edges", latest_version(spark, f"{out_folder}/edges") or 0
+    sync = Sync.from_folder(spark, folder, read_version(spark, edges, version) if version else None)
+    sync.differences.repartition(1).sortWithinPartitions(F.col("rms_value").desc()).write.mode("overwrite").option(
         "header", True).csv(f"{out_folder}/differences")
     unknown = sync.unknown
     unknown.write.mode("overwrite").parquet(f"{out_folder}/unknown_values")
@@ -240,7 +243,7 @@ def run_classification_sync(spark: SparkSession, folder: str, out_folder: str, d
         notify(spark.read.parquet(f"{out_folder}/unknown_values"))
     new_edges, counts = apply_changes(spark, sync.edges, sync.plan, sync.entities, dry_run)
     if not dry_run:
-        write_version(new_edges, f"{out_folder}/edges", edges_version)
+        write_version(new_edges, edges, version + 1)
     return counts
 
 
@@ -290,11 +293,9 @@ def classification_apply_changes_job(spark: SparkSession, folder: str, dry_run:
 
 
 def classification_sync_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
-    """The nightly report (differences and unknown values); edges change only when ``dry_run`` is false."""
-    sync = Sync.from_folder(spark, folder)
-    if not dry_run:
-        run_classification_sync(spark, folder, run_folder(spark, "classification_sync"), dry_run=False)
-    return sync.report()
+    """Run the nightly sync and return its report; edges change only when ``dry_run`` is false."""
+    run_classification_sync(spark, folder, run_folder(spark, "classification_sync"), dry_run)
+    return Sync.from_folder(spark, folder).report()
 
 
 # ---------------------------------------------------------------------------

@@ -394,6 +394,34 @@ def unmapped_symbols(positions: DataFrame, crosswalk: DataFrame, master: DataFra
     return unmapped_symbol_report(rows)
 
 
+def crosswalk_suggestions(unmapped: DataFrame, positions: DataFrame, master: DataFrame) -> DataFrame:
+    """Crosswalk entries proposed for the symbols of ``unmapped`` that have none.
+
+    Candidates are master listings that share a CUSIP with any position in the
+    symbol. A symbol without candidates keeps one row with a null figi.
+    Options are left out: they resolve through their root.
+    """
+    wanted = unmapped.where((F.col("reason") == "no_crosswalk") & ~norm(asset_type("symbol")).isin(*OPTION_TYPES)).select(
+        norm("symbol").alias("_sym")).distinct()
+    held = positions.groupBy(norm("symbol").alias("_sym"), norm("cusip").alias("_cusip")).agg(
+        F.max("asof_date").alias("_held"), F.min(F.lower(F.rtrim("symbol"))).alias("_text"))
+    listings = master.select(norm("cusip").alias("_cusip"), "figi").where(F.col("_cusip") != "").distinct()
+    found = held.join(wanted, "_sym").join(listings, "_cusip", "left").groupBy("_sym", "figi").agg(
+        F.max("_held").alias("_held"), F.min("_text").alias("_text"))
+    symbol = Window.partitionBy("_sym")
+    out = found.select(
+        "figi", F.min("_text").over(symbol).alias("_text"), F.count("figi").over(symbol).alias("candidates"),
+        F.max("_held").over(symbol).alias("last_held"),
+    ).where(F.col("figi").isNotNull() | (F.col("candidates") == 0))
+    return out.select(F.rtrim(F.substring("_text", 1, 4)).alias("crosswalk_type"),
+                      F.expr("substring(_text, 5)").alias("crosswalk_symbol"), "figi", "candidates", "last_held")
+
+
+def crosswalk_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    positions, crosswalk, master, rules = load_inputs(spark, folder)
+    return crosswalk_suggestions(unmapped_symbols(positions, crosswalk, master, rules), positions, master)
+
+
 def crosswalk_fanout_report(positions: DataFrame, crosswalk: DataFrame, master: DataFrame,
                             rules: DataFrame) -> DataFrame:
     """Symbols whose resolution gives several rows per position (before ETP and side filters)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portrecon.functions import (
@@ -110,11 +110,46 @@ def _identifiers(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(pairs)).where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
+def matched_companies(worklist: DataFrame, master: DataFrame, keep: list[str]) -> DataFrame:
+    """(``keep``..., company_id): the companies that share an identifier with each report."""
+    have = _identifiers(master, ["company_id"]).distinct()
+    return _identifiers(worklist, keep).join(have, ["kind", "value"]).select(*keep, "company_id").distinct()
+
+
+def meeting_holdings(index: DataFrame, master: DataFrame, positions: DataFrame) -> DataFrame:
+    """Which portfolios go into each shareholder meeting with shares of the company, and how much.
+
+    Holdings are long common stock on the last snapshot at or before the
+    meeting. They are summed per date, CUSIP and portfolio before they meet
+    the reports; a position delivered twice counts once.
+    """
+    keep = [*REPORT_KEY, "meeting_on"]
+    work = report_worklist(index).where(F.col("meeting_on").isNotNull())
+    dates = positions.select("asof_date").distinct()
+    days = work.select(F.col("meeting_on").alias("_day"), F.lit(None).cast("date").alias("asof_date")).distinct().unionByName(
+        dates.select(F.col("asof_date").alias("_day"), "asof_date"))
+    latest = F.last("asof_date", True).over(Window.orderBy("_day"))  # one row a day; equal days share a frame
+    snapshots = days.select(F.col("_day").alias("meeting_on"), latest.alias("snapshot_date")).where(
+        F.col("snapshot_date").isNotNull()).distinct()
+    cusips = master.select("company_id", norm("cusip").alias("_cusip")).where(F.col("_cusip") != "").distinct()
+    wanted = matched_companies(work, master, keep).join(cusips, "company_id").select(*keep, "_cusip").distinct().join(
+        snapshots, "meeting_on")
+    held = positions.where(
+        norm("security_type_code").startswith("CS") & (norm("side") == "L") & (norm("cusip") != "")
+    ).dropDuplicates(["seq"]).groupBy(
+        F.col("asof_date").alias("snapshot_date"), norm("cusip").alias("_cusip"), norm("portfolio").alias("portfolio"),
+    ).agg(F.sum(F.col("market_value").cast("decimal(38,6)")).alias("_value"), F.count(F.lit(1)).alias("_positions"))
+    return wanted.join(held, ["snapshot_date", "_cusip"]).groupBy(*REPORT_KEY, "portfolio", "meeting_on", "snapshot_date").agg(
+        F.sum("_value").cast("decimal(38,6)").alias("market_value"), F.sum("_positions").alias("positions"))
+
+
+def meeting_holdings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return meeting_holdings(*(read_table(spark, folder, t) for t in ("proxy_index", "security_master", "positions")))
+
+
 def company_matches(worklist: DataFrame, master: DataFrame) -> DataFrame:
     """(report key, ticker): every listing ticker of each company matching the report by any identifier."""
-    wanted = _identifiers(worklist, REPORT_KEY)
-    have = _identifiers(master, ["company_id"]).distinct()
-    companies = wanted.join(have, ["kind", "value"]).select(*REPORT_KEY, "company_id").distinct()
+    companies = matched_companies(worklist, master, REPORT_KEY)
     tickers = master.select("company_id", canonical_ticker("ticker", "exch_code").alias("ticker")).where(
         F.col("ticker").isNotNull()
     ).distinct()

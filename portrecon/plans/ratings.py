@@ -8,11 +8,12 @@ redoes the interrupted one, so no insert is repeated and no update lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from portrecon.functions import best_identifier
+from portrecon.functions import best_identifier, norm
+from portrecon.plans import holdings
 from portrecon.session import run_folder
 from portrecon.sinks import fs
 from portrecon.sinks.writers import read_version, write_version
@@ -53,7 +54,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
     df = responses.select("response_id", "body", parsed.alias("_p"))
-    issuers = F.col("_p.result.issuers")
+    # Alone in an array, a body followed by other text is no valid JSON or a second element.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    issuers = F.when(whole, F.col("_p.result.issuers"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(issuers.isNull(), F.lit("malformed"))
@@ -227,10 +230,74 @@ def _marker_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fsys.listStatus(p) if st.isFile()]
 
 
+def request_list(held: DataFrame, master: DataFrame) -> DataFrame:
+    """The held securities (security-list rows) to request ratings for; ``status`` tells why others are not.
+
+    One row per symbol and figi, options left out. Identifiers come from the
+    figi's first master row.
+    """
+    rows = held.where(~norm("asset_type").isin(*holdings.OPTION_TYPES)).groupBy(
+        F.lower(F.rtrim("symbol")).alias("symbol"), "figi",
+    ).agg(F.min("ticker").alias("rms_ticker"), F.min("crosswalk_symbol").alias("_crosswalk"))
+    first = F.struct(F.col("client_security_id").isNull(), "client_security_id")
+    details = master.groupBy("figi").agg(
+        F.min_by(F.struct("market_status", "isin", "cusip", "sedol"), first).alias("_m"))
+    status = F.when(F.col("figi").isNull(), F.lit("no_master")).when(
+        F.col("_m.market_status").eqNullSafe("ACTV"), F.lit("request")).otherwise(F.lit("not_active"))
+    ident = F.when(F.col("status") == "request", best_identifier("_m.isin", "_m.cusip", "_m.sedol", "_crosswalk"))
+    return rows.join(details, "figi", "left").withColumn("status", status).withColumn("_id", ident).select(
+        "symbol", "figi", "rms_ticker", F.col("_m.market_status").alias("market_status"), "status",
+        F.col("_id.id_type").alias("id_type"), F.col("_id.id_value").alias("id_value"))
+
+
+def write_request_list(requests: DataFrame, out: str) -> DataFrame:
+    """Store the request list, and the exception report when it has rows; returns all rows as stored."""
+    spark = requests.sparkSession
+    requests.write.mode("overwrite").parquet(f"{out}/judged")
+    stored = spark.read.parquet(f"{out}/judged")
+    stored.where("status = 'request'").repartition(1).write.mode("overwrite").option("header", True).csv(f"{out}/requests")
+    exceptions = stored.where("status <> 'request'")
+    if not exceptions.isEmpty():
+        exceptions.repartition(1).write.mode("overwrite").option("header", True).csv(f"{out}/exceptions")
+    return stored
+
+
+def rating_profile(positions: DataFrame, responses: DataFrame, state: DataFrame) -> DataFrame:
+    """Weight of each rating in every portfolio on every date, by the rating in force on that date.
+
+    In force is the latest by rating date, responses before stored rows.
+    Positions are summed per portfolio, date and symbol before they meet the
+    ratings; a position delivered twice counts once.
+    """
+    accepted = parse_responses(responses).where("accepted").join(responses.select("response_id", "symbol"), "response_id")
+    known = accepted.select("symbol", "rating_date", "current_rating", F.lit(1).alias("_source"), F.col("response_id").alias("_id")).unionByName(
+        state.select("symbol", "rating_date", "current_rating", F.lit(0).alias("_source"), F.col("state_id").alias("_id")))
+    periods = known.where(F.col("rating_date").isNotNull()).groupBy(norm("symbol").alias("_sym"), "rating_date").agg(
+        F.max_by("current_rating", F.struct("_source", "_id")).alias("_rating")
+    ).withColumn("_until", F.lead("rating_date").over(Window.partitionBy("_sym").orderBy("rating_date")))
+    held = positions.select("seq", "portfolio", "symbol", "asof_date", "percent_assets").dropDuplicates(["seq"]).groupBy(
+        norm("portfolio").alias("portfolio"), "asof_date", norm("symbol").alias("_held"),
+    ).agg(F.sum(F.col("percent_assets").cast("decimal(38,6)")).alias("_weight"), F.count(F.lit(1)).alias("_positions"))
+    in_force = (F.col("_held") == F.col("_sym")) & (F.col("rating_date") <= F.col("asof_date")) & (
+        F.col("_until").isNull() | (F.col("asof_date") < F.col("_until")))
+    rating = F.when(F.rtrim("_rating") != "", F.col("_rating")).otherwise(F.lit("unrated"))
+    return held.join(periods, in_force, "left").groupBy("portfolio", "asof_date", rating.alias("rating")).agg(
+        F.sum("_weight").cast("decimal(38,6)").alias("weight"), F.sum("_positions").alias("positions"))
+
+
 # ---------------------------------------------------------------------------
 # jobs over a folder of landed tables
 
 
+def request_list_job(spark: SparkSession, folder: str, asof="2024-12-31") -> DataFrame:
+    held = holdings.security_list_job(spark, folder, asof=asof)
+    return write_request_list(request_list(held, read_table(spark, folder, "security_master")), run_folder(spark, "requests"))
+
+
+def rating_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_profile(*(read_table(spark, folder, t) for t in ("positions", "rating_responses", "rating_state")))
+
+
 def rating_request_identifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return request_identifiers(read_table(spark, folder, "rating_responses"))
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portrecon.functions import canonical_ticker, holding_key, normalize_name
+from portrecon.functions import canonical_ticker, holding_key, norm, normalize_name
 from portrecon.operators.relational import unmatched_keys, valid_listings
 from portrecon.plans import holdings
 from portrecon.session import run_folder
@@ -137,8 +137,6 @@ def break_counts(missing: DataFrame, mismatches: DataFrame, invalid: DataFrame)
 
 
 def _everything():
-    from pyspark.sql import Window
-
     return Window.partitionBy(F.lit(1))
 
 
@@ -294,6 +292,82 @@ def missing_holdings_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return missing_holdings_trend(Inputs(spark, folder))
 
 
+def archive_history(inp: Inputs, archive: str) -> None:
+    """Archive one run for every as-of date of the positions, each against today's master and research system.
+
+    All dates are resolved together. The two sections that do not depend on
+    positions are the same in every run's report.
+    """
+    dates = [r[0] for r in inp.positions.select("asof_date").distinct().collect()]
+    resolved = holdings.resolve_positions(holdings.eligible_positions(inp.positions), inp.crosswalk, inp.master,
+                                          inp.rules, "")
+    missing = missing_holdings(accounting_from_resolved(resolved, inp.portfolios),
+                               system_holding_keys(inp.relationships, inp.portfolios), by=["asof_date"])
+    parts = reconcile(inp, None, resolved=resolved.where(F.lit(False)))
+    standing = report_rows(parts).withColumn("run_date", F.explode(F.array(*[F.lit(d) for d in dates])))
+    dated = missing.select(F.col("status").alias("section"), "portfolio", "key", "symbol", "cusip", "security_name",
+                           F.col("asof_date").alias("run_date"))
+    archive_snapshot(standing.unionByName(dated, allowMissingColumns=True), archive, "run_date", dates)
+
+
+def break_trend(archive: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """Distinct breaks per run date and section, with those new and resolved since the previous run date.
+
+    Every run date has all four sections. New and resolved are null on the first date.
+    """
+    order = Window.orderBy("run_date")  # one row a date
+    runs = run_dates.select("run_date").distinct().withColumn("_run", F.row_number().over(order))
+    section = F.col("section")
+    breaks = archive.select(
+        "run_date", "section", F.when(section == "invalid_ticker", F.upper("key")).otherwise(F.col("key")).alias("_key"),
+        *[F.when(section == "name_mismatch", F.col(c)).alias(f"_{c}") for c in ("entity_id", "master_name")],
+    ).distinct().join(runs, "run_date")
+    same = Window.partitionBy("section", "_key", "_entity_id", "_master_name").orderBy("_run")
+    counts = breaks.select(
+        "_run", "section",
+        F.coalesce(F.lag("_run").over(same) != F.col("_run") - 1, F.lit(True)).alias("_new"),
+        F.coalesce(F.lead("_run").over(same) != F.col("_run") + 1, F.lit(True)).alias("_last"),
+    ).groupBy("_run", "section").agg(
+        F.count(F.lit(1)).alias("breaks"), F.count_if("_new").alias("_new"), F.count_if("_last").alias("_last"))
+    grid = runs.withColumn("section", F.explode(F.array(*map(F.lit, SECTIONS)))).join(
+        counts, ["_run", "section"], "left").fillna(0, ["breaks", "_new", "_last"])
+    return grid.select(
+        "run_date", "section", "breaks", F.when(F.col("_run") > 1, F.col("_new")).alias("new_breaks"),
+        F.lag("_last").over(Window.partitionBy("section").orderBy("_run")).alias("resolved_breaks"),
+    )
+
+
+def reconciliation_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    archive = run_folder(spark, "reconciliation_history")
+    inp = Inputs(spark, folder)
+    archive_history(inp, archive)
+    return break_trend(spark.read.parquet(archive), inp.positions.select(F.col("asof_date").alias("run_date")))
+
+
+def short_name_mismatches(entities: DataFrame, master: DataFrame) -> DataFrame:
+    """Corporate entities whose short name is no ticker of the listings their identifiers belong to.
+
+    One row per entity and listing ticker; ``active`` when any of the entity's
+    listings with that ticker trades.
+    """
+    wanted = entities.where(F.col("entity_type") == "Corporate").select(
+        "entity_id", "short_name", "long_name", F.explode("aliases").alias("_alias"),
+    ).withColumn("_id", norm("_alias")).drop("_alias").where(F.col("_id") != "").distinct()
+    listings = master.select(
+        F.explode(F.array(norm("isin"), norm("cusip"))).alias("_id"),
+        canonical_ticker("ticker", "exch_code").alias("listing_ticker"), "market_status",
+    ).where((F.col("_id") != "") & F.col("listing_ticker").isNotNull()).groupBy("_id", "listing_ticker").agg(
+        F.coalesce(F.max(F.col("market_status") == "ACTV"), F.lit(False)).alias("active"))
+    found = wanted.join(listings, "_id").groupBy("entity_id", "short_name", "long_name", "listing_ticker").agg(
+        F.max("active").alias("active"))
+    named = found.where(norm("short_name") == norm("listing_ticker")).select("entity_id").distinct()
+    return found.join(named, "entity_id", "left_anti")
+
+
+def short_name_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return short_name_mismatches(read_table(spark, folder, "rms_entities"), read_table(spark, folder, "security_master"))
+
+
 def holding_membership_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return membership_matrix(read_table(spark, folder, "rms_relationships"), read_table(spark, folder, "portfolios"))
 

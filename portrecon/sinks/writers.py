@@ -9,7 +9,7 @@ marker exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,7 @@ def write_symbol_lists(lists: DataFrame, names: DataFrame, folder: str, header:
 
 def write_lines(lines: DataFrame, path: str, col: str = "line") -> None:
     """Headerless text lines written as one file (``path`` is the folder of the part file)."""
-    lines.select(col).coalesce(1).write.mode("overwrite").text(path)
+    lines.select(col).repartition(1).write.mode("overwrite").text(path)
 
 
 def delimited_lines(df: DataFrame, columns: list, sep: str = "|") -> DataFrame:
@@ -69,18 +69,21 @@ def write_delimited_feed(df: DataFrame, path: str, columns: list, sep: str = "|"
 
 
 def write_report(sections: dict[str, DataFrame], folder: str, fmt: str = "csv") -> DataFrame:
-    """One dataset per named section, written even when empty; returns (section, rows) counts."""
+    """One dataset per named section, written even when empty; returns (section, rows) counts.
+
+    Only the write of a section's single file runs in one task; its rows are
+    counted as they are written.
+    """
     spark = next(iter(sections.values())).sparkSession
     counts = []
     for name, df in sections.items():
-        out = df.cache()
-        writer = out.coalesce(1).write.mode("overwrite")
+        seen = Observation()
+        writer = df.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(f"{folder}/{name}")
         else:
             writer.parquet(f"{folder}/{name}")
-        counts.append((name, out.count()))
-        out.unpersist()
+        counts.append((name, seen.get["rows"]))
     return spark.createDataFrame(counts, "section string, rows bigint")
 
 
@@ -110,10 +113,10 @@ def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date", dat
     partition to swap in; its stored rows give way to an empty dataset.
     """
     write_partitions(df, folder, date_col)
-    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
-    for day in dates or []:
-        if df.where(F.col(date_col) == F.lit(day)).isEmpty():
-            stored.where(F.lit(False)).drop(date_col).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{date_col}={day}")
+    spark = df.sparkSession
+    filled = {r[0] for r in df.select(date_col).distinct().collect()} if dates else set()
+    for day in sorted(set(dates or []) - filled):
+        spark.createDataFrame([], df.drop(date_col).schema).write.mode("overwrite").parquet(f"{folder}/{date_col}={day}")
 
 
 def append_new(spark: SparkSession, df: DataFrame, folder: str, key: str) -> DataFrame:
