@@ -17,7 +17,7 @@ from portrecon.functions import canonical_ticker, clean_class_value, strip_class
 from portrecon.operators.relational import drop_ambiguous_keys, restrict_to_universe, valid_listings
 from portrecon.plans.reconciliation import active_corporate_entities, ticker_exclusion_list
 from portrecon.session import run_folder
-from portrecon.sinks import latest_version, read_version, write_version
+from portrecon.sinks import latest_version, read_version, stored, write_version
 from portrecon.sources import read_table
 
 # Compared fields: (edge type and class-entity type, pivot column, master column).
@@ -273,8 +273,12 @@ def classification_diff_triage_job(spark: SparkSession, folder: str) -> DataFram
     return Sync.from_folder(spark, folder).triaged
 
 
-def unknown_classification_values_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Sync.from_folder(spark, folder).unknown
+def unknown_classification_values_job(spark: SparkSession, folder: str, notify=None) -> DataFrame:
+    """Store the list of unknown values, and send it (through ``notify``) when it has rows."""
+    unknown = stored(Sync.from_folder(spark, folder).unknown, "unknown_values")
+    if notify is not None and not unknown.isEmpty():
+        notify(unknown)
+    return unknown
 
 
 def classification_change_plan_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from portrecon.operators.relational import entities_in_set
 from portrecon.session import run_folder
-from portrecon.sinks import archive_snapshot, write_symbol_lists
+from portrecon.sinks import archive_snapshot, stored, write_symbol_lists
 from portrecon.sources import read_table
 
 # Edge types that record analyst coverage of a company.
@@ -180,13 +180,14 @@ def analyst_edge_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
     return analyst_edge_endpoints(read_table(spark, folder, "rms_relationships"))
 
 
-def analyst_coverage_list_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analyst_coverage(read_table(spark, folder, "rms_entities"), read_table(spark, folder, "rms_relationships"))
+def analyst_coverage_list_job(spark: SparkSession, folder: str, run_date="2024-12-31") -> DataFrame:
+    return run_analyst_coverage(spark, folder, run_folder(spark, "analyst_coverage"), run_date)
 
 
 def run_analyst_coverage(spark: SparkSession, folder: str, out_folder: str, run_date) -> DataFrame:
     """Daily coverage job: write the file and its dated archive copy; returns the names."""
-    coverage = analyst_coverage_list_job(spark, folder)
+    entities, edges = read_table(spark, folder, "rms_entities"), read_table(spark, folder, "rms_relationships")
+    coverage = stored(analyst_coverage(entities, edges), "coverage_names")
     write_coverage_file(spark, coverage, f"{out_folder}/file", f"{out_folder}/archive", run_date)
     return coverage
 
@@ -209,10 +210,6 @@ def entity_alias_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("value").alias("isin"), "entity_id", "short_name")
 
 
-def coverage_archive_folder(spark: SparkSession) -> str:
-    return run_folder(spark, "analyst_coverage")
-
-
 # ---------------------------------------------------------------------------
 # reference SQL (DuckDB dialect)
 

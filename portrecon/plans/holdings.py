@@ -27,6 +27,7 @@ from pyspark.sql.types import DecimalType
 from portrecon.functions import asset_type, canonical_ticker, exposure_side, norm, option_root
 from portrecon.operators.patterns import match_patterns
 from portrecon.operators.relational import exclude_security_types, filter_exposure
+from portrecon.session import run_folder
 from portrecon.sinks.writers import write_partitions
 from portrecon.sources import read_table
 
@@ -174,7 +175,8 @@ def resolve_symbols(symbols: DataFrame, crosswalk: DataFrame, master: DataFrame,
     ticker. Exclude and override rules are matched in one pass over the
     distinct symbols.
     """
-    symbols = symbols.select("symbol").distinct()
+    # Both uses of the symbols below filter out nulls; doing so here lets them share one scan and shuffle.
+    symbols = symbols.select("symbol").where(norm("symbol").isNotNull()).distinct()
     # One pass over the rules, reduced to one row per matched symbol: whether an exclude
     # rule matched, and the override names (one entry per matching rule, nulls kept).
     hits = rule_hits(symbols, rules, "exclude", "override").groupBy("symbol").agg(
@@ -212,15 +214,33 @@ def resolve_positions(positions: DataFrame, crosswalk: DataFrame, master: DataFr
     trailing blanks ignored) keeps that exposure; anything else keeps both.
     Rows with a null exposure always drop. Adds ``exposure``.
     """
+    return _with_resolution(positions, resolve_symbols(positions, crosswalk, master, rules), side)
+
+
+def _with_resolution(positions: DataFrame, resolution: DataFrame, side: str | None) -> DataFrame:
     # Rebalancing ends the resolution in a shuffle of its own; a join of two shuffles is one that adaptive
     # execution can split where many positions hold the same symbol.
-    resolution = resolve_symbols(positions.select("symbol"), crosswalk, master, rules).hint("rebalance")
-    rows = positions.join(resolution, "symbol", "inner").withColumn(
+    rows = positions.join(resolution.hint("rebalance"), "symbol", "inner").withColumn(
         "exposure", exposure_side("asset_type", "side")
     )
     return filter_exposure(rows, side)
 
 
+def resolve_weights(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
+                    asof=None) -> DataFrame:
+    """Positions summed per portfolio, date, symbol and side, then resolved; ``rows`` counts the positions of each.
+
+    All positions in a symbol resolve to the same rows, so sums over the
+    result equal sums over single positions, while far fewer rows are joined.
+    """
+    eligible = eligible_positions(positions, None, asof)
+    summed = eligible.groupBy("portfolio", "asof_date", "symbol", "asset_type", "side").agg(
+        F.sum(F.col("percent_assets").cast(DecimalType(38, 10))).alias("percent_assets"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return _with_resolution(summed, resolve_symbols(eligible, crosswalk, master, rules), "")
+
+
 def security_list(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
                   portfolio: str, asof, side: str = "") -> DataFrame:
     """One portfolio's resolved positions on one date, 21 columns.
@@ -263,17 +283,13 @@ def write_position_history(resolved: DataFrame, path: str) -> None:
 # weights
 
 
-def sum_weights(rows: DataFrame, keys: list, scale: int = 10, precision: int = 18,
-                out_type: DecimalType | None = DecimalType(19, 8), also: list = ()) -> DataFrame:
+def sum_weights(rows: DataFrame, keys: list, also: list = ()) -> DataFrame:
     """Summed percent-of-assets per key over rows with a non-null ticker.
 
-    Each value is cast to decimal(precision, scale) before summing; the sum is
-    then cast (rounding half away from zero) to ``out_type`` when given.
+    Values are summed with 10 decimals; the sum is rounded half away from zero to 8.
     Signs are kept; nulls are ignored and an all-null group sums to null. ``also`` are further aggregates.
     """
-    total = F.sum(F.col("percent_assets").cast(DecimalType(precision, scale)))
-    if out_type is not None:
-        total = total.cast(out_type)
+    total = F.sum(F.col("percent_assets").cast(DecimalType(38, 10))).cast(DecimalType(19, 8))
     return rows.where(F.col("ticker").isNotNull()).groupBy(*keys).agg(total.alias("weight"), *also)
 
 
@@ -291,14 +307,15 @@ def ticker_weights_from_resolved(rows: DataFrame) -> DataFrame:
 def ticker_weights(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
                    asof) -> DataFrame:
     """Every portfolio's summed weight per resolved ticker on one date, both sides."""
-    return ticker_weights_from_resolved(resolve_date(positions, crosswalk, master, rules, asof))
+    return ticker_weights_from_resolved(resolve_weights(positions, crosswalk, master, rules, asof))
 
 
 def portfolio_weight_history(positions: DataFrame, crosswalk: DataFrame, master: DataFrame,
                              rules: DataFrame) -> DataFrame:
     """Weights per (portfolio, report date, ticker) across the whole history, unrounded."""
-    rows = position_history_resolution(positions, crosswalk, master, rules)
-    return weight_history_from_resolved(rows)
+    rows = resolve_weights(positions, crosswalk, master, rules).where(F.col("ticker").isNotNull())
+    return rows.groupBy(norm("portfolio").alias("portfolio"), F.col("asof_date").alias("report_date"), "ticker").agg(
+        F.sum("percent_assets").cast(DecimalType(38, 10)).alias("weight"), F.sum("rows").alias("positions"))
 
 
 def weight_changes(history: DataFrame) -> DataFrame:
@@ -323,17 +340,6 @@ def weight_changes(history: DataFrame) -> DataFrame:
                        F.col("previous_weight").cast(exact).alias("previous_weight"), change.cast(exact).alias("change"))
 
 
-def weight_history_from_resolved(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("ticker").isNotNull())
-        .groupBy(norm("portfolio").alias("portfolio"), "report_date", "ticker")
-        .agg(
-            F.sum(F.col("percent_assets").cast(DecimalType(38, 10))).cast(DecimalType(38, 10)).alias("weight"),
-            F.count(F.lit(1)).alias("positions"),
-        )
-    )
-
-
 # ---------------------------------------------------------------------------
 # reports on the resolution
 
@@ -504,7 +510,11 @@ def ticker_weights_job(spark: SparkSession, folder: str, asof="2024-12-31") -> D
 
 
 def position_history_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
-    return position_history_resolution(*load_inputs(spark, folder))
+    """Store every resolved position partitioned by report date; returns the stored rows."""
+    resolved = position_history_resolution(*load_inputs(spark, folder))
+    path = run_folder(spark, "position_history")
+    write_position_history(resolved, path)
+    return spark.read.schema(resolved.schema).parquet(path).select(*resolved.columns)
 
 
 def portfolio_weight_history_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portrecon.functions import norm
+from portrecon.operators.relational import require_non_empty
 from portrecon.sources import read_table
 
 
@@ -140,7 +141,8 @@ def late_position_restatements_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def position_key_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    return position_key_check(read_table(spark, folder, "positions", POSITION_TABLE_COLUMNS))
+    """Repeated keys of the delivered positions; an empty delivery is refused."""
+    return position_key_check(require_non_empty(read_table(spark, folder, "positions", POSITION_TABLE_COLUMNS), "positions"))
 
 
 def master_figi_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

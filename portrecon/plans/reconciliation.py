@@ -17,7 +17,7 @@ from portrecon.functions import canonical_ticker, holding_key, norm, normalize_n
 from portrecon.operators.relational import unmatched_keys, valid_listings
 from portrecon.plans import holdings
 from portrecon.session import run_folder
-from portrecon.sinks import archive_snapshot, write_report
+from portrecon.sinks import archive_snapshot, stored, write_report
 from portrecon.sources import read_table
 
 # Short-name markers of companies acquired, taken private or delisted.
@@ -71,7 +71,7 @@ def system_holding_keys(relationships: DataFrame, portfolios: DataFrame) -> Data
         F.col("rms_name").alias("parent_short_name")
     ).distinct()
     edges = relationships.where(F.col("rel_type") == "Includes").join(
-        F.broadcast(names), "parent_short_name", "left_semi"
+        names, "parent_short_name", "left_semi"
     )
     return edges.select("parent_short_name", F.upper("child_short_name").alias("key"), "child_short_name")
 
@@ -87,7 +87,7 @@ def accounting_from_resolved(rows: DataFrame, portfolios: DataFrame) -> DataFram
     codes = reconciling_config(portfolios).groupBy(F.upper(F.rtrim("portfolio")).alias("_code")).agg(
         F.min("portfolio").alias("config_portfolio")
     )
-    rows = rows.join(F.broadcast(codes), F.upper(F.rtrim(rows["portfolio"])) == codes["_code"])
+    rows = rows.join(codes, F.upper(F.rtrim(rows["portfolio"])) == codes["_code"])
     return rows.withColumn("key", holding_key("ticker", "symbol"))
 
 
@@ -183,11 +183,14 @@ def reconcile(inp: Inputs, asof, resolved: DataFrame | None = None) -> dict[str,
     else:
         account = accounting_from_resolved(resolved, inp.portfolios)
     missing = missing_holdings(account, system_holding_keys(inp.relationships, inp.portfolios))
+    return {"missing": missing, **reconcile_names(inp)}
+
+
+def reconcile_names(inp: Inputs) -> dict[str, DataFrame]:
+    """The two reconciliation datasets that need no positions."""
     listings = priced_listings(inp.master)
     active = active_corporate_entities(inp.entities, ticker_exclusion_list(inp.rules), fold_case=False)
-    mismatches = name_mismatches(listings, active)
-    invalid = invalid_rms_tickers(listings, active)
-    return {"missing": missing, "name_mismatch": mismatches, "invalid_ticker": invalid}
+    return {"name_mismatch": name_mismatches(listings, active), "invalid_ticker": invalid_rms_tickers(listings, active)}
 
 
 def report_rows(parts: dict[str, DataFrame]) -> DataFrame:
@@ -207,9 +210,17 @@ def report_rows(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_reconciliation(spark: SparkSession, folder: str, out_folder: str, asof, notify=None) -> DataFrame:
-    """Daily run: one dataset per section (even when empty) with row counts, the break counts,
-    and an alert (through ``notify``) only when some section has breaks. Returns the break counts."""
-    parts = reconcile(Inputs(spark, folder), asof)
+    """Reconcile one date and publish the report; returns the break counts."""
+    return publish_report(_stored_parts(Inputs(spark, folder), asof), out_folder, notify)
+
+
+def _stored_parts(inp: Inputs, asof) -> dict[str, DataFrame]:
+    return {name: stored(df, "reconciliation_parts") for name, df in reconcile(inp, asof).items()}
+
+
+def publish_report(parts: dict[str, DataFrame], out_folder: str, notify=None) -> DataFrame:
+    """Write one dataset per section (even when empty), their row counts and the break counts, and alert (through
+    ``notify``) only when some section has breaks. Returns the break counts."""
     missing = parts["missing"]
     sections = {
         "missing_in_rms": missing.where(F.col("status") == "missing_in_rms"),
@@ -217,10 +228,10 @@ def run_reconciliation(spark: SparkSession, folder: str, out_folder: str, asof,
         "name_mismatch": parts["name_mismatch"],
         "invalid_ticker": parts["invalid_ticker"],
     }
-    write_report(sections, out_folder)
+    write_report(sections, out_folder).write.mode("overwrite").parquet(f"{out_folder}/_section_rows")
     counts = break_counts(missing, parts["name_mismatch"], parts["invalid_ticker"])
     counts.write.mode("overwrite").parquet(f"{out_folder}/_break_counts")
-    summary = spark.read.parquet(f"{out_folder}/_break_counts")
+    summary = counts.sparkSession.read.parquet(f"{out_folder}/_break_counts")
     if notify is not None and summary.where(F.col("alert")).limit(1).count() > 0:
         notify(summary)
     return summary
@@ -257,20 +268,22 @@ def holdings_missing_in_rms_job(spark: SparkSession, folder: str, asof="2024-12-
 
 
 def name_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile(Inputs(spark, folder), None)["name_mismatch"]
+    return reconcile_names(Inputs(spark, folder))["name_mismatch"]
 
 
 def invalid_rms_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile(Inputs(spark, folder), None)["invalid_ticker"]
+    return reconcile_names(Inputs(spark, folder))["invalid_ticker"]
 
 
-def reconciliation_break_counts_job(spark: SparkSession, folder: str, asof="2024-12-31") -> DataFrame:
-    parts = reconcile(Inputs(spark, folder), asof)
-    return break_counts(parts["missing"], parts["name_mismatch"], parts["invalid_ticker"])
+def reconciliation_break_counts_job(spark: SparkSession, folder: str, asof="2024-12-31", notify=None) -> DataFrame:
+    return run_reconciliation(spark, folder, run_folder(spark, "reconciliation"), asof, notify)
 
 
-def holdings_reconciliation_job(spark: SparkSession, folder: str, asof="2024-12-31") -> DataFrame:
-    return report_rows(reconcile(Inputs(spark, folder), asof))
+def holdings_reconciliation_job(spark: SparkSession, folder: str, asof="2024-12-31", notify=None) -> DataFrame:
+    """Publish the report of one date; returns its sections stacked."""
+    parts = _stored_parts(Inputs(spark, folder), asof)
+    publish_report(parts, run_folder(spark, "reconciliation"), notify)
+    return report_rows(parts)
 
 
 def missing_holdings_trend(inp: Inputs) -> DataFrame:

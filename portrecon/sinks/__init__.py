@@ -8,6 +8,7 @@ from portrecon.sinks.writers import (
     latest_version,
     overwrite_table,
     read_version,
+    stored,
     write_lines,
     write_report,
     write_symbol_lists,
@@ -23,6 +24,7 @@ __all__ = [
     "latest_version",
     "overwrite_table",
     "read_version",
+    "stored",
     "write_lines",
     "write_report",
     "write_symbol_lists",

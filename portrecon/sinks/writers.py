@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portrecon.functions import delimited_line
+from portrecon.session import run_folder
 from portrecon.sinks import fs
 
 
@@ -31,6 +32,14 @@ def overwrite_table(df: DataFrame, path: str, schema: StructType | None = None)
     (conform(df, schema) if schema is not None else df).write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared checkpoint root and read back, so that nothing upstream of
+    it runs again for the next output."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_symbol_lists(lists: DataFrame, names: DataFrame, folder: str, header: str = "symbol",
                        trailer: str | None = None, list_col: str = "export_list", value_col: str = "ticker") -> None:
     """One single-column text file per list: the header line, the values, then an optional trailer.
@@ -87,20 +96,13 @@ def write_report(sections: dict[str, DataFrame], folder: str, fmt: str = "csv")
     return spark.createDataFrame(counts, "section string, rows bigint")
 
 
-def spread_by_partition(df: DataFrame, partition_col: str, buckets: int = 16) -> DataFrame:
-    """Group rows by output partition, each partition's rows split over up to ``buckets`` tasks.
+def write_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Repartitioning on the partition column alone would send a large date to a
-    single task; a deterministic hash of the whole row spreads it (and a
-    retried task gets the same rows again).
+    Rebalancing groups the rows by output partition; adaptive execution gives
+    a large date as many tasks as its size asks for and joins small ones.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    return df.repartition(partition_col, bucket)
-
-
-def write_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (spread_by_partition(df, partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(folder))
 
 

@@ -65,8 +65,7 @@ def weights_handler(spark: SparkSession, crosswalk: DataFrame, master: DataFrame
     """foreachBatch handler keeping ``root/weights`` (partitioned by report_date) current."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = holdings.position_history_resolution(batch, crosswalk, master, rules)
-        partial = holdings.weight_history_from_resolved(resolved)
+        partial = holdings.portfolio_weight_history(batch, crosswalk, master, rules)
         partial.write.mode("overwrite").partitionBy("report_date").parquet(f"{root}/partials/batch={batch_id}")
         dates = [n.split("=", 1)[1] for n in fs.list_dirs(spark, f"{root}/partials/batch={batch_id}")
                  if n.startswith("report_date=")]

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from portrecon.plans import classification, frontsheet, graph, proxy, reconciliation
+from portrecon.plans import classification, frontsheet, graph, holdings, proxy, reconciliation
 from portrecon.sources import read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -39,6 +39,21 @@ def test_symbol_list_files(spark, sf_dir, scratch):
         assert sorted(lines[1:]) == sorted(r.ticker for r in lists.where(F.col("export_list") == name).collect())
 
 
+def test_position_history_is_stored_by_date(spark, sf_dir, scratch):
+    resolved = holdings.position_history_resolution(*holdings.load_inputs(spark, sf_dir))
+    holdings.write_position_history(resolved, scratch)
+    dates = {d.split("=", 1)[1] for d in os.listdir(scratch) if d.startswith("report_date=")}
+    assert dates == {str(r.report_date) for r in resolved.select("report_date").distinct().collect()}
+    assert_same_rows(spark_rows(holdings.position_history_resolution_job(spark, sf_dir)), spark_rows(resolved), "history")
+
+
+def test_weights_summed_before_the_join_equal_sums_of_single_rows(spark, sf_dir):
+    resolved = holdings.position_history_resolution(*holdings.load_inputs(spark, sf_dir)).where("ticker IS NOT NULL")
+    want = resolved.groupBy(F.upper(F.rtrim("portfolio")).alias("portfolio"), "report_date", "ticker").agg(
+        F.sum("percent_assets").cast("decimal(38,10)").alias("weight"), F.count("*").alias("positions"))
+    assert_same_rows(spark_rows(holdings.portfolio_weight_history_job(spark, sf_dir)), spark_rows(want), "weights")
+
+
 def test_reconciliation_run_writes_sections_and_alerts(spark, sf_dir, scratch):
     alerts = []
     counts = reconciliation.run_reconciliation(spark, sf_dir, scratch, "2024-12-31", notify=alerts.append)
@@ -100,7 +115,7 @@ def test_stacked_report_equals_sections(spark, sf_dir):
 
 
 def test_nightly_run_equals_the_single_jobs(spark, sf_dir, scratch):
-    from portrecon.plans import holdings, nightly
+    from portrecon.plans import nightly
 
     result = nightly.run_nightly(spark, sf_dir, scratch, "2024-12-31", "2024-12-31 00:00:00")
     assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/ticker_weights")),

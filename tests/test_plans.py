@@ -8,20 +8,53 @@ import pytest
 
 from portrecon.plans import classification, frontsheet, graph, holdings, market_data, positions, proxy, ratings
 from portrecon.plans import reconciliation
+from portrecon.sources import read_table
 
+
+
+def _history(spark, folder):
+    return holdings.position_history_resolution(*holdings.load_inputs(spark, folder))
+
+
+def _column_weights(spark, folder):
+    return frontsheet.weights_for_columns(*holdings.load_inputs(spark, folder), read_table(spark, folder, "portfolios"), "2024-12-31")
+
+
+def _symbol_exports(spark, folder):
+    return frontsheet.symbol_exports(*holdings.load_inputs(spark, folder), read_table(spark, folder, "portfolios"), "2024-12-31")
+
+
+def _reconciliation(spark, folder):
+    return reconciliation.report_rows(reconciliation.reconcile(reconciliation.Inputs(spark, folder), "2024-12-31"))
+
+
+def _break_counts(spark, folder):
+    parts = reconciliation.reconcile(reconciliation.Inputs(spark, folder), "2024-12-31")
+    return reconciliation.break_counts(parts["missing"], parts["name_mismatch"], parts["invalid_ticker"])
+
+
+def _unknown_values(spark, folder):
+    return classification.Sync.from_folder(spark, folder).unknown
+
+
+def _analyst_coverage(spark, folder):
+    return graph.analyst_coverage(read_table(spark, folder, "rms_entities"), read_table(spark, folder, "rms_relationships"))
+
+
+# Jobs that return rows they have stored are checked by the plan of what they store.
 JOBS = [
-    holdings.security_list_job, holdings.position_history_resolution_job, holdings.ticker_weights_job,
+    holdings.security_list_job, _history, holdings.ticker_weights_job,
     holdings.portfolio_weight_history_job, holdings.portfolio_weight_changes_job, holdings.crosswalk_fanout_report_job,
     holdings.unmapped_symbol_report_job, holdings.excluded_positions_job, holdings.overridden_positions_job,
-    frontsheet.portfolio_weights_load_job, frontsheet.portfolio_symbol_export_job, frontsheet.usd_prices_job,
+    _column_weights, _symbol_exports, frontsheet.usd_prices_job,
     positions.positions_asof_snapshot_job, positions.holding_periods_job, positions.position_key_check_job,
     positions.late_position_restatements_job, positions.master_figi_duplicates_job,
     market_data.latest_market_data_job, market_data.market_data_priority_dedupe_job,
-    reconciliation.holdings_reconciliation_job, reconciliation.reconciliation_break_counts_job,
+    _reconciliation, _break_counts,
     reconciliation.holding_membership_matrix_job, reconciliation.missing_holdings_trend_job,
     classification.classification_diff_triage_job, classification.classification_change_plan_job,
-    classification.unknown_classification_values_job, graph.entity_relationship_nesting_job,
-    graph.entity_alias_lookup_job, graph.analyst_coverage_list_job, graph.entity_pages_job,
+    _unknown_values, graph.entity_relationship_nesting_job,
+    graph.entity_alias_lookup_job, _analyst_coverage, graph.entity_pages_job,
     proxy.proxy_note_render_job, proxy.proxy_delivery_status_job, proxy.proxy_report_routing_job,
     proxy.proxy_holdings_feed_job, ratings.rating_change_detection_job, ratings.rating_response_parse_job,
 ]
@@ -44,9 +77,17 @@ def test_date_filter_reaches_the_scan(spark, sf_dir):
 
 
 def test_resolution_reads_only_needed_position_columns(spark, sf_dir):
-    plan = _plan(holdings.position_history_resolution_job(spark, sf_dir))
+    plan = _plan(_history(spark, sf_dir))
     schemas = re.findall(r"Location: [^\]]*positions\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", plan)
     assert schemas
     for schema in schemas:
         for unused in ("loaded_at", "portfolio_name", "security_name", "security_type_code", "seq"):
             assert unused not in schema, schema
+
+
+def test_sums_come_before_the_join_and_symbols_are_read_once(spark, sf_dir):
+    weights = holdings.portfolio_weight_history_job(spark, sf_dir)
+    weights.collect()
+    plan = _plan(weights).split("== Initial Plan ==")[0]
+    assert plan.count("positions.parquet") == 2  # one scan for the sums, one for the distinct symbols
+    assert "ReusedExchange" in plan
