@@ -23,8 +23,8 @@ from portrecon.llm.components import components
 
 THRESHOLD = 0.93
 NEIGHBOURS = 8
-TABLES = 6  # sets of random planes
-BUCKET = 32  # vectors that share a side of all planes, on average
+MISSED = 0.001  # chance that two vectors at the threshold share a side of all planes in no set of planes
+BUCKET = 128  # vectors that share a side of all planes, on average
 TOGETHER = 64  # vectors compared with one another at a time
 STEPS = 2
 MORE_STEPS = 4
@@ -53,10 +53,17 @@ def different_vectors(table: DataFrame) -> DataFrame:
         F.min("vec_id").alias("node"), F.count("*").alias("copies"))
 
 
-def _sides(nodes: DataFrame) -> DataFrame:
-    """``place`` and ``node``: for each set of planes the vectors that lie on the same sides of as many as their number asks."""
-    sizes = {r.space: r.n for r in nodes.groupBy("space").agg(F.count("*").alias("n")).collect()}  # one number per label
-    bits = {s: max(0, int(np.log2(max(1, n / BUCKET)))) for s, n in sizes.items()}
+def plane_sets(vectors: int, threshold: float) -> tuple[int, int]:
+    """How many planes a set has for so many vectors, and how many sets it takes."""
+    planes = max(0, int(np.log2(max(1, vectors / BUCKET))))
+    meet = (1 - np.arccos(threshold) / np.pi) ** planes
+    return planes, 1 if meet == 1 else int(np.ceil(np.log(MISSED) / np.log1p(-meet)))
+
+
+def _sides(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``place`` and ``node``: for each set of planes the vectors that lie on the same sides of all."""
+    sizes = nodes.groupBy("space").agg(F.count("*").alias("n")).collect()  # one number per label
+    sets = {r.space: plane_sets(r.n, threshold) for r in sizes}
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,9 +71,10 @@ def _sides(nodes: DataFrame) -> DataFrame:
             for space in np.unique(spaces):
                 own = batch.filter(pa.array(spaces == space))
                 x = _unit(own, 1)
-                for table in range(TABLES):
-                    planes = np.random.default_rng(table).normal(size=(x.shape[1], bits[space]))
-                    side = ((x @ planes) > 0) @ (1 << np.arange(bits[space]))
+                bits, tables = sets[space]
+                for table in range(tables):
+                    planes = np.random.default_rng(table).normal(size=(x.shape[1], bits))
+                    side = ((x @ planes) > 0) @ (1 << np.arange(bits))
                     yield pa.RecordBatch.from_pydict({
                         "place": pa.array([f"{space}/{table}/{s}" for s in side]), "node": own.column(2)})
 
@@ -155,7 +163,7 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, recall: float =
     their own, and one group's smallest id is kept as often as it occurs.
     """
     nodes = stored(different_vectors(table), "vectors")
-    found = stored(_compare(_sides(nodes), nodes, 0), "vectors")
+    found = stored(_compare(_sides(nodes, threshold), nodes, 0), "vectors")
     near = found.filter(F.col("near") >= threshold)
     for turn in range(1, STEPS + MORE_STEPS + 1):
         lists = stored(_shortened(found), "vectors")
@@ -169,6 +177,8 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, recall: float =
             links = stored(_group_links(nodes, roots, threshold), "vectors")
             if _recall(nodes, links, threshold) >= recall:
                 break
+    else:
+        raise RuntimeError(f"fewer than {recall:.0%} of the links were found")
 
     known = nodes.join(roots, "node", "left").join(links, "node", "left").select(
         "space", "vec", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
