@@ -11,7 +11,7 @@ while too few were.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ STEPS = 2
 MORE_STEPS = 4
 RECALL = 0.95
 SAMPLE = 500
+LINKED = 200  # vectors with links that a sample must hold
+FEW = 10  # vectors with fewer links are also measured by themselves
 BLOCK = 1024
 
 
@@ -144,15 +146,49 @@ def _group_links(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFr
     return _counted(a.join(b, "root").select("a", "b"), threshold)
 
 
-def _recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of a sample of vectors, compared with all of their space, that ``links`` has."""
-    share = SAMPLE / max(1, nodes.count())
-    sample = nodes.filter(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1_000_000)) < 1_000_000 * share)
-    asked = _blocks(sample, "space").select("space", F.col("members").alias("a"))
-    true = _counted(asked.join(_blocks(nodes, "space").select("space", F.col("members").alias("b")), "space").select("a", "b"), threshold)
-    both = true.join(links.withColumnRenamed("links", "got"), "node", "left").agg(
-        F.sum("links").alias("all"), F.sum(F.least("links", F.coalesce("got", F.lit(0)))).alias("got")).first()
-    return (both["got"] or 0) / both["all"] if both["all"] else 1.0
+def _each(work: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], names: list[str]) -> Callable:
+    """Runs ``work`` on each set of vectors and returns what it gives in columns, one batch for each that comes in."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [work(pa.RecordBatch.from_struct_array(members.values)) for members in batch.column(0)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found, strict=True)], names)
+
+    return run
+
+
+def _sampled_links(nodes: DataFrame, share: float, threshold: float) -> DataFrame:
+    """``node`` and ``links`` of a share of the vectors, each compared with all of its space."""
+    def count(own: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        ids, copies, x = own.column(0).to_numpy(), own.column(2).to_numpy(), _unit(own, 1)
+        asked = own.column(3).to_numpy(zero_copy_only=False)
+        near = (x[asked] @ x[~asked].T >= threshold) & (ids[asked][:, None] != ids[~asked])
+        return ids[asked], near @ copies[~asked]
+
+    sizes = nodes.groupBy("space").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = nodes.select("space", "node", "vec", "copies").join(sizes, "space")
+    sample = rows.filter(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(10**12)) < 10**12 * share).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("asked", F.lit(True))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("asked", F.lit(False))
+    sets = dealt.unionByName(sample).groupBy("space", "block").agg(F.collect_list(F.struct("node", "vec", "copies", "asked")).alias("members"))
+    return sets.select("members").mapInArrow(_each(count, ["node", "links"]), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def measured_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
+    """Share of its links that ``links`` has for a vector, on average over a sample of those that have any.
+
+    Vectors with few links are also averaged by themselves, and the lower figure
+    counts. The sample grows until it holds enough vectors with links, or all vectors.
+    """
+    total, size = nodes.count(), SAMPLE
+    while True:
+        true = _sampled_links(nodes, size / max(1, total), threshold).filter("links > 0")
+        share = F.least("links", F.coalesce("got", F.lit(0))) / F.col("links")
+        both = true.join(links.withColumnRenamed("links", "got"), "node", "left").agg(
+            F.count("*").alias("n"), F.avg(share).alias("all"), F.avg(F.when(F.col("links") < FEW, share)).alias("few")).first()
+        if both["n"] >= LINKED or size >= total:
+            return min((x for x in (both["all"], both["few"]) if x is not None), default=1.0)
+        size *= 8
 
 
 def link_vectors(table: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -175,7 +211,7 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, recall: float =
         if turn >= STEPS:
             roots = stored(components(near.select(F.col("u").alias("a"), F.col("v").alias("b")), "vectors"), "vectors")
             links = stored(_group_links(nodes, roots, threshold), "vectors")
-            if _recall(nodes, links, threshold) >= recall:
+            if measured_recall(nodes, links, threshold) >= recall:
                 break
     else:
         raise RuntimeError(f"fewer than {recall:.0%} of the links were found")
