@@ -1,12 +1,15 @@
 """Near-duplicate embeddings by neighbour descent.
 
-Every vector keeps a short list of near neighbours. The lists start from
-vectors that fall on the same side of random planes, and improve by comparing
-the neighbours of each vector with one another. Links of high similarity are
-kept from all steps. Where they fill a list, it is enlarged to the vector's
-whole group, which is then compared in full, block by block. A sample of vectors
-held against all others measures how many links were found; more steps follow
-while too few were.
+The search starts from vectors that fall on the same side of random planes.
+There are as many sets of planes as it takes for two vectors at the threshold
+to meet with a fixed chance, whatever the size of the table. All vectors that
+meet are compared, and those that are linked, directly or through others, form
+groups. Every vector then keeps a short list of near neighbours outside its
+group, and comparing the neighbours of each vector with one another finds the
+links between groups that are still missing. A sample of vectors held against
+all others measures how many links were found; more steps follow while too few
+were, and at last a comparison of all vectors. Links are counted within the
+groups, each compared in full.
 """
 
 from __future__ import annotations
@@ -25,13 +28,13 @@ THRESHOLD = 0.93
 NEIGHBOURS = 8
 MISSED = 0.001  # chance that two vectors at the threshold share a side of all planes in no set of planes
 BUCKET = 128  # vectors that share a side of all planes, on average
-TOGETHER = 64  # vectors compared with one another at a time
 STEPS = 2
 MORE_STEPS = 4
 RECALL = 0.95
 SAMPLE = 500
 LINKED = 200  # vectors with links that a sample must hold
 FEW = 10  # vectors with fewer links are also measured by themselves
+WHOLE = 512  # vectors compared in one piece
 BLOCK = 1024
 
 
@@ -55,6 +58,17 @@ def different_vectors(table: DataFrame) -> DataFrame:
         F.min("vec_id").alias("node"), F.count("*").alias("copies"))
 
 
+def _each(work: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], names: list[str]) -> Callable:
+    """Runs ``work`` on each set of vectors and returns what it gives in columns, one batch for each that comes in."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [work(pa.RecordBatch.from_struct_array(members.values)) for members in batch.column(0)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found, strict=True)], names)
+
+    return run
+
+
 def plane_sets(vectors: int, threshold: float) -> tuple[int, int]:
     """How many planes a set has for so many vectors, and how many sets it takes."""
     planes = max(0, int(np.log2(max(1, vectors / BUCKET))))
@@ -83,39 +97,75 @@ def _sides(nodes: DataFrame, threshold: float) -> DataFrame:
     return nodes.select("space", "vec", "node").mapInArrow(place, "place string, node long")
 
 
-def _compare(places: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """For vectors that share a place, each one's three nearest there: ``u``, ``v``, ``near``.
+def _sets(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``members``: sets of vectors such that any two that share a ``place`` are together in one.
 
-    A place with many vectors is dealt at random into sets of about TOGETHER.
+    A place with many vectors is dealt into blocks, and every two blocks make a
+    set; ``side`` is -1 and 1 for the vectors of either, and 0 in a set of one block.
     """
-    sizes = places.groupBy("place").agg(F.count("*").alias("n")).filter("n > 1")
-    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / TOGETHER))
-    sets = places.join(sizes, "place").withColumn("part", part).join(nodes.select("node", "vec"), "node") \
-        .groupBy("place", "part").agg(F.collect_list(F.struct("node", "vec")).alias("members"))
-
-    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-            for members in batch.column(0):
-                own = pa.RecordBatch.from_struct_array(members.values)
-                if len(own) < 2:
-                    continue
-                ids, x = own.column(0).to_numpy(), _unit(own, 1)
-                near = x @ x.T
-                np.fill_diagonal(near, -2)
-                count = min(3, len(ids) - 1)
-                best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-                for out, part in zip(found, (np.repeat(ids, count), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel()), strict=True):
-                    out.append(part)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in found], ["u", "v", "near"])
-
-    return sets.select("members").mapInArrow(nearest, "u long, v long, near double").filter("u <> v")
-
-
-def _shortened(found: DataFrame) -> DataFrame:
-    """Each vector's nearest neighbours among those found."""
+    n = F.col("n")
+    blocks = F.when(n <= WHOLE, 1).otherwise(F.greatest(F.ceil(F.sqrt(n / 16)), F.ceil(n / BLOCK))).cast("long")
+    sizes = places.groupBy("place").agg(F.count("*").alias("n")).filter("n > 1").select("place", blocks.alias("blocks"))
+    dealt = places.join(sizes, "place").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.signum(F.col("own") - F.col("other")).cast("int").alias("side")
+    return dealt.join(nodes, "node").groupBy("place", F.least("own", "other"), F.greatest("own", "other")).agg(
+        F.collect_list(F.struct("node", "vec", "copies", "root", side)).alias("members")).select("members")
+
+
+def _reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a table of links, the first row that it is linked with, directly or through others."""
+    first = np.arange(len(linked))
+    left = linked.any(axis=1)
+    for i in np.flatnonzero(left):
+        front = np.array([i]) if left[i] else np.empty(0, np.int64)
+        while len(front):
+            first[front], left[front] = i, False
+            front = np.flatnonzero(linked[front].any(axis=0) & left)
+    return first
+
+
+def _compare(places: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """What vectors that share a place have outside their groups: ``u``, ``v``, ``near``, ``linked``.
+
+    Where vectors are linked, directly or through others, the root of each one's
+    group is returned with that of the first of them, so no link between two
+    groups is lost. Of the others, each vector's three nearest are returned.
+    """
+    def nearest(own: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        ids, root, x = own.column(0).to_numpy(), own.column(3).to_numpy(), _unit(own, 1)
+        near = x @ x.T
+        near[root[:, None] == root] = -2
+        close = near >= threshold
+        first = _reached(close)
+        linked = np.flatnonzero(first != np.arange(len(ids)))
+        near[close] = -2
+        count = min(3, len(ids))
+        best = np.argpartition(-near, count - 1, axis=1)[:, :count]
+        value = np.take_along_axis(near, best, 1).ravel()
+        real = value > -2
+        return (np.concatenate([root[linked], np.repeat(ids, count)[real]]), np.concatenate([root[first[linked]], ids[best.ravel()[real]]]),
+                np.concatenate([np.ones(len(linked)), value[real]]), np.arange(len(linked) + real.sum()) < len(linked))
+
+    return _sets(places, nodes).mapInArrow(_each(nearest, ["u", "v", "near", "linked"]), "u long, v long, near double, linked boolean")
+
+
+def _shortened(found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each vector's nearest neighbours among those found outside its group."""
     order = Window.partitionBy("u").orderBy(F.desc("near"), "v")
-    return found.distinct().withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= NEIGHBOURS).drop("_n")
+    u, v = (nodes.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "uv")
+    outside = found.groupBy("u", "v").agg(F.max("near").alias("near")).join(u, "u").join(v, "v").filter("root_u <> root_v")
+    return outside.select("u", "v", "near").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= NEIGHBOURS).drop("_n")
+
+
+def _grouped(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``nodes`` with ``root``, the smallest node of a group, after joining the groups that ``found`` links."""
+    links = found.filter("linked")
+    if links.isEmpty():
+        return nodes
+    joined = components(links.select(F.col("u").alias("a"), F.col("v").alias("b")), "vectors").select(
+        F.col("node").alias("root"), F.col("root").alias("_root"))
+    return stored(nodes.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).select(nodes.columns), "vectors")
 
 
 def _blocks(members: DataFrame, by: str, size: int = BLOCK) -> DataFrame:
@@ -139,24 +189,13 @@ def _counted(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _group_links(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def _group_links(nodes: DataFrame, threshold: float) -> DataFrame:
     """All links of every vector that has any, counted within its group."""
-    blocks = stored(_blocks(nodes.join(roots, "node"), "root"), "vectors")
+    blocks = stored(_blocks(nodes, "root"), "vectors")
     a, b = blocks.select("root", F.col("members").alias("a")), blocks.select("root", F.col("members").alias("b"))
     return _counted(a.join(b, "root").select("a", "b"), threshold)
 
 
-def _each(work: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], names: list[str]) -> Callable:
-    """Runs ``work`` on each set of vectors and returns what it gives in columns, one batch for each that comes in."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [work(pa.RecordBatch.from_struct_array(members.values)) for members in batch.column(0)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found, strict=True)], names)
-
-    return run
-
-
 def _sampled_links(nodes: DataFrame, share: float, threshold: float) -> DataFrame:
     """``node`` and ``links`` of a share of the vectors, each compared with all of its space."""
     def count(own: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -198,26 +237,27 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, recall: float =
     can't be linked stand alone. Rows that repeat an id count as vectors of
     their own, and one group's smallest id is kept as often as it occurs.
     """
-    nodes = stored(different_vectors(table), "vectors")
-    found = stored(_compare(_sides(nodes, threshold), nodes, 0), "vectors")
-    near = found.filter(F.col("near") >= threshold)
+    nodes = stored(different_vectors(table).withColumn("root", F.col("node")), "vectors")
+    found = stored(_compare(_sides(nodes, threshold), nodes, threshold), "vectors")
+    nodes, found = _grouped(nodes, found), found.filter("not linked")
     for turn in range(1, STEPS + MORE_STEPS + 1):
-        lists = stored(_shortened(found), "vectors")
+        lists = stored(_shortened(found, nodes), "vectors")
         around = lists.select(F.col("u").alias("place"), F.col("v").alias("node")).unionAll(
             lists.select(F.col("v").alias("place"), F.col("u").alias("node"))).unionAll(
             lists.select(F.col("u").alias("place"), F.col("u").alias("node"))).distinct()
-        new = stored(_compare(around, nodes, turn), "vectors")
-        found, near = lists.unionAll(new), near.unionAll(new.filter(F.col("near") >= threshold))
+        new = stored(_compare(around, nodes, threshold), "vectors")
+        nodes, found = _grouped(nodes, new), lists.unionAll(new.filter("not linked").select("u", "v", "near"))
         if turn >= STEPS:
-            roots = stored(components(near.select(F.col("u").alias("a"), F.col("v").alias("b")), "vectors"), "vectors")
-            links = stored(_group_links(nodes, roots, threshold), "vectors")
+            links = stored(_group_links(nodes, threshold), "vectors")
             if measured_recall(nodes, links, threshold) >= recall:
                 break
     else:
-        raise RuntimeError(f"fewer than {recall:.0%} of the links were found")
+        everything = _compare(nodes.select(F.col("space").alias("place"), "node"), nodes, threshold)
+        nodes = _grouped(nodes, stored(everything, "vectors"))
+        links = stored(_group_links(nodes, threshold), "vectors")
 
-    known = nodes.join(roots, "node", "left").join(links, "node", "left").select(
-        "space", "vec", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    known = nodes.join(links, "node", "left").select(
+        "space", "vec", "root", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     space = F.concat_ws("/", F.size("embedding"), F.col("label").cast("string"))
     rows = table.select("vec_id", "embedding", F.when(F.col("label").isNotNull(), space).alias("space"))
     result = rows.join(known, (rows["space"] == known["space"]) & (rows["embedding"] == known["vec"]), "left")
