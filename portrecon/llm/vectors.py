@@ -168,32 +168,16 @@ def _grouped(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return stored(nodes.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).select(nodes.columns), "vectors")
 
 
-def _blocks(members: DataFrame, by: str, size: int = BLOCK) -> DataFrame:
-    """The vectors of each group in blocks of about ``size``, chosen by a hash."""
-    sizes = members.groupBy(by).agg(F.count("*").alias("_n"))
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("_n") / size))
-    return members.join(sizes, by).withColumn("block", block).groupBy(by, "block").agg(
-        F.collect_list(F.struct("node", "vec", "copies")).alias("members"))
-
-
-def _counted(pairs: DataFrame, threshold: float) -> DataFrame:
-    """``node`` and ``links``: how many vectors of block ``b`` are within ``threshold`` of each vector of block ``a``."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column(0), batch.column(1), strict=True):
-                a, b = (pa.RecordBatch.from_struct_array(x.values) for x in (a, b))
-                near = _unit(a, 1) @ _unit(b, 1).T >= threshold
-                near &= a.column(0).to_numpy()[:, None] != b.column(0).to_numpy()
-                yield pa.RecordBatch.from_pydict({"node": a.column(0), "links": near @ b.column(2).to_numpy()})
-
-    return pairs.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-
-
 def _group_links(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links of every vector that has any, counted within its group."""
-    blocks = stored(_blocks(nodes, "root"), "vectors")
-    a, b = blocks.select("root", F.col("members").alias("a")), blocks.select("root", F.col("members").alias("b"))
-    return _counted(a.join(b, "root").select("a", "b"), threshold)
+    """``node`` and ``links`` of every vector that has any, counted within its group."""
+    def count(own: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        ids, copies, side, x = own.column(0).to_numpy(), own.column(2).to_numpy(), own.column(4).to_numpy(), _unit(own, 1)
+        near = x @ x.T >= threshold
+        near &= (side[:, None] != side) if side.any() else ~np.eye(len(ids), dtype=bool)
+        return ids, near @ copies
+
+    places = nodes.select(F.col("root").alias("place"), "node")
+    return _sets(places, nodes).mapInArrow(_each(count, ["node", "links"]), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _sampled_links(nodes: DataFrame, share: float, threshold: float) -> DataFrame:
