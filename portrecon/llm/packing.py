@@ -27,7 +27,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SLOTS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, at long"
 
 
-def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END, tokenizer: str | None = None) -> DataFrame:
+def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END, tokenizer: str | None = None,
+           special_as_text: bool = False) -> DataFrame:
     """Token counts and checksums of each document's pieces.
 
     A document is its ids and ``end_id``. One longer than ``capacity`` is cut
@@ -38,7 +39,7 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END, tokeniz
     path = tokenizer_file(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path, special_as_text).encode
         for batch in batches:
             doc_ids, rows = batch.column(0).to_pylist(), []
             for first, texts in in_slices(batch.column(1).to_pylist()):
@@ -149,9 +150,10 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, rows_per_task: int = 100_00
         (F.col("at") + F.pmod(nth, F.col("per_sequence")) * F.col("p.length")).cast("long").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
+                   special_as_text: bool = False) -> DataFrame:
     """Every piece of every document with its sequence and its place there."""
-    return pack(stored(pieces(docs, capacity, tokenizer=tokenizer), "packing"), capacity)
+    return pack(stored(pieces(docs, capacity, tokenizer=tokenizer, special_as_text=special_as_text), "packing"), capacity)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,7 +94,8 @@ def _frames(payloads: list[bytes]) -> list[bytes]:
     return [h.tobytes() + p + t.tobytes() for h, p, t in zip(heads, payloads, tails, strict=True)]
 
 
-def write_records(docs: DataFrame, folder: str, end_id: int = END, tokenizer: str | None = None) -> None:
+def write_records(docs: DataFrame, folder: str, end_id: int = END, tokenizer: str | None = None,
+                  special_as_text: bool = False) -> None:
     """Write every document's ids, ``end_id`` appended, in ascending doc_id order under ``folder``.
 
     Each task writes one file under a name of its own, and only files that the
@@ -104,7 +105,7 @@ def write_records(docs: DataFrame, folder: str, end_id: int = END, tokenizer: st
     path = tokenizer_file(tokenizer)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard = encoder(path), TaskContext.get().partitionId()
+        words, shard = encoder(path, special_as_text), TaskContext.get().partitionId()
         kind = np.dtype("<u2" if words.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         name, out, record, at = f"{shard:06d}-{uuid.uuid4().hex}.records", None, 0, 0
         files, base = _filesystem(folder)

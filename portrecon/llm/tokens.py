@@ -45,12 +45,13 @@ class WordEncoder:
 
     Texts repeat most of their words, so this does a small part of the
     tokenizer's work and gives the same ids as encoding whole texts. What is
-    remembered is dropped once it holds ``room`` ids.
+    remembered is dropped once it holds ``room`` ids. A special token written out
+    in a text is that token's id, or with ``special_as_text`` ordinary text.
     """
 
-    def __init__(self, path: str, room: int = 4_000_000):
+    def __init__(self, path: str, room: int = 4_000_000, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.model = self.tokenizer.model
         self.room = room
         self._forget()
@@ -96,7 +97,7 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, special_as_text: bool = False) -> WordEncoder:
     """One encoder for each vocabulary and task process, on the task's own core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, special_as_text=special_as_text)
