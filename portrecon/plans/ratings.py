@@ -1,9 +1,10 @@
 """ESG rating sync: choose the vendor identifier, parse issuer responses, detect changes, upsert the state.
 
-The stored state is a versioned table: each batch writes a complete new
-version, which becomes visible only when its write commits, and a batch is
-recorded as done only after that. A restarted run skips done batches and
-redoes the interrupted one, so no insert is repeated and no update lost.
+The stored state keeps every row as each batch left it, so any batch's state can
+be read. All batches of a run are compared and applied at once, in their order
+for every symbol; the commit of the new state also says which batches are in it.
+A restarted run skips those, and a batch that arrives late is put in its place:
+the batches behind it are applied again.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from portrecon.functions import best_identifier, norm
 from portrecon.plans import holdings
 from portrecon.session import run_folder
-from portrecon.sinks import fs
-from portrecon.sinks.writers import read_version, write_version
+from portrecon.sinks import stored, write_version
+from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table
 
 # Rating fields of one issuer in the vendor response, in the order they map
@@ -36,6 +37,9 @@ STATE_COLUMNS = [
     "state_id", "rms_ticker", "symbol", "security_name", "isin", "cusip", "sedol", "ticker", "figi",
     "rating_date", "current_rating", "previous_rating", "rating_trend", "rating_analysis", "inserted_on", "updated_on",
 ]
+# What is kept of each compared request.
+CHANGE_COLUMNS = ("batch_id", "symbol", "response_id", "rms_ticker", "isin", "security_name", "rating_date", "current_rating",
+                  "previous_rating", "rating_trend", "report_file", "action", "applied", "run_date")
 
 
 def request_identifiers(responses: DataFrame) -> DataFrame:
@@ -46,31 +50,31 @@ def request_identifiers(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Rating fields of each response; only a response with exactly one issuer is accepted.
+def with_ratings(responses: DataFrame) -> DataFrame:
+    """``responses`` with the rating fields of each body in its place, and ``reject_reason``.
 
-    ``reject_reason`` is 'no_response', 'malformed', 'no_issuer' or
+    Only a response with exactly one issuer is accepted. The reason is 'no_response', 'malformed', 'no_issuer' or
     'multiple_issuers'; rejected rows keep null rating fields.
     """
-    parsed = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
-    df = responses.select("response_id", "body", parsed.alias("_p"))
     # Alone in an array, a body followed by other text is no valid JSON or a second element.
     whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    issuers = F.when(whole, F.col("_p.result.issuers"))
+    df = responses.withColumn("_issuers", F.when(whole, F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})["result"]["issuers"]))
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
-        .when(issuers.isNull(), F.lit("malformed"))
-        .when(F.size(issuers) == 0, F.lit("no_issuer"))
-        .when(F.size(issuers) > 1, F.lit("multiple_issuers"))
-    )
-    df = df.withColumn("reject_reason", reason)
-    one = F.when(F.col("reject_reason").isNull(), F.get(issuers, 0))
-    values = [one[f] for f in ISSUER_FIELDS]
-    return df.select(
-        "response_id", F.col("reject_reason").isNull().alias("accepted"), "reject_reason",
-        F.try_to_date(values[0], "yyyy-MM-dd").alias("rating_date"),
-        *[v.alias(c) for v, c in zip(values[1:], RATING_COLUMNS[1:])],
+        .when(F.col("_issuers").isNull(), F.lit("malformed"))
+        .when(F.size("_issuers") == 0, F.lit("no_issuer"))
+        .when(F.size("_issuers") > 1, F.lit("multiple_issuers"))
     )
+    one = F.when(F.size("_issuers") == 1, F.get("_issuers", F.lit(0)))
+    values = dict(zip(RATING_COLUMNS, (one[f] for f in ISSUER_FIELDS), strict=True))
+    values["rating_date"] = F.try_to_date(values["rating_date"], "yyyy-MM-dd")
+    return df.withColumns({"reject_reason": reason, **values}).drop("_issuers", "body")
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Rating fields of each response, whether it is ``accepted``, and why not."""
+    return with_ratings(responses).select(
+        "response_id", F.col("reject_reason").isNull().alias("accepted"), "reject_reason", *RATING_COLUMNS)
 
 
 def first_per_symbol(state: DataFrame) -> DataFrame:
@@ -81,16 +85,18 @@ def first_per_symbol(state: DataFrame) -> DataFrame:
                                                                         "current_rating")])
 
 
-def candidate_requests(responses: DataFrame) -> DataFrame:
-    """Per (batch, symbol): the lowest-id request that has an identifier and an accepted response,
-    with its request fields and parsed rating."""
-    ok = parse_responses(responses).where(F.col("accepted")).drop("accepted", "reject_reason")
-    have_id = request_identifiers(responses).select("response_id")
-    req = responses.drop("body").join(have_id, "response_id", "left_semi").join(ok, "response_id")
-    cols = [c for c in req.columns if c not in ("batch_id", "symbol")]
-    best = req.groupBy("batch_id", "symbol").agg(F.min(F.struct("response_id", *[c for c in cols if c != "response_id"]))
-                                                 .alias("_r"))
-    return best.select("batch_id", "symbol", *[F.col(f"_r.{c}").alias(c) for c in cols])
+def judged_requests(responses: DataFrame) -> DataFrame:
+    """Every request with its parsed rating and ``reason``, why it can't be compared; null when it can."""
+    no_id = best_identifier("isin", "cusip", "sedol", "crosswalk_symbol").isNull()
+    return with_ratings(responses).withColumn(
+        "reason", F.when(no_id, "no_identifier").otherwise(F.concat(F.lit("rejected:"), "reject_reason"))).drop("reject_reason")
+
+
+def compared_requests(judged: DataFrame) -> DataFrame:
+    """The one request of each batch and symbol that counts, with its batch's ``run_date``."""
+    sound = judged.where(F.col("reason").isNull())
+    least = sound.groupBy("batch_id", "symbol").agg(F.min("response_id").alias("response_id"))
+    return sound.join(least, ["batch_id", "symbol", "response_id"], "left_semi").join(run_dates(judged), "batch_id")
 
 
 def detect_changes(candidates: DataFrame, state: DataFrame) -> DataFrame:
@@ -156,78 +162,122 @@ def state_columns(state: DataFrame) -> DataFrame:
 def apply_batch(state: DataFrame, responses: DataFrame, batch_id: int, id_base: int) -> tuple[DataFrame, DataFrame]:
     """(new state, detected changes) for one batch against ``state``."""
     batch = responses.where(F.col("batch_id") == batch_id)
-    changes = detect_changes(candidate_requests(batch), state).join(run_dates(batch), "batch_id")
+    changes = detect_changes(compared_requests(judged_requests(batch)), state)
     return upsert(state_columns(state), changes, "run_date", id_base), changes
 
 
-def exceptions(responses: DataFrame, changes: DataFrame) -> DataFrame:
-    """Skipped requests with their reason: no identifier, rejected response, no report file."""
-    ident = request_identifiers(responses).select("response_id", F.lit(True).alias("_has_id"))
-    parsed = parse_responses(responses).select("response_id", "reject_reason")
-    noreport = changes.where((F.col("action") != "none") & F.col("report_file").isNull()).select(
-        "response_id", F.lit("no_report_file").alias("_nofile")
-    )
-    df = responses.select("batch_id", "response_id", "symbol").join(ident, "response_id", "left").join(
-        parsed, "response_id", "left").join(noreport, "response_id", "left")
-    reason = (
-        F.when(F.col("_has_id").isNull(), F.lit("no_identifier"))
-        .when(F.col("reject_reason").isNotNull(), F.concat(F.lit("rejected:"), F.col("reject_reason")))
-        .when(F.col("_nofile").isNotNull(), F.col("_nofile"))
+def changes_in_order(requests: DataFrame, state: DataFrame) -> DataFrame:
+    """``requests`` of several batches with ``action`` and ``applied`` against the state that earlier batches leave.
+
+    Only the date of a symbol's first stored row decides. An applied update moves it when the row's ticker fits the
+    request, and never backwards, so before each batch it is the latest of those dates. A symbol without a row gets
+    it from its first request that comes with a report.
+    """
+    first = first_per_symbol(state).select("symbol", F.col("rms_ticker").alias("_ticker"), F.col("rating_date").alias("_date"),
+                                           F.lit(True).alias("_stored"))
+    symbol = Window.partitionBy("symbol")
+    earlier = symbol.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    reported, stored = F.col("report_file").isNotNull(), F.col("_stored").isNotNull()
+    rows = requests.join(first, "symbol", "left").withColumn(
+        "_insert", F.min(F.when(reported, F.struct("batch_id", "rms_ticker", "rating_date"))).over(symbol))
+    since = F.col("batch_id") > F.col("_insert.batch_id")
+    known = stored | F.coalesce(since, F.lit(False))
+    ticker = F.when(stored, F.col("_ticker")).otherwise(F.col("_insert.rms_ticker"))
+    moves = reported & known & (F.col("rms_ticker").isNull() | (F.col("rms_ticker") == ticker))
+    rows = rows.withColumn("_moved", F.when(moves, F.col("rating_date"))).withColumn(
+        "_before", F.greatest(F.when(stored, F.col("_date")).when(since, F.col("_insert.rating_date")), F.max("_moved").over(earlier)))
+    action = (
+        F.when(~known, F.lit("insert"))
+        .when(F.col("rating_date").isNull(), F.lit("none"))
+        .when(F.col("_before").isNull() | (F.col("_before") < F.col("rating_date")), F.lit("update"))
+        .otherwise(F.lit("none"))
     )
-    return df.select("batch_id", "response_id", "symbol", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.withColumn("action", action).withColumn("applied", (F.col("action") != "none") & reported).select(
+        *requests.columns, "action", "applied")
+
+
+def state_history(before: DataFrame, changes: DataFrame, id_base: int) -> DataFrame:
+    """Every row of the state as each batch left it, from ``from_batch`` on and until ``to_batch``, null for rows in force.
+
+    ``before`` are the rows in force when the first of the batches comes, with their ``from_batch``, null for those
+    that no batch changed. An update touches every stored row of the symbol with the request's ticker, or all of
+    them when it has none. New rows get ``id_base`` plus the id of their response.
+    """
+    applied = changes.where("applied")
+    inserts = applied.where("action = 'insert'").select(
+        (F.lit(id_base) + F.col("response_id")).alias("state_id"), "rms_ticker", "symbol", "security_name", "isin", "cusip", "sedol",
+        F.col("crosswalk_symbol").alias("ticker"), "figi", *RATING_COLUMNS, F.col("run_date").alias("inserted_on"),
+        F.lit(None).cast("date").alias("updated_on"), F.col("batch_id").alias("from_batch"))
+    rows = before.select(*STATE_COLUMNS, "from_batch").unionByName(inserts)
+    renewed = [*RATING_COLUMNS, "updated_on", "from_batch"]
+    updates = applied.where("action = 'update'").select(
+        F.col("symbol").alias("_symbol"), F.col("rms_ticker").alias("_ticker"), *RATING_COLUMNS,
+        F.col("run_date").alias("updated_on"), F.col("batch_id").alias("from_batch"))
+    fits = (F.col("symbol") == F.col("_symbol")) & (F.col("_ticker").isNull() | (F.col("rms_ticker") == F.col("_ticker")))
+    updated = rows.drop(*renewed).join(updates, fits).select(*rows.columns)
+    following = Window.partitionBy("state_id").orderBy(F.col("from_batch").asc_nulls_first())
+    return rows.unionByName(updated).withColumn("to_batch", F.lead("from_batch").over(following))
+
+
+def state_after(history: DataFrame, batch: int | None = None) -> DataFrame:
+    """The state that ``batch`` left, or the current one."""
+    if batch is None:
+        return history.where(F.col("to_batch").isNull()).select(*STATE_COLUMNS)
+    started = F.col("from_batch").isNull() | (F.col("from_batch") <= batch)
+    return history.where(started & (F.col("to_batch").isNull() | (F.col("to_batch") > batch))).select(*STATE_COLUMNS)
 
 
 def sync_ratings(spark: SparkSession, responses: DataFrame, initial_state: DataFrame, root: str,
                  until_batch: int | None = None) -> DataFrame:
-    """Process every batch in ascending order against the state left by the previous one.
-
-    Layout under ``root``: ``candidates`` (parsed requests, written for
-    the batches not done yet), ``changes/batch_id=<b>`` (detected changes of a batch),
-    ``state/v=<b>`` (one committed state version per batch), ``done/<b>``
-    markers, then ``exceptions`` (skipped requests and why) and ``applied``
-    (report files to keep). Restarting with the same inputs resumes after
-    the last done batch; a partly written version is simply rewritten.
-    Returns the current state.
+    """Apply every batch of ``responses`` that is not in the state yet, and return the current state.
+
+    Under ``root``: ``requests`` (parsed, with the reason where one was skipped), ``changes`` (what each batch
+    changed), ``state`` (every row as each batch left it), ``exceptions`` (skipped requests) and ``applied`` (report
+    files to keep). The number of jobs doesn't depend on the number of batches.
     """
-    id_base = initial_state.agg(F.max("state_id")).first()[0] or 0
-    batches = [r.batch_id for r in responses.select("batch_id").distinct().orderBy("batch_id").collect()]
-    if until_batch is not None:
-        batches = [b for b in batches if b <= until_batch]
-    done = {int(n) for n in _marker_names(spark, f"{root}/done")}
-    pending = [b for b in batches if b not in done]
+    given = [r.batch_id for r in responses.select("batch_id").distinct().collect()]
+    pending = [b for b in given if b not in applied_batches(spark, root) and (until_batch is None or b <= until_batch)]
     if pending:
-        new = responses.where(F.col("batch_id").isin(pending))
-        candidates = candidate_requests(new).join(run_dates(new), "batch_id")
-        candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            f"{root}/candidates")
-        candidates = spark.read.schema(candidates.schema).parquet(f"{root}/candidates")
-    state = state_columns(initial_state)
-    last_done = max([b for b in batches if b in done], default=None)
-    if last_done is not None:
-        state = read_version(spark, f"{root}/state", last_done)
-    for b in pending:
-        changes = detect_changes(candidates.where(F.col("batch_id") == b), state)
-        changes.write.mode("overwrite").parquet(f"{root}/changes/batch_id={b}")
-        stored = spark.read.parquet(f"{root}/changes/batch_id={b}").withColumn("batch_id", F.lit(b))
-        write_version(upsert(state_columns(state), stored, "run_date", id_base), f"{root}/state", b)
-        fs.write_marker(spark, f"{root}/done/{b}", "done")
-        state = read_version(spark, f"{root}/state", b)
-    if batches:
-        changes = spark.read.parquet(f"{root}/changes").where(F.col("batch_id").isin(batches))
-        exceptions(responses.where(F.col("batch_id").isin(batches)), changes).write.mode("overwrite").parquet(
-            f"{root}/exceptions")
-        changes.where(F.col("applied")).select("batch_id", "symbol", "report_file").write.mode("overwrite").parquet(
-            f"{root}/applied")
-    return state.select(*STATE_COLUMNS)
-
-
-def _marker_names(spark: SparkSession, folder: str) -> list[str]:
-    if not fs.exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fsys.listStatus(p) if st.isFile()]
+        requests = StoredTable(spark, f"{root}/requests")
+        have = requests.note.get("batches", [])
+        new = [b for b in pending if b not in have]  # a run that was stopped may have kept some already
+        if new:
+            requests.append(judged_requests(responses.where(F.col("batch_id").isin(new))), {"batches": have + new})
+        apply_from(spark, initial_state, root, pending)
+    state = StoredTable(spark, f"{root}/state")
+    return state_after(state.read()) if state.version else initial_state.select(*STATE_COLUMNS)
+
+
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches that are in the state under ``root``."""
+    return StoredTable(spark, f"{root}/state").note.get("batches", [])
+
+
+def apply_from(spark: SparkSession, initial_state: DataFrame, root: str, pending: list[int]) -> None:
+    """Put the stored requests of ``pending`` batches into the state, and those of later batches once more after them."""
+    batch, batches = min(pending), sorted({*pending, *applied_batches(spark, root)})
+    requests = StoredTable(spark, f"{root}/requests").read().where(F.col("batch_id").isin(batches))
+    state, changes = StoredTable(spark, f"{root}/state"), StoredTable(spark, f"{root}/changes")
+    id_base = initial_state.agg(F.max("state_id")).first()[0] or 0
+    before, closed = state_columns(initial_state).withColumn("from_batch", F.lit(None).cast("long")), None
+    if state.version:
+        history, started = state.read(), F.col("from_batch").isNull() | (F.col("from_batch") < batch)
+        closed = history.where(F.col("to_batch") < batch)
+        before = history.where(started & (F.col("to_batch").isNull() | (F.col("to_batch") >= batch)))
+    found = stored(changes_in_order(compared_requests(requests.where(F.col("batch_id") >= batch)), before), "rating_changes")
+
+    kept = [c for c in CHANGE_COLUMNS if c in found.columns]
+    changed = found.select(*kept)
+    changes.replace(changed.unionByName(changes.read().where(F.col("batch_id") < batch)) if changes.version else changed)
+    rows = state_history(before, found, id_base)
+    state.replace(rows if closed is None else rows.unionByName(closed), {"batches": batches})
+
+    made = changes.read()
+    no_report = made.where((F.col("action") != "none") & F.col("report_file").isNull())
+    skipped = requests.where(F.col("reason").isNotNull()).select("batch_id", "response_id", "symbol", "reason").unionByName(
+        no_report.select("batch_id", "response_id", "symbol", F.lit("no_report_file").alias("reason")))
+    StoredTable(spark, f"{root}/exceptions").replace(skipped)
+    StoredTable(spark, f"{root}/applied").replace(made.where("applied").select("batch_id", "symbol", "response_id", "report_file"))
 
 
 def request_list(held: DataFrame, master: DataFrame) -> DataFrame:
@@ -312,7 +362,7 @@ def rating_state_first_per_symbol_job(spark: SparkSession, folder: str) -> DataF
 
 def rating_change_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "rating_responses")
-    changes = detect_changes(candidate_requests(responses), read_table(spark, folder, "rating_state"))
+    changes = detect_changes(compared_requests(judged_requests(responses)), read_table(spark, folder, "rating_state"))
     return changes.select("batch_id", "symbol", "response_id", "action", "applied")
 
 

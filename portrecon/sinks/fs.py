@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files of ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile() and not st.getPath().getName().startswith("."))
+
+
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a complete file with ``text``, or return False when ``path`` exists.
+
+    Of two writers only one succeeds where the store refuses to move a file onto another, as HDFS does.
+    """
+    ready = f"{path}.{uuid.uuid4().hex}.new"
+    write_marker(spark, ready, text)
+    fs, p = _fs_path(spark, ready)
+    _, q = _fs_path(spark, path)
+    if not fs.exists(q) and fs.rename(p, q):
+        return True
+    fs.delete(p, False)
+    return False
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file at ``path`` (overwriting), used to record finished work."""
     fs, p = _fs_path(spark, path)

@@ -10,10 +10,10 @@ replayed micro-batch (after a restart from the checkpoint) changes nothing:
   those dates and their date partitions overwritten;
 * market data: the kept row per (date, FIGI) is a minimum over a total order,
   so merging a replayed micro-batch again gives the same row;
-* ratings: every response seen is kept (by id); the state version of each
-  batch a micro-batch touches is recomputed from the version before it and
-  all rows of that batch seen so far, so a batch split across micro-batches
-  ends with the same state as the whole batch at once.
+* ratings: every response is kept once; the batches a micro-batch touches are
+  applied again to the state before them, with all their rows seen so far, so
+  a batch split across micro-batches ends with the same state as the whole
+  batch at once.
 
 No watermark is set: late rows are never dropped.
 """
@@ -27,7 +27,8 @@ from pyspark.sql.types import DecimalType
 from portrecon.plans import holdings, market_data, ratings
 from portrecon.session import run_folder
 from portrecon.sinks import fs
-from portrecon.sinks.writers import write_partitions, write_version
+from portrecon.sinks.stored_table import StoredTable
+from portrecon.sinks.writers import write_partitions
 from portrecon.sources import read_table
 from portrecon.sources.tables import table_path
 
@@ -126,26 +127,15 @@ def stream_market_dedupe(spark: SparkSession, market_path: str, requests: DataFr
 
 
 def ratings_handler(spark: SparkSession, initial_state: DataFrame, root: str):
-    """foreachBatch handler keeping ``root/state/v=<batch>`` current as responses land."""
-    id_base = initial_state.agg(F.max("state_id")).first()[0] or 0
-
-    def version_before(batch: int) -> DataFrame:
-        earlier = [int(n[2:]) for n in fs.list_dirs(spark, f"{root}/state")
-                   if n.startswith("v=") and int(n[2:]) < batch and fs.exists(spark, f"{root}/state/{n}/_SUCCESS")]
-        if not earlier:
-            return ratings.state_columns(initial_state)
-        return spark.read.parquet(f"{root}/state/v={max(earlier):06d}")
+    """foreachBatch handler that keeps the state under ``root`` current as responses land."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/seen/micro={batch_id}")
-        touched = sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, f"{root}/seen/micro={batch_id}")
-                         if n.startswith("batch_id="))
-        seen = spark.read.parquet(f"{root}/seen").drop("micro")
-        for b in touched:
-            state = version_before(b)
-            rows = seen.where(F.col("batch_id") == b).dropDuplicates(["response_id"])
-            new_state, _ = ratings.apply_batch(state, rows, b, id_base)
-            write_version(new_state, f"{root}/state", b)
+        requests = StoredTable(spark, f"{root}/requests")
+        if requests.note.get("micro_batch", -1) < batch_id:
+            requests.append(ratings.judged_requests(batch), {"micro_batch": batch_id})
+        touched = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
+        if touched:
+            ratings.apply_from(spark, initial_state, root, touched)
 
     return handle
 
@@ -153,8 +143,7 @@ def ratings_handler(spark: SparkSession, initial_state: DataFrame, root: str):
 def stream_rating_sync(spark: SparkSession, responses_path: str, initial_state: DataFrame, root: str,
                        max_files: int | None = None) -> DataFrame:
     _run(_stream(spark, responses_path, max_files), ratings_handler(spark, initial_state, root), f"{root}/checkpoint")
-    versions = [int(n[2:]) for n in fs.list_dirs(spark, f"{root}/state") if n.startswith("v=")]
-    return spark.read.parquet(f"{root}/state/v={max(versions):06d}").select(*ratings.STATE_COLUMNS)
+    return ratings.state_after(StoredTable(spark, f"{root}/state").read())
 
 
 # ---------------------------------------------------------------------------

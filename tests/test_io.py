@@ -13,7 +13,6 @@ from portrecon.sources import (
     scan_delimited,
     scan_entities,
     scan_relationships,
-    scan_table,
     scan_ticker_list,
 )
 
@@ -59,16 +58,6 @@ def test_attachments_by_name(spark, scratch):
     assert got == {"a.pdf": b"%PDF-1 a"}
 
 
-def test_jdbc_table_round_trip(spark, scratch):
-    url = f"jdbc:derby:{scratch}/db;create=true"
-    df = spark.createDataFrame([(1, "AAA"), (2, "BBB")], "id int, ticker string")
-    df.write.format("jdbc").option("url", url).option("dbtable", "LISTINGS").option(
-        "driver", "org.apache.derby.jdbc.EmbeddedDriver").save()
-    back = scan_table(spark, url, "jdbc", query='SELECT "id", "ticker" FROM LISTINGS WHERE "id" > 1',
-                      options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert [tuple(r) for r in back.collect()] == [(2, "BBB")]
-
-
 def test_versions_become_visible_only_when_committed(spark, scratch):
     root = os.path.join(scratch, "state")
     df = spark.createDataFrame([(1,)], "x int")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portrecon.plans import frontsheet, holdings, market_data, positions, ratings
 from portrecon.sinks import archive_snapshot
+from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_edge_cases import CW_SCHEMA, MASTER_SCHEMA, RULE_SCHEMA, D, _pos
@@ -17,14 +18,21 @@ EARLIER = dt.date(2024, 11, 30)
 HISTORY = "portfolio string, report_date date, ticker string, weight decimal(38,10)"
 
 
-def test_later_batches_are_applied(spark, sf_dir, scratch):
+def test_batches_count_in_their_order_whenever_they_arrive(spark, sf_dir, scratch):
+    """Batches 1 and 3, then 2 alone, then a run without news, then 4 with all of them."""
     responses, state = read_table(spark, sf_dir, "rating_responses"), read_table(spark, sf_dir, "rating_state")
-    ids = [r[0] for r in responses.select("batch_id").distinct().orderBy("batch_id").limit(3).collect()]
-    first, all_three = responses.where(F.col("batch_id").isin(ids[:2])), responses.where(F.col("batch_id").isin(ids))
-    ratings.sync_ratings(spark, first, state, f"{scratch}/grown")
-    grown = ratings.sync_ratings(spark, all_three, state, f"{scratch}/grown")
-    clean = ratings.sync_ratings(spark, all_three, state, f"{scratch}/clean")
-    assert_same_rows(spark_rows(grown), spark_rows(clean), "third batch")
+    ids = [r[0] for r in responses.select("batch_id").distinct().orderBy("batch_id").limit(4).collect()]
+    some = lambda *which: responses.where(F.col("batch_id").isin([ids[k] for k in which]))
+    for which in ((0, 2), (1,), (0, 1, 2)):
+        grown = ratings.sync_ratings(spark, some(*which), state, f"{scratch}/grown")
+    clean = ratings.sync_ratings(spark, some(0, 1, 2), state, f"{scratch}/clean")
+    assert_same_rows(spark_rows(grown), spark_rows(clean), "late batch")
+    grown = ratings.sync_ratings(spark, some(0, 1, 2, 3), state, f"{scratch}/grown")
+    clean = ratings.sync_ratings(spark, some(0, 1, 2, 3), state, f"{scratch}/all")
+    assert_same_rows(spark_rows(grown), spark_rows(clean), "next batch")
+    history = StoredTable(spark, f"{scratch}/grown/state").read()
+    first = ratings.sync_ratings(spark, some(0), state, f"{scratch}/first")
+    assert_same_rows(spark_rows(ratings.state_after(history, ids[0])), spark_rows(first), "state after the first batch")
 
 
 def test_archive_clears_a_date_without_rows(spark, scratch):
