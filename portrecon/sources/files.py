@@ -75,6 +75,10 @@ def _read_landed(spark: SparkSession, path: str, fmt: str, schema: StructType, r
 
 
 def scan_attachments(spark: SparkSession, folder: str, glob: str = "*.pdf") -> DataFrame:
-    """Landed report files as (file_name, content)."""
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    return df.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content")
+    """Landed report files below ``folder``: the name of the folder each lies in, its own name, length and content.
+
+    A query that doesn't ask for the content reads no file.
+    """
+    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(folder)
+    part = lambda k: F.regexp_extract("path", r"([^/]+)/([^/]+)$", k)
+    return df.select(part(1).alias("folder"), part(2).alias("file_name"), "length", "content")
