@@ -48,7 +48,6 @@ CONTEXT = {
 # Score of a span without such a word: a checksum counts for more than a shape.
 PLAIN_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "social": 0.3}
 CONTEXT_SCORE = 0.2
-CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
 
 
@@ -75,17 +74,8 @@ def mod_97(value: Column) -> Column:
     return F.aggregate(turned, F.lit(0), step) == 1
 
 
-def _scored(text: Column, kind: str, spans: Column) -> Column:
-    """``spans`` with a likelier context; those kinds that need it lose the spans without."""
-    if PLAIN_SCORE[kind] >= LEAST_SCORE:
-        return spans
-    return F.filter(spans, lambda s: score(text, kind, s["start"]) >= LEAST_SCORE)
-
-
-def score(text: Column, kind: str, start: Column) -> Column:
-    first = F.greatest(start - CONTEXT_LENGTH, F.lit(0))
-    near = F.lower(F.substring(text, first + 1, start - first))
-    return F.lit(PLAIN_SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
+def score(kind: str, before: Column) -> Column:
+    return F.lit(PLAIN_SCORE[kind]) + F.when(F.lower(before).rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
 
 
 def find_personal(docs: DataFrame) -> DataFrame:
@@ -93,21 +83,23 @@ def find_personal(docs: DataFrame) -> DataFrame:
 
     E-mail addresses, IPv4 addresses, payment cards, international phone
     numbers, bank accounts, and social security numbers where the words before
-    them say so. Null texts count as empty. A column named ``found`` gives way.
+    them say so. Null texts count as empty, and repeated rows are read alike. Time grows with the length of a text,
+    however many spans it has. A column named ``found`` gives way.
     """
     text = F.coalesce("text", F.lit(""))
     phone = lambda value: F.length(_digits(value)).between(10, 15)
+    spans = lambda pattern, valid=None: find(text, pattern, valid, context=True)
     kinds = [
-        ("email", F.when(F.contains(text, F.lit("@")), find(text, EMAIL)).otherwise(none())),
-        ("ip", find(text, IP, lambda value: value.rlike(IP_PARTS))),
-        ("card", find(text, CARD, luhn)),
-        ("phone", F.when(F.contains(text, F.lit("+")), find(text, PHONE, phone)).otherwise(none())),
-        ("iban", find(text, IBAN, mod_97)),
-        ("social", _scored(text, "social", find(text, SOCIAL))),
+        ("email", F.when(F.contains(text, F.lit("@")), spans(EMAIL)).otherwise(none())),
+        ("ip", spans(IP, lambda value: value.rlike(IP_PARTS))),
+        ("card", spans(CARD, luhn)),
+        ("phone", F.when(F.contains(text, F.lit("+")), spans(PHONE, phone)).otherwise(none())),
+        ("iban", spans(IBAN, mod_97)),
+        ("social", F.filter(spans(SOCIAL), lambda s: score("social", s["before"]) >= LEAST_SCORE)),
     ]
-    points = lambda s: F.coalesce(*(F.when(s["kind"] == k, score(text, k, s["start"])) for k in CONTEXT))
+    points = lambda s: F.coalesce(*(F.when(s["kind"] == k, score(k, s["before"])) for k in CONTEXT))
     return docs.withColumn("found", merged(kinds)).withColumn(
-        "found", F.transform("found", lambda s: s.withField("score", points(s))))
+        "found", F.transform("found", lambda s: s.withField("score", points(s)).dropFields("before")))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

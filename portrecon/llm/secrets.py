@@ -31,26 +31,28 @@ def _secret(span: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, copied_by: int = COPIED_BY) -> DataFrame:
-    """For each row of ``docs`` its ``doc_id`` and ``found``: start, end, kind and value of each span, the numbers of
-    ``owners`` and ``repositories`` that publish the value, and ``live``, whether fewer than ``copied_by`` owners do.
+    """For each row of ``docs`` its ``doc_id`` and ``found``: start, end, kind and SHA-256 of each secret, the numbers of
+    ``owners`` and ``repositories`` that publish it, and ``live``, whether fewer than ``copied_by`` owners do.
 
-    Null texts count as empty, and rows with a null owner or repository as of one unnamed. Values are counted
-    in two steps, so one that a third of all documents repeat is summed where it is read.
+    Null texts count as empty, and rows with a null owner or repository as of one unnamed. The secrets themselves are
+    never stored. They are counted in two steps, so one that a third of all documents repeat is summed where it is
+    read. Time grows with the length of a text, however many secrets it has.
     """
     text = F.coalesce("text", F.lit(""))
     long_enough = lambda value: F.length(F.regexp_extract(value, ASSIGNED, 1)) >= 8
     spans = merged([("assign", find(text, ASSIGN, long_enough)), ("access", find(text, ACCESS)), ("hex", find(text, HEX)),
                     ("web_token", find(text, WEB_TOKEN)), ("key_block", find(text, KEY_BLOCK))])
+    hashed = F.transform(spans, lambda s: s.withField("hash", F.sha2(_secret(s), 256)).dropFields("value", "before"))
     name = lambda c: F.coalesce(c.cast("string"), F.lit(""))
-    rows = stored(docs.select("doc_id", name(owner).alias("owner"), name(repository).alias("repository"), spans.alias("found"))
+    rows = stored(docs.select("doc_id", name(owner).alias("owner"), name(repository).alias("repository"), hashed.alias("found"))
                   .withColumn("row", F.monotonically_increasing_id()), "secrets")
 
-    each = rows.filter(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("span")) \
-        .withColumn("hash", F.sha2(_secret(F.col("span")), 256))
+    each = rows.filter(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("span")).withColumn(
+        "hash", F.col("span.hash"))
     spread = each.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count("*").alias("n")) \
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     judged = each.join(spread, "hash").select("row", F.struct(
-        "span.start", "span.place", "span.end", "span.kind", "span.value", "owners", "repositories",
+        "span.start", "span.place", "span.end", "span.kind", "span.hash", "owners", "repositories",
         (F.col("owners") < copied_by).alias("live")).alias("span"))
     found = judged.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("found"))  # the spans of one text
     return rows.select("doc_id", "row").join(found, "row", "left").select("doc_id", F.coalesce("found", F.array()).alias("found"))
