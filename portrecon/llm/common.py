@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portrecon.session import run_folder
+from portrecon.sinks import fs
 
 # The six ASCII white-space characters (space, tab to carriage return) that separate words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -19,6 +21,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+_folders: list[list[str]] = []  # what the open ``temporary_tables`` blocks have to remove
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back.
 
@@ -26,10 +31,34 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     upstream runs twice.
     """
     folder = run_folder(df.sparkSession, job)
+    if _folders:
+        _folders[-1].append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside the block when it ends well; a failed one keeps them."""
+    _folders.append([])
+    try:
+        yield
+    except BaseException:
+        _folders.pop()
+        raise
+    for folder in _folders.pop():
+        fs.delete(spark, folder)
+
+
+def keeping_columns(docs: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` makes of ``docs``, with the columns of ``docs`` as they were.
+
+    ``names`` are the columns that the step adds; those of ``docs`` that share one are put aside meanwhile.
+    """
+    own = {c: f"_own_{c}" for c in names if c in docs.columns}
+    return step(docs.withColumnsRenamed(own)).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
+
+
 def tokenizer_file(path: str | None) -> str:
     """``path``, or the 50k byte-level vocabulary in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

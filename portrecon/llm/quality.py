@@ -4,7 +4,7 @@ A text's bytes are cut into overlapping chunks that together cover all of it.
 Every chunk passes learned filters over short byte windows; each filter keeps
 its strongest and its mean response, pooled over the chunks, and one hidden
 layer combines them into a probability. The network is trained on a bounded,
-repeatable sample of labelled documents.
+repeatable sample of labelled documents, long ones chunk by chunk.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portrecon.llm.common import document_texts, read
+from portrecon.llm.common import document_texts, read, stored
 
 WIDTH = 8  # bytes that a filter sees
 STRIDE = 4
 DEPTH = 6  # numbers that stand for a byte
 FILTERS = 24
-CHUNK = 1024  # filter positions of a chunk; the next one starts a filter's width before it ends
+CHUNK = 4096  # filter positions of a chunk; the next one starts a filter's width before it ends
 SAMPLE = 2000
-SAMPLE_BYTES = 16_384
+SAMPLE_BYTES = 5_000_000  # of each class, after which no more documents follow
 GOOD_WEIGHT = 4
 THRESHOLD = 0.7
 
@@ -55,9 +55,8 @@ class ByteNetwork:
         seen = self.table[windows].reshape(len(windows), -1)
         return np.maximum(seen @ self.filters + self.bias, 0)
 
-    def pooled(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest and mean response over the chunks, and where it was strongest."""
-        windows = _chunks(text)
+    def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each filter's strongest and mean response over the chunks, where it was strongest, and the last chunk's."""
         best, where, total = np.full(FILTERS, -1, np.float32), np.zeros(FILTERS, np.int64), np.zeros(FILTERS)
         for start in range(0, len(windows), CHUNK):
             r = self.responses(windows[start:start + CHUNK])
@@ -66,14 +65,14 @@ class ByteNetwork:
             where = np.where(top > best, start + at, where)
             best = np.maximum(best, top)
             total += r.sum(0)
-        return np.concatenate([best, total / len(windows)]).astype(np.float32), where
+        return np.concatenate([best, total / len(windows)]).astype(np.float32), where, r
 
     def combine(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(features @ self.mix + self.mix_bias, 0)
         return 1 / (1 + np.exp(-np.clip(hidden @ self.out + self.out_bias, -30, 30))), hidden
 
     def score(self, text: bytes) -> float:
-        return float(self.combine(self.pooled(text)[0])[0].item())
+        return float(self.combine(self.pooled(_chunks(text))[0])[0].item())
 
     def weights(self) -> list[np.ndarray]:
         return [self.table, self.filters, self.bias, self.mix, self.mix_bias, self.out, self.out_bias]
@@ -81,22 +80,30 @@ class ByteNetwork:
     def gradients(self, text: bytes, label: int, weight: float) -> list[np.ndarray]:
         """Of the weighted log loss of one text, for each array of ``weights()``."""
         windows = _chunks(text)
-        seen = self.table[windows].reshape(len(windows), -1)
-        r = np.maximum(seen @ self.filters + self.bias, 0)
-        at = r.argmax(0)
-        features = np.concatenate([r[at, range(FILTERS)], r.mean(0)])
+        features, where, last = self.pooled(windows)
         p, hidden = self.combine(features)
         error = np.float32(weight * (p.item() - label))
         to_hidden = error * self.out * (hidden > 0)
         to_features = self.mix @ to_hidden
-        to_r = np.broadcast_to(to_features[FILTERS:] / len(windows), r.shape).copy()
-        to_r[at, range(FILTERS)] += to_features[:FILTERS]
-        to_r *= r > 0
-        to_seen = (to_r @ self.filters.T).reshape(-1, DEPTH)
-        codes = windows.reshape(-1)
-        table = np.stack([np.bincount(codes, to_seen[:, k], 256) for k in range(DEPTH)], 1).astype(np.float32)
-        return [table, seen.T @ to_r, to_r.sum(0), np.outer(features, to_hidden), to_hidden,
-                error * hidden, np.array([error])]
+        table, filters, bias = np.zeros_like(self.table), np.zeros_like(self.filters), np.zeros_like(self.bias)
+        for start in range(0, len(windows), CHUNK):
+            codes = windows[start:start + CHUNK]
+            seen = self.table[codes].reshape(len(codes), -1)
+            to_r = np.tile(to_features[FILTERS:] / len(windows), (len(codes), 1))
+            here = np.flatnonzero((where >= start) & (where < start + len(codes)))
+            to_r[where[here] - start, here] += to_features[here]
+            to_r *= (last if len(codes) == len(windows) else self.responses(codes)) > 0
+            # Neighbouring windows share half their bytes, so each byte is counted once.
+            to_seen = (to_r @ self.filters.T).reshape(-1, WIDTH // STRIDE, STRIDE * DEPTH)
+            to_bytes = np.zeros((len(codes) + 1, STRIDE * DEPTH), np.float32)
+            to_bytes[:-1] += to_seen[:, 0]
+            to_bytes[1:] += to_seen[:, 1]
+            to_bytes = to_bytes.reshape(-1, DEPTH)
+            flat = np.append(codes[:, :STRIDE], codes[-1, STRIDE:])
+            table += np.stack([np.bincount(flat, to_bytes[:, k], 256) for k in range(DEPTH)], 1).astype(np.float32)
+            filters += seen.T @ to_r
+            bias += to_r.sum(0)
+        return [table, filters, bias, np.outer(features, to_hidden), to_hidden, error * hidden, np.array([error])]
 
     def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 8, batch: int = 16, rate: float = 4e-3) -> None:
         """Adam over shuffled batches. Good texts weigh GOOD_WEIGHT times as much as bad ones, whatever their
@@ -124,30 +131,37 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> ByteNetwork:
-    """Fit on at most ``sample`` labelled documents of each class, chosen by a hash of the id.
+    """Fit on labelled documents of any length, at most ``sample`` of each class, in the order of a hash of the id.
 
-    Training texts over ``sample_bytes`` are left out, never shortened: a label speaks of the whole text. With no
-    labelled document, or only one class, the network keeps its starting weights and the output leans to that class.
+    No more follow once a class has ``sample_bytes`` of text, so what is learnt from stays bounded without a limit on
+    a single text. With labels of one class only, every document gets its side, and without any all count as good,
+    since nothing speaks against them.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
         F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    texts = document_texts(docs).filter(F.octet_length("text") <= sample_bytes)
-    # Twice as many ids as wanted, since some labels have no text here or one that is too long.
-    chosen = [known.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample) for q in (0, 1)]
-    rows = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-    parts = [rows.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample) for q in (0, 1)]
-    got = parts[0].unionAll(parts[1]).select("text", "quality").toPandas()
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
+    chosen = [present.filter(F.col("quality") == q).orderBy("draw", "doc_id").limit(sample) for q in (0, 1)]
+    texts = stored(document_texts(docs).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id"), "quality")
+    before = F.sum(F.octet_length("text")).over(Window.partitionBy("quality").orderBy("draw", "doc_id", F.xxhash64("text")).rowsBetween(
+        Window.unboundedPreceding, -1))
+    sizes = texts.select("doc_id", "quality", F.coalesce(before, F.lit(0)).alias("before")).filter(F.col("before") < sample_bytes)
+    got = texts.join(F.broadcast(sizes.select("doc_id").distinct()), "doc_id", "left_semi").orderBy(
+        "quality", "draw", "doc_id", F.xxhash64("text")).select("text", "quality").toPandas()
     network = ByteNetwork()
     y = got["quality"].to_numpy(np.int64)
     if len(set(y)) == 2:
         network.fit([t.encode() for t in got["text"]], y)
-    elif len(y):
-        network.out_bias[:] = 3 if y[0] else -3
+    else:
+        network.out[:] = 0
+        network.out_bias[:] = -3 if len(y) and not y[0] else 3
     return network
 
 
 def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good; null and empty texts are scored as empty."""
+    """``docs`` with ``score``, the probability that a text is good; a column of that name gives way.
+
+    Null and empty texts are scored as empty, equal texts alike, and long ones chunk by chunk.
+    """
     apply = F.pandas_udf(_scorer(network), "double")
     return docs.withColumn("score", apply(F.coalesce("text", F.lit(""))))
 
