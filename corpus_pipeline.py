@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portrecon.llm import exact, mixing, packing, quality, simhash
-from portrecon.llm.common import read, stored
+from portrecon.llm.common import keeping_columns, read, stored, temporary_tables
+from portrecon.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones among them, doesn't reject."""
     network = quality.train(docs, read(spark, sf_dir, "labels"))
-    return quality.score(docs, network).filter(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    return keeping_columns(docs, ["score"], lambda d: quality.score(d, network).filter(F.col("score") >= quality.THRESHOLD))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact.find_copies(docs).filter("kept").select(*docs.columns)
+    return keeping_columns(docs, ["keep_id", "group_size", "kept", "text_sha256"], lambda d: exact.find_copies(d).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's target weight asks."""
-    return mixing.mix(docs)
+    return keeping_columns(docs, ["size", "source_size", "target", "copies"], mixing.mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline")
-    return docs
+    """The packed documents. Of all tables written on the way only the last stays."""
+    docs, folder = read(spark, sf_dir, "documents"), run_folder(spark, "pipeline")
+    with temporary_tables(spark):
+        for _, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, sf_dir), "pipeline")
+        STAGES[-1][1](spark, docs, sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
