@@ -214,10 +214,11 @@ def resolve_positions(positions: DataFrame, crosswalk: DataFrame, master: DataFr
     trailing blanks ignored) keeps that exposure; anything else keeps both.
     Rows with a null exposure always drop. Adds ``exposure``.
     """
-    return _with_resolution(positions, resolve_symbols(positions, crosswalk, master, rules), side)
+    return with_resolution(positions, resolve_symbols(positions, crosswalk, master, rules), side)
 
 
-def _with_resolution(positions: DataFrame, resolution: DataFrame, side: str | None) -> DataFrame:
+def with_resolution(positions: DataFrame, resolution: DataFrame, side: str | None = "") -> DataFrame:
+    """Eligible ``positions`` with the rows of ``resolution`` for their symbols (see :func:`resolve_symbols`)."""
     # Rebalancing ends the resolution in a shuffle of its own; a join of two shuffles is one that adaptive
     # execution can split where many positions hold the same symbol.
     rows = positions.join(resolution.hint("rebalance"), "symbol", "inner").withColumn(
@@ -234,11 +235,15 @@ def resolve_weights(positions: DataFrame, crosswalk: DataFrame, master: DataFram
     result equal sums over single positions, while far fewer rows are joined.
     """
     eligible = eligible_positions(positions, None, asof)
-    summed = eligible.groupBy("portfolio", "asof_date", "symbol", "asset_type", "side").agg(
+    return with_resolution(summed_positions(eligible), resolve_symbols(eligible, crosswalk, master, rules))
+
+
+def summed_positions(eligible: DataFrame) -> DataFrame:
+    """Percent of assets per portfolio, date, symbol and side, and how many positions each sum holds."""
+    return eligible.groupBy("portfolio", "asof_date", "symbol", "asset_type", "side").agg(
         F.sum(F.col("percent_assets").cast(DecimalType(38, 10))).alias("percent_assets"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return _with_resolution(summed, resolve_symbols(eligible, crosswalk, master, rules), "")
 
 
 def security_list(positions: DataFrame, crosswalk: DataFrame, master: DataFrame, rules: DataFrame,
@@ -313,8 +318,12 @@ def ticker_weights(positions: DataFrame, crosswalk: DataFrame, master: DataFrame
 def portfolio_weight_history(positions: DataFrame, crosswalk: DataFrame, master: DataFrame,
                              rules: DataFrame) -> DataFrame:
     """Weights per (portfolio, report date, ticker) across the whole history, unrounded."""
-    rows = resolve_weights(positions, crosswalk, master, rules).where(F.col("ticker").isNotNull())
-    return rows.groupBy(norm("portfolio").alias("portfolio"), F.col("asof_date").alias("report_date"), "ticker").agg(
+    return weight_history(resolve_weights(positions, crosswalk, master, rules))
+
+
+def weight_history(rows: DataFrame) -> DataFrame:
+    """Unrounded weights per (portfolio, report date, ticker) of resolved sums."""
+    return rows.where(F.col("ticker").isNotNull()).groupBy(norm("portfolio").alias("portfolio"), F.col("asof_date").alias("report_date"), "ticker").agg(
         F.sum("percent_assets").cast(DecimalType(38, 10)).alias("weight"), F.sum("rows").alias("positions"))
 
 
@@ -534,9 +543,8 @@ def crosswalk_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) written in the literal form of the rules: an
-# OR join to the crosswalk and LIKE joins to the rule table. Tests run it over
-# the same tables and compare it with the Spark plans above.
+# Reference SQL (DuckDB dialect) in the literal form of the rules, with LIKE joins
+# to the rule table. Tests run it over the same tables and compare the results.
 
 
 ELIGIBLE_POSITIONS_SQL = """
@@ -547,28 +555,6 @@ WHERE upper(rtrim(portfolio)) = '@ALLFUNDS' AND asof_date = DATE '2024-12-31'
   AND upper(rtrim(substr(symbol, 1, 2))) NOT IN ('DS','CA','FC','TB','MC','CM','PE')
 """
 
-POSITION_EXPOSURE_SQL = """
-SELECT seq, symbol, substr(symbol, 1, 2) AS asset_type, side,
-       CASE WHEN upper(rtrim(substr(symbol,1,2))) IN ('PT','PO','OP') AND upper(rtrim(side)) = 'L' THEN 'short'
-            WHEN upper(rtrim(substr(symbol,1,2))) IN ('CL','CO') AND upper(rtrim(side)) = 'S' THEN 'long'
-            WHEN upper(rtrim(side)) = 'L' THEN 'long'
-            WHEN upper(rtrim(side)) = 'S' THEN 'short' END AS exposure
-FROM positions
-"""
-
-POSITION_SYMBOL_MAP_SQL = """
-WITH s AS (SELECT DISTINCT symbol, upper(rtrim(substr(symbol,1,2))) AS t FROM positions),
-cw AS (SELECT DISTINCT crosswalk_type, crosswalk_symbol, figi FROM symbol_map),
-m AS (
-  SELECT DISTINCT s.symbol, cw.crosswalk_type, cw.crosswalk_symbol, cw.figi FROM s JOIN cw ON
-    (upper(rtrim(cw.crosswalk_type || cw.crosswalk_symbol)) = upper(rtrim(s.symbol))
-     AND s.t NOT IN ('DS','CA','FC','TB','MC','CM','CL','PT','PE','PO','CO'))
-    OR (upper(rtrim(replace(cw.crosswalk_symbol, '.%', ''))) = upper(rtrim(substr(s.symbol, 5, 6)))
-     AND s.t IN ('CL','PT','PO','CO','OP'))
-)
-SELECT s.symbol, m.crosswalk_type, m.crosswalk_symbol, m.figi FROM s LEFT JOIN m ON s.symbol = m.symbol
-"""
-
 SECURITY_ENRICHMENT_SQL = """
 WITH f AS (SELECT DISTINCT figi FROM symbol_map WHERE figi IS NOT NULL),
 ms AS (SELECT DISTINCT figi, client_security_id, name, cusip, sedol, gics_sector, gics_industry,
@@ -595,29 +581,3 @@ SELECT figi, ticker, exch_code,
        CASE WHEN upper(rtrim(exch_code)) = 'US' THEN ticker ELSE ticker || ' ' || exch_code END AS canonical
 FROM security_master
 """
-
-CROSSWALK_FANOUT_REPORT_SQL = """
-WITH s AS (SELECT symbol, count(*) AS position_rows FROM positions
-           WHERE upper(rtrim(substr(symbol, 1, 2))) NOT IN ('DS','CA','FC','TB','MC','CM','PE') GROUP BY symbol),
-k AS (SELECT *, upper(rtrim(substr(symbol, 1, 2))) AS t FROM s WHERE NOT EXISTS (
-        SELECT 1 FROM symbol_rules r WHERE r.rule_kind = 'exclude'
-        AND upper(rtrim(s.symbol)) LIKE '%' || upper(rtrim(r.pattern)) || '%')),
-cw AS (SELECT DISTINCT crosswalk_type, crosswalk_symbol, figi FROM symbol_map),
-m AS (SELECT DISTINCT k.symbol, cw.crosswalk_type, cw.crosswalk_symbol, cw.figi FROM k JOIN cw ON
-        (upper(rtrim(cw.crosswalk_type || cw.crosswalk_symbol)) = upper(rtrim(k.symbol))
-         AND k.t NOT IN ('DS','CA','FC','TB','MC','CM','CL','PT','PE','PO','CO'))
-        OR (upper(rtrim(replace(cw.crosswalk_symbol, '.%', ''))) = upper(rtrim(substr(k.symbol, 5, 6)))
-         AND k.t IN ('CL','PT','PO','CO','OP'))),
-v AS (SELECT figi, count(*) AS n FROM (SELECT DISTINCT figi, client_security_id, name, cusip, sedol, gics_sector,
-        gics_industry, security_type, exch_code, ticker FROM security_master) GROUP BY figi),
-mr AS (SELECT m.symbol, count(*) AS crosswalk_rows, sum(greatest(coalesce(v.n, 0), 1)) AS master_rows
-       FROM m LEFT JOIN v ON v.figi = m.figi GROUP BY m.symbol),
-o AS (SELECT k.symbol, count(*) AS overrides FROM k JOIN symbol_rules r ON r.rule_kind = 'override'
-        AND upper(rtrim(k.symbol)) LIKE '%' || upper(rtrim(r.pattern)) || '%' GROUP BY k.symbol)
-SELECT * FROM (
-  SELECT k.symbol, coalesce(mr.crosswalk_rows, 0) AS crosswalk_rows, coalesce(mr.master_rows, 0) AS master_rows,
-         coalesce(o.overrides, 0) AS overrides,
-         greatest(coalesce(mr.master_rows, 0), 1) * greatest(coalesce(o.overrides, 0), 1) AS fanout, k.position_rows
-  FROM k LEFT JOIN mr USING (symbol) LEFT JOIN o USING (symbol))
-WHERE fanout > 1
-"""

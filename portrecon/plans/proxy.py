@@ -355,15 +355,6 @@ LEFT JOIN m USING (meeting_id, voting_policy_id, index_date)
 GROUP BY 1, 2, 3
 """
 
-PROXY_HOLDINGS_FEED_SQL = """
-WITH fs AS (SELECT upper(rtrim(symbol)) AS sym, min(asof_date) AS first_seen FROM positions GROUP BY 1)
-SELECT upper(p.cusip) AS cusip, fs.first_seen, upper(p.cusip) || '|NONE|' || strftime(fs.first_seen, '%m/%d/%Y') AS line
-FROM positions p LEFT JOIN fs ON fs.sym = upper(rtrim(p.symbol))
-WHERE p.asof_date = (SELECT max(asof_date) FROM positions WHERE asof_date <= DATE '2024-12-31')
-  AND upper(rtrim(p.portfolio_name)) = '@ALLFUNDS' AND upper(rtrim(p.security_type_code)) LIKE 'CS%'
-  AND p.cusip IS NOT NULL
-"""
-
 _RENDER_SQL = (
     "WITH w AS (" + PROXY_REPORT_WORKLIST_SQL + "), m AS (" + PROXY_COMPANY_MATCHES_SQL + "),"
     " r AS (SELECT w.*, m.ticker AS note_ticker,"

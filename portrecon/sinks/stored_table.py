@@ -101,3 +101,20 @@ class StoredTable:
             changed = change(self._read(hit)).select(*self.schema.names)
             self._commit([f for f in self.files if f not in set(hit)] + self._write(changed), self.schema, self.note)
         return len(hit)
+
+    def exchange(self, keys: DataFrame, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of all rows that have one of ``keys``, and return how many files that rewrote.
+
+        Neighbouring keys are kept in one file, so that later exchanges touch few files. ``rows`` may be computed from
+        the table itself.
+        """
+        key, hit = keys.columns, []
+        if self.version:
+            found = self.read().withColumn("_file", F.col("_metadata.file_name")).join(keys, key, "left_semi")
+            names = {r[0] for r in found.select("_file").distinct().collect()}
+            hit = [f for f in self.files if f.rsplit("/", 1)[1] in names]
+        if hit:
+            rows = self._read(hit).join(keys, key, "left_anti").unionByName(rows)
+        written = self._write(rows.repartitionByRange(*key))
+        self._commit([f for f in self.files if f not in set(hit)] + written, self.schema or rows.schema, self.note)
+        return len(hit)
