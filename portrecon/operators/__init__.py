@@ -3,18 +3,14 @@
 from portrecon.operators.patterns import match_patterns
 from portrecon.operators.relational import (
     check_constraints,
-    distinct_rows,
     drop_ambiguous_keys,
     entities_in_set,
-    evolve_schema,
     exclude_security_types,
     filter_exposure,
     first_row_per_key,
     last_value_per_key,
-    project_columns,
     require_non_empty,
     restrict_to_universe,
-    sort_rows,
     unmatched_keys,
     update_from,
     update_where,
@@ -24,18 +20,14 @@ from portrecon.operators.relational import (
 __all__ = [
     "match_patterns",
     "check_constraints",
-    "distinct_rows",
     "drop_ambiguous_keys",
     "entities_in_set",
-    "evolve_schema",
     "exclude_security_types",
     "filter_exposure",
     "first_row_per_key",
     "last_value_per_key",
-    "project_columns",
     "require_non_empty",
     "restrict_to_universe",
-    "sort_rows",
     "unmatched_keys",
     "update_from",
     "update_where",

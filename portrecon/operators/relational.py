@@ -8,27 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from portrecon.functions import norm
 
 
-def project_columns(df: DataFrame, mapping: dict) -> DataFrame:
-    """Select and rename: ``mapping`` maps output names to a column name, a Column or a constant.
-
-    A constant is any value that is not a string or Column; use ``F.lit`` for a constant string.
-    """
-    cols = []
-    for out, src in mapping.items():
-        if isinstance(src, Column):
-            cols.append(src.alias(out))
-        elif isinstance(src, str):
-            cols.append(F.col(src).alias(out))
-        else:
-            cols.append(F.lit(src).alias(out))
-    return df.select(*cols)
-
-
 def exclude_security_types(df: DataFrame, types, keep_null: bool, col: str = "security_type") -> DataFrame:
     """Drop rows whose type is in ``types`` (ignoring case and trailing blanks); a null type is
     kept only with ``keep_null``."""
@@ -61,10 +44,6 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame, key: str) -> DataFr
     return df.join(universe.select(key), key, "left_semi")
 
 
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def last_value_per_key(df: DataFrame, keys: list[str], order: str, values: list[str],
                        first: bool = False) -> DataFrame:
     """Per key, the ``values`` of the row with the greatest (or, with ``first``, least) ``order``.
@@ -83,10 +62,6 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def sort_rows(df: DataFrame, keys: list) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def unmatched_keys(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Rows of ``left`` whose key expression matches no key of ``right``."""
     keys = right.select(right_key.alias("_k")).where(F.col("_k").isNotNull()).distinct()
@@ -136,12 +111,6 @@ def update_from(target: DataFrame, source: DataFrame, on: list[str], column: str
     return target.drop(column).join(src, on, "left").withColumnRenamed("_new", column)
 
 
-def evolve_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Add the nullable columns of ``schema`` that ``df`` lacks, as typed nulls."""
-    have = set(df.columns)
-    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in have})
-
-
 def check_constraints(df: DataFrame, key: list[str], not_null: list[str] = ()) -> DataFrame:
     """Violations as (constraint, detail, rows): duplicate keys and nulls in required columns.
 

@@ -17,7 +17,8 @@ from portrecon.functions import canonical_ticker, clean_class_value, strip_class
 from portrecon.operators.relational import drop_ambiguous_keys, restrict_to_universe, valid_listings
 from portrecon.plans.reconciliation import active_corporate_entities, ticker_exclusion_list
 from portrecon.session import run_folder
-from portrecon.sinks import latest_version, read_version, stored, write_version
+from portrecon.sinks import stored
+from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table
 
 # Compared fields: (edge type and class-entity type, pivot column, master column).
@@ -194,25 +195,27 @@ def apply_changes(spark: SparkSession, edges: DataFrame, plan: DataFrame, entiti
 
 
 class Sync:
-    """All classification datasets of one run, lazily."""
+    """All classification datasets of one run, lazily; with ``keep`` the comparison is stored and runs once for all of them."""
 
-    def __init__(self, master: DataFrame, entities: DataFrame, edges: DataFrame, rules: DataFrame):
+    def __init__(self, master: DataFrame, entities: DataFrame, edges: DataFrame, rules: DataFrame, keep: bool = False):
         self.edges = edges
         self.entities = entities
         self.latest = latest_edge_per_type(edges)
         self.pivot = classification_pivot(entities, edges, rules, self.latest)
         self.master = unambiguous_master(master, self.pivot)
         self.differences = classification_differences(self.pivot, self.master)
+        if keep:
+            self.differences = stored(self.differences, "classification_differences")
         self.triaged = triage(self.differences, class_dictionary(entities))
         self.unknown = unknown_values(self.triaged)
         self.plan = change_plan(self.triaged, self.pivot, self.latest)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, edges: DataFrame | None = None) -> "Sync":
+    def from_folder(cls, spark: SparkSession, folder: str, edges: DataFrame | None = None, keep: bool = False) -> "Sync":
         return cls(
             read_table(spark, folder, "security_master"), read_table(spark, folder, "rms_entities"),
             read_table(spark, folder, "rms_relationships") if edges is None else edges,
-            read_table(spark, folder, "symbol_rules"),
+            read_table(spark, folder, "symbol_rules"), keep,
         )
 
     def report(self) -> DataFrame:
@@ -227,24 +230,31 @@ class Sync:
         return diffs.unionByName(unknown)
 
 
+def write_differences(differences: DataFrame, path: str) -> None:
+    """The difference file, sorted by the research system's value, last first."""
+    differences.repartition(1).sortWithinPartitions(F.col("rms_value").desc()).write.mode("overwrite").option("header", True).csv(path)
+
+
 def run_classification_sync(spark: SparkSession, folder: str, out_folder: str, dry_run: bool = True,
-                            notify=None) -> dict:
-    """Nightly job: difference file (rms_value descending), unknown-values list (sent only when
-    non-empty), and on a real run a new version of the edge table. Returns change and error counts.
-
-    Edges are those the last real run into ``out_folder`` left, or the landed table before any."""
-    edges, version = f"{out_folder}/edges", latest_version(spark, f"{out_folder}/edges") or 0
-    sync = Sync.from_folder(spark, folder, read_version(spark, edges, version) if version else None)
-    sync.differences.repartition(1).sortWithinPartitions(F.col("rms_value").desc()).write.mode("overwrite").option(
-        "header", True).csv(f"{out_folder}/differences")
-    unknown = sync.unknown
+                            notify=None) -> tuple[DataFrame, dict]:
+    """Nightly job: difference file, unknown-values list (sent only when non-empty), and on a real run a new state
+    of the edge table. Returns the report and the change and error counts, which are stored as well.
+
+    Edges are those the last real run into ``out_folder`` left, or the landed table before any. When another run
+    changes them meanwhile, this one fails and leaves them alone."""
+    edges = StoredTable(spark, f"{out_folder}/edges")
+    sync = Sync.from_folder(spark, folder, edges.read() if edges.version else None, keep=True)
+    write_differences(sync.differences, f"{out_folder}/differences")
+    report = stored(sync.report(), "classification_report")
+    unknown = report.where("section = 'unknown_values'").select("field", F.col("master_value").alias("values"))
     unknown.write.mode("overwrite").parquet(f"{out_folder}/unknown_values")
-    if notify is not None and not spark.read.parquet(f"{out_folder}/unknown_values").isEmpty():
-        notify(spark.read.parquet(f"{out_folder}/unknown_values"))
+    if notify is not None and not unknown.isEmpty():
+        notify(unknown)
     new_edges, counts = apply_changes(spark, sync.edges, sync.plan, sync.entities, dry_run)
     if not dry_run:
-        write_version(new_edges, edges, version + 1)
-    return counts
+        edges.replace(new_edges)
+    spark.createDataFrame([counts], "deletes long, inserts long, errors long").write.mode("overwrite").parquet(f"{out_folder}/counts")
+    return report, counts
 
 
 # ---------------------------------------------------------------------------
@@ -266,7 +276,10 @@ def unambiguous_master_tickers_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def classification_differences_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Sync.from_folder(spark, folder).differences
+    """Write the difference file and return its rows."""
+    differences = Sync.from_folder(spark, folder, keep=True).differences
+    write_differences(differences, run_folder(spark, "difference_file"))
+    return differences
 
 
 def classification_diff_triage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,17 +302,16 @@ def classification_apply_changes_job(spark: SparkSession, folder: str, dry_run:
     """Apply the plan, store the edge table as a new version and return its classification edges."""
     sync = Sync.from_folder(spark, folder)
     new_edges, _ = apply_changes(spark, sync.edges, sync.plan, sync.entities, dry_run)
-    root = run_folder(spark, "edges")
-    stored = spark.read.parquet(write_version(new_edges, root, 1))
-    return stored.where(F.col("rel_type").contains("GICS")).select(
+    table = StoredTable(spark, run_folder(spark, "edges"))
+    table.replace(new_edges)
+    return table.read().where(F.col("rel_type").contains("GICS")).select(
         "rel_id", "rel_type", "rel_type_id", "parent_id", "child_id", "child_name"
     )
 
 
 def classification_sync_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
     """Run the nightly sync and return its report; edges change only when ``dry_run`` is false."""
-    run_classification_sync(spark, folder, run_folder(spark, "classification_sync"), dry_run)
-    return Sync.from_folder(spark, folder).report()
+    return run_classification_sync(spark, folder, run_folder(spark, "classification_sync"), dry_run)[0]
 
 
 # ---------------------------------------------------------------------------

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portrecon.operators.paging import read_page, store_listing
 from portrecon.operators.relational import entities_in_set
 from portrecon.session import run_folder
 from portrecon.sinks import archive_snapshot, stored, write_symbol_lists
@@ -136,24 +137,15 @@ def expand_entities(entities: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("entity_id", "short_name", "entity_type", rels.alias("relationships"))
 
 
-def page_rows(df: DataFrame, order: list, size: int, page: int) -> DataFrame:
-    """Page ``page`` (from 1) of ``size`` rows in ``order``, with a 1-based ``position``.
-
-    Uses a top-(page * size) sort, so only that many rows per partition are
-    kept while sorting; no global row numbering of the whole table.
-    """
-    if page < 1:
-        raise ValueError("pages start at 1")
-    start = (page - 1) * size
-    top = df.orderBy(*order).offset(start).limit(size)
-    w = Window.orderBy(*order)
-    return top.withColumn("position", (F.row_number().over(w) + F.lit(start)).cast("bigint"))
+def list_entities(entities: DataFrame, entity_type: str, root: str) -> None:
+    """Store the entities of one type in the order their pages have, by short name and id."""
+    store_listing(entities.where(F.col("entity_type") == entity_type).select("entity_id", "short_name", "long_name"),
+                  [F.col("short_name").asc(), F.col("entity_id").asc()], root)
 
 
-def entity_pages(entities: DataFrame, entity_type: str, size: int, page: int) -> DataFrame:
-    of_type = entities.where(F.col("entity_type") == entity_type)
-    paged = page_rows(of_type, [F.col("short_name").asc(), F.col("entity_id").asc()], size, page)
-    return paged.select("position", "entity_id", "short_name", "long_name")
+def entity_page(spark: SparkSession, root: str, size: int, page: int) -> DataFrame:
+    """One page of stored entities; empty beyond the last one."""
+    return read_page(spark, root, size, page).select("position", "entity_id", "short_name", "long_name")
 
 
 def find_entities_by_alias(entities: DataFrame, values: DataFrame, entity_type: str = "Corporate") -> DataFrame:
@@ -198,7 +190,10 @@ def entity_relationship_nesting_job(spark: SparkSession, folder: str) -> DataFra
 
 def entity_pages_job(spark: SparkSession, folder: str, entity_type: str = "Corporate", size: int = 100,
                      page: int = 3) -> DataFrame:
-    return entity_pages(read_table(spark, folder, "rms_entities"), entity_type, size, page)
+    """Store the entities in order and return one page."""
+    root = run_folder(spark, "entity_pages")
+    list_entities(read_table(spark, folder, "rms_entities"), entity_type, root)
+    return entity_page(spark, root, size, page)
 
 
 def entity_alias_lookup_job(spark: SparkSession, folder: str) -> DataFrame:

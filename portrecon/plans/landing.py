@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from portrecon.functions import norm
 from portrecon.operators.relational import check_constraints, require_non_empty
 from portrecon.session import run_folder
-from portrecon.sinks import archive_snapshot, latest_version, read_version, write_version
+from portrecon.sinks import archive_snapshot
+from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table, scan_entities, scan_relationships, scan_ticker_list
 
 INDEX_COLUMNS = ("meeting_id", "company_name", "ticker", "voting_policy_id", "meeting_date", "sedol", "cusip", "isin")
@@ -28,9 +29,10 @@ def checked(df: DataFrame, key: str) -> DataFrame:
 
 
 def publish(df: DataFrame, root: str) -> DataFrame:
-    """Store ``df`` as the next version of the table at ``root`` and return the stored rows."""
-    write_version(df, root, (latest_version(df.sparkSession, root) or 0) + 1)
-    return read_version(df.sparkSession, root)
+    """Exchange the table at ``root`` for ``df`` and return the stored rows."""
+    table = StoredTable(df.sparkSession, root)
+    table.replace(df)
+    return table.read()
 
 
 def load_research_extract(spark: SparkSession, delivery: str, tables: str) -> DataFrame:
@@ -69,7 +71,7 @@ def load_proxy_index(spark: SparkSession, delivery: str, table: str, quarantine:
     )
     # The first line of a file is the earliest of its first block.
     headers = lines.groupBy("file").agg(F.min(F.struct("_block", "_place", "line")).alias("_h")).select(
-        "file", F.col("_h.line").alias("_header"), F.split("_h.line", r"\|").alias("_names"),
+        "file", F.col("_h._place").alias("_header"), F.split("_h.line", r"\|").alias("_names"),
         F.try_to_date(F.regexp_extract("file", r"(\d{8})\.txt$", 1), "yyyyMMdd").alias("index_date"),
     )
     files = headers.select(
@@ -79,7 +81,7 @@ def load_proxy_index(spark: SparkSession, delivery: str, table: str, quarantine:
         raise ValueError(f"proxy index files without a named column or date: {bad[:5]}")
     dates = sorted({f.index_date for f in files})
 
-    rows = lines.select("file", "line").join(headers, "file").where(F.col("line") != F.col("_header")).withColumn(
+    rows = lines.join(headers, "file").where(F.col("_place") != F.col("_header")).withColumn(
         "_values", F.split("line", r"\|", -1))
     readable = F.size("_values") == F.size("_names")
     fields = [F.get("_values", (F.array_position("_names", F.lit(c)) - 1).cast("int")).alias(c) for c in INDEX_COLUMNS]
@@ -104,13 +106,10 @@ def screening_status(delivered: DataFrame) -> DataFrame:
 
 def load_screening_metrics(delivered: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Replace the screening table by the delivery's loadable records and set the others aside; returns both."""
-    spark = delivered.sparkSession
-    version = (latest_version(spark, table) or 0) + 1
     judged = screening_status(delivered)
-    write_version(judged.where(F.col("status") != "loaded"), quarantine, version)
-    write_version(judged.where(F.col("status") == "loaded").drop("status"), table, version)
-    loaded = read_version(spark, table, version).withColumn("status", F.lit("loaded"))
-    return loaded.unionByName(read_version(spark, quarantine, version))
+    aside = publish(judged.where(F.col("status") != "loaded"), quarantine)
+    loaded = publish(judged.where(F.col("status") == "loaded").drop("status"), table)
+    return loaded.withColumn("status", F.lit("loaded")).unionByName(aside)
 
 
 def screening_metrics_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ up on its own.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ from portrecon.functions import (
 )
 from portrecon.plans.positions import first_seen, snapshot_asof
 from portrecon.session import run_folder
-from portrecon.sinks import append_new, archive_snapshot, fs, write_lines
+from portrecon.sinks import append_new, archive_snapshot, stored, write_lines
 from portrecon.sources import read_table
 
+_log = logging.getLogger(__name__)
+
 REPORT_KEY = ["meeting_id", "voting_policy_id", "index_date"]
 INDEX_FIELDS = ["company_name", "ticker", "meeting_date", "sedol", "cusip", "isin"]
 IDENTIFIER_KINDS = ("sedol", "cusip", "isin")
@@ -65,23 +68,18 @@ def holdings_feed(positions: DataFrame, asof, group: str = "@allfunds", seen: Da
 
 
 def publish_holdings_feed(spark: SparkSession, positions: DataFrame, asof, out_folder: str,
-                          archive: str, run_date) -> DataFrame:
-    """Write the feed to a file named with the run date and archive a dated copy.
+                          archive: str, run_date, seen: DataFrame | None = None) -> DataFrame:
+    """Write the feed to a file named with the run date, archive a dated copy, and return its rows.
 
-    Fails without writing anything when no row qualifies.
+    Fails without writing anything when no row qualifies. With ``seen``, the stored first-seen dates (see
+    :mod:`portrecon.plans.upkeep`), only the snapshot's positions are read.
     """
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
-    feed = holdings_feed(positions, asof)
-    path = f"{out_folder}/holdings_{day:%Y%m%d}"
-    staged = f"{out_folder}/_staging_holdings_{day:%Y%m%d}"
-    write_lines(feed, staged)
-    stored = spark.read.text(staged)
-    if stored.isEmpty():
-        fs.delete(spark, staged)
+    feed = stored(holdings_feed(positions, asof, seen=seen), "proxy_feed")
+    if feed.isEmpty():
         raise ValueError("proxy holdings feed: no rows qualify; nothing published")
-    fs.rename(spark, staged, path)
-    archive_snapshot(spark.read.text(path).select(F.col("value").alias("line"), F.lit(day).alias("run_date")),
-                     archive, "run_date")
+    write_lines(feed, f"{out_folder}/holdings_{day:%Y%m%d}")
+    archive_snapshot(feed.select("line", F.lit(day).alias("run_date")), archive, "run_date")
     return feed
 
 
@@ -228,21 +226,21 @@ class UnmatchedReports(RuntimeError):
 
 
 def run_proxy_routing(spark: SparkSession, index: DataFrame, master: DataFrame, outbox: str,
-                      errors: str | None = None, log=print, fail_on_unmatched: bool = True) -> DataFrame:
+                      errors: str | None = None, log=_log.warning, fail_on_unmatched: bool = True) -> DataFrame:
     """Daily inbound job: append the notes (no duplicates on rerun), record every unmatched
     report with its identifiers in the ``errors`` dataset, log their number, and fail when
     any report matched nothing. Returns the routing rows."""
     work = report_worklist(index)
-    rendered = render_notes(work, company_matches(work, master))
+    rendered = stored(render_notes(work, company_matches(work, master)), "rendered_notes")
     append_notes(spark, as_notes(rendered), outbox)
-    rows = routing_rows(work, rendered)
+    rows = stored(routing_rows(work, rendered), "routed_reports")
     errors = errors or f"{outbox.rstrip('/')}_errors"
     unmatched = rows.where(F.col("status") == "no_tickers").select(*REPORT_KEY).join(work, REPORT_KEY).select(
         *REPORT_KEY, "company_name", "ticker", "sedol", "cusip", "isin"
     )
     days = [r.index_date for r in work.select("index_date").distinct().collect()]
     archive_snapshot(unmatched, errors, "index_date", days)
-    count = unmatched.count()
+    count = rows.where(F.col("status") == "no_tickers").count()
     if count:
         log(f"{count} proxy reports matched no ticker; identifiers in {errors}")
         if fail_on_unmatched:
@@ -287,13 +285,12 @@ def proxy_note_render_job(spark: SparkSession, folder: str) -> DataFrame:
 def proxy_note_outbox_job(spark: SparkSession, folder: str, note_type: str = "Proxy Vote") -> DataFrame:
     """Append every index date's notes, then the latest date's again; returns the outbox."""
     work, master = report_inputs(spark, folder)
-    notes = as_notes(render_notes(work, company_matches(work, master)), note_type).cache()
+    notes = stored(as_notes(render_notes(work, company_matches(work, master)), note_type), "rendered_notes")
     outbox = run_folder(spark, "proxy_outbox")
     append_notes(spark, notes, outbox)
     last = work.agg(F.max("index_date").alias("index_date"))
     again = render_notes(work.join(last, "index_date"), company_matches(work.join(last, "index_date"), master))
     append_notes(spark, as_notes(again, note_type), outbox)
-    notes.unpersist()
     return spark.read.parquet(outbox)
 
 
@@ -303,8 +300,9 @@ def proxy_delivery_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def proxy_report_routing_job(spark: SparkSession, folder: str) -> DataFrame:
-    work, master = report_inputs(spark, folder)
-    return routing_rows(work, render_notes(work, company_matches(work, master)))
+    """Route every report of the index and return the rows; unmatched reports are listed, not raised."""
+    return run_proxy_routing(spark, read_table(spark, folder, "proxy_index"), read_table(spark, folder, "security_master"),
+                             f"{run_folder(spark, 'proxy_routing')}/outbox", fail_on_unmatched=False)
 
 
 # ---------------------------------------------------------------------------

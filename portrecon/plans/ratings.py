@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from portrecon.functions import best_identifier, norm
 from portrecon.plans import holdings
 from portrecon.session import run_folder
-from portrecon.sinks import stored, write_version
+from portrecon.sinks import stored
 from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table
 
@@ -372,8 +372,9 @@ def rating_state_upsert_job(spark: SparkSession, folder: str, batch_id: int = 10
     state = read_table(spark, folder, "rating_state")
     id_base = state.agg(F.max("state_id")).first()[0] or 0
     new_state, _ = apply_batch(state, responses, batch_id, id_base)
-    root = run_folder(spark, "rating_state")
-    return spark.read.parquet(write_version(new_state, root, batch_id)).select(*STATE_COLUMNS)
+    table = StoredTable(spark, run_folder(spark, "rating_state"))
+    table.replace(new_state)
+    return table.read().select(*STATE_COLUMNS)
 
 
 def esg_rating_sync_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,16 +153,6 @@ def membership_matrix(relationships: DataFrame, portfolios: DataFrame) -> DataFr
     )
 
 
-def membership_pivot(relationships: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The same membership as one 'X'/null column per reconciled portfolio (explicit column list)."""
-    names = sorted(
-        r.rms_name for r in reconciling_config(portfolios).where(F.col("rms_name").isNotNull())
-        .select("rms_name").distinct().collect()
-    )
-    keys = system_holding_keys(relationships, portfolios)
-    return keys.groupBy("key").pivot("parent_short_name", names).agg(F.first(F.lit("X")))
-
-
 class Inputs:
     """The landed tables one reconciliation run reads."""
 

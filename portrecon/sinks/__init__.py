@@ -3,31 +3,21 @@
 from portrecon.sinks.writers import (
     append_new,
     archive_snapshot,
-    conform,
     delimited_lines,
-    latest_version,
-    overwrite_table,
-    read_version,
     stored,
     write_lines,
     write_report,
     write_symbol_lists,
     write_delimited_feed,
-    write_version,
 )
 
 __all__ = [
     "append_new",
     "archive_snapshot",
-    "conform",
     "delimited_lines",
-    "latest_version",
-    "overwrite_table",
-    "read_version",
     "stored",
     "write_lines",
     "write_report",
     "write_symbol_lists",
     "write_delimited_feed",
-    "write_version",
 ]

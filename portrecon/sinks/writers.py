@@ -1,37 +1,22 @@
-"""Writers: full reloads, symbol lists, feeds, reports, dated archives, outboxes and table versions.
+"""Writers: symbol lists, feeds, reports, dated archives and outboxes.
 
 All writes go through Spark's commit protocol, so a failed job leaves no
-partial output behind its final names: plain writes commit on success,
+partial output behind its final names: plain writes commit on success, and
 dynamic partition overwrites stage the new partitions and swap them in at
-commit, and versioned tables only become visible once a version's commit
-marker exists.
+commit. Tables that readers use while they change are kept as
+:class:`portrecon.sinks.stored_table.StoredTable`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from portrecon.functions import delimited_line
 from portrecon.session import run_folder
 from portrecon.sinks import fs
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select ``df`` into ``schema``: missing columns become typed nulls, extra columns drop."""
-    have = set(df.columns)
-    return df.select(*[
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
-
-
-def overwrite_table(df: DataFrame, path: str, schema: StructType | None = None) -> None:
-    """Truncate and reload: the stored table is replaced as a whole."""
-    (conform(df, schema) if schema is not None else df).write.mode("overwrite").parquet(path)
-
-
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh folder under the shared checkpoint root and read back, so that nothing upstream of
     it runs again for the next output."""
@@ -114,10 +99,14 @@ def archive_snapshot(df: DataFrame, folder: str, date_col: str = "run_date", dat
     date untouched and no partial date behind. A date without rows has no
     partition to swap in; its stored rows give way to an empty dataset.
     """
+    spark, filled = df.sparkSession, set()
+    if dates:
+        df = stored(df, "archive")
+        filled = {r[0] for r in df.select(date_col).distinct().collect()}
     write_partitions(df, folder, date_col)
-    spark = df.sparkSession
-    filled = {r[0] for r in df.select(date_col).distinct().collect()} if dates else set()
-    for day in sorted(set(dates or []) - filled):
+    # Dates that held rows before, and one date where nothing is stored at all, so that the archive can be read.
+    have, empty = set(fs.list_dirs(spark, folder)), sorted(set(dates or []) - filled)
+    for day in [d for d in empty if f"{date_col}={d}" in have] or empty[:not have]:
         spark.createDataFrame([], df.drop(date_col).schema).write.mode("overwrite").parquet(f"{folder}/{date_col}={day}")
 
 
@@ -135,35 +124,3 @@ def append_new(spark: SparkSession, df: DataFrame, folder: str, key: str) -> Dat
     fresh = fresh.dropDuplicates([key])
     fresh.write.mode("append").parquet(folder)
     return fresh
-
-
-# ---------------------------------------------------------------------------
-# versioned tables: <root>/v=<n>/ with a _SUCCESS marker written at commit
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith("v=") and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Newest fully written version of a versioned table, or None."""
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    version = latest_version(spark, root) if version is None else version
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/v={version:06d}")
-
-
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``; it becomes visible only when the write commits."""
-    path = f"{root}/v={version:06d}"
-    df.write.mode("overwrite").parquet(path)
-    return path

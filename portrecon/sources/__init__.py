@@ -2,7 +2,6 @@
 
 from portrecon.sources.files import (
     scan_attachments,
-    scan_delimited,
     scan_entities,
     scan_relationships,
     scan_ticker_list,
@@ -15,7 +14,6 @@ __all__ = [
     "read_table",
     "scan_table",
     "scan_attachments",
-    "scan_delimited",
     "scan_entities",
     "scan_relationships",
     "scan_ticker_list",

@@ -35,19 +35,6 @@ RELATIONSHIP_SCHEMA = StructType([
 ])
 
 
-def scan_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> DataFrame:
-    """Delimited text with a header line; columns are found by header name, in any order.
-
-    There is no quoting: every field is the raw text between separators.
-    Missing fields read as ''.
-    """
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("quote", "")
-        .option("escape", "").option("inferSchema", False).csv(path)
-    )
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
-
-
 def scan_ticker_list(spark: SparkSession, path: str) -> DataFrame:
     """One name per line, upper-cased, as a set; lines are kept exactly, blanks included."""
     lines = spark.read.option("lineSep", "\n").text(path)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portrecon.plans import classification, holdings, landing, nightly, proxy, ratings, reconciliation
+from portrecon.sinks.stored_table import StoredTable
 
 D1, D2, D3 = dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 29)
 
@@ -30,11 +31,11 @@ def test_proxy_index_files(spark, scratch):
     row = ["007", ' "Quoted" \\ Zoë ', "ABC", "1", "2024-05-01", "", "C1", "I1"]
     other = dict(zip(names, row)) | {"meeting_id": "8"}
     turned = names[::-1]
-    _write(f"{scratch}/one", "index_20240131.txt", "\n".join(["|".join(names), "|".join(row), "|".join(row), "damaged|line", ""]))
+    _write(f"{scratch}/one", "index_20240131.txt", "\n".join(["|".join(names), "|".join(row), "|".join(row), "|".join(names), "damaged|line", ""]))
     _write(f"{scratch}/one", "index_20240229.txt", "\n".join(["|".join(turned), "|".join(other[c] for c in turned)]) + "\n")
     load = [f"{scratch}/table", f"{scratch}/quarantine"]
     got = landing.load_proxy_index(spark, f"{scratch}/one", *load)
-    assert _rows(got) == sorted([(D1, *row), (D1, *row), (D2, *(other[c] for c in names))], key=repr)
+    assert _rows(got) == sorted([(D1, *row), (D1, *row), (D1, *names), (D2, *(other[c] for c in names))], key=repr)
     assert [(r.file, r.line) for r in spark.read.parquet(load[1]).collect()] == [("index_20240131.txt", "damaged|line")]
 
     _write(f"{scratch}/two", "index_20240131.txt", "|".join(names) + "\n")
@@ -62,7 +63,7 @@ def test_research_extract_keeps_earlier_tables_when_refused(spark, scratch):
     for refused in ("bad", "none"):
         with pytest.raises(ValueError):
             landing.load_research_extract(spark, f"{scratch}/{refused}", f"{scratch}/tables")
-    assert landing.latest_version(spark, f"{scratch}/tables/entities") == 2
+    assert StoredTable(spark, f"{scratch}/tables/entities").version == 2
 
 
 def test_screening_records(spark, scratch):
@@ -70,7 +71,7 @@ def test_screening_records(spark, scratch):
                                  "metric_id bigint, short_name string, price double")
     got = landing.load_screening_metrics(rows, f"{scratch}/table", f"{scratch}/quarantine")
     assert {r.metric_id: r.status for r in got.collect()} == {1: "superseded", 2: "loaded", 3: "missing_key", 4: "loaded"}
-    assert _rows(landing.read_version(spark, f"{scratch}/table")) == [(2, "ABC ", 2.0), (4, "", 4.0)]
+    assert _rows(StoredTable(spark, f"{scratch}/table").read()) == [(2, "ABC ", 2.0), (4, "", 4.0)]
 
 
 def test_break_trend(spark):
@@ -150,8 +151,8 @@ def test_crosswalk_suggestions(spark):
 
 
 def test_second_classification_run_finds_nothing_to_apply(spark, sf_dir, scratch):
-    first = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)
-    second = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)
+    first = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)[1]
+    second = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)[1]
     assert first["inserts"] > 0 and (second["deletes"], second["inserts"]) == (0, 0)
 
 

@@ -4,27 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
-from portrecon.sinks import read_version, write_version
-from portrecon.sinks.writers import latest_version, write_report
+from portrecon.sinks import write_report
 from portrecon.sources import (
     scan_attachments,
-    scan_delimited,
     scan_entities,
     scan_relationships,
     scan_ticker_list,
 )
 
 
-def test_delimited_index_columns_by_header_name(spark, scratch):
-    path = os.path.join(scratch, "index.txt")
-    with open(path, "w") as f:
-        f.write("Ticker|MeetingID|CompanyName|ISIN\nAAA|1|Acme, Inc.|\nBBB|2|Beta \"Co\"|X1\n")
-    df = scan_delimited(spark, path, ["MeetingID", "Ticker", "CompanyName", "ISIN"])
-    assert [tuple(r) for r in df.collect()] == [("1", "AAA", "Acme, Inc.", ""), ("2", "BBB", 'Beta "Co"', "X1")]
-
-
 def test_ticker_list_keeps_lines_exactly(spark, scratch):
     path = os.path.join(scratch, "names.txt")
     with open(path, "w", newline="") as f:
@@ -58,16 +46,6 @@ def test_attachments_by_name(spark, scratch):
     assert got == {"a.pdf": b"%PDF-1 a"}
 
 
-def test_versions_become_visible_only_when_committed(spark, scratch):
-    root = os.path.join(scratch, "state")
-    df = spark.createDataFrame([(1,)], "x int")
-    write_version(df, root, 1)
-    write_version(df.withColumn("x", F.lit(2)), root, 2)
-    os.remove(os.path.join(root, "v=000002", "_SUCCESS"))
-    assert latest_version(spark, root) == 1
-    assert read_version(spark, root).first().x == 1
-
-
 def test_report_sections_written_even_when_empty(spark, scratch):
     full = spark.createDataFrame([("a",)], "k string")
     counts = write_report({"one": full, "none": full.where("false")}, scratch)

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from portrecon.plans import classification, frontsheet, graph, holdings, proxy, reconciliation
+from portrecon.sinks.stored_table import StoredTable
 from portrecon.sources import read_table
 from tests.compare import assert_same_rows, spark_rows
 
 
 def test_front_sheet_load_with_weight_columns(spark, sf_dir, scratch):
     filled = frontsheet.load_front_sheet(spark, sf_dir, f"{scratch}/sheet", "2024-12-31 00:00:00", "2024-12-31")
-    sheet = spark.read.parquet(f"{scratch}/sheet")
+    sheet = StoredTable(spark, f"{scratch}/sheet").read()
     config = read_table(spark, sf_dir, "portfolios").where(F.col("weight_column").isNotNull())
     columns = {r.weight_column for r in config.collect()}
     assert columns <= set(sheet.columns)
@@ -96,12 +97,12 @@ def test_coverage_file_has_header_and_sentinel(spark, sf_dir, scratch):
 
 
 def test_classification_sync_writes_and_second_run_is_clean(spark, sf_dir, scratch):
-    counts = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)
+    counts = classification.run_classification_sync(spark, sf_dir, scratch, dry_run=False)[1]
     assert counts["inserts"] > 0
     diffs = spark.read.option("header", True).csv(f"{scratch}/differences")
     values = [r.rms_value or "" for r in diffs.collect()]
     assert values == sorted(values, reverse=True)
-    edges = spark.read.parquet(f"{scratch}/edges/v=000001")
+    edges = StoredTable(spark, f"{scratch}/edges").read()
     again = classification.Sync.from_folder(spark, sf_dir, edges=edges)
     assert again.triaged.where("status = 'applicable'").count() == 0
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from portrecon.operators import (
     check_constraints,
     drop_ambiguous_keys,
-    evolve_schema,
     exclude_security_types,
     filter_exposure,
     first_row_per_key,
     last_value_per_key,
-    project_columns,
     require_non_empty,
     unmatched_keys,
     update_from,
@@ -35,13 +33,6 @@ def test_update_from_clears_unmatched(spark):
     assert got == {"A": 5.0, "B": None}
 
 
-def test_evolve_schema_adds_typed_nulls(spark):
-    df = spark.createDataFrame([(1,)], "a int")
-    wanted = spark.createDataFrame([], "a int, b decimal(19,0), c string").schema
-    out = evolve_schema(df, wanted)
-    assert out.schema["b"].dataType.simpleString() == "decimal(19,0)" and out.first().b is None
-
-
 def test_check_constraints_and_empty_feed(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", None)], "k string, v int")
     got = sorted((r.constraint, r.rows) for r in check_constraints(df, ["k"], ["v"]).collect())
@@ -75,14 +66,6 @@ def test_type_and_exposure_filters(spark):
     assert filter_exposure(df, "").count() == 3
 
 
-def test_project_and_unmatched(spark):
-    df = spark.createDataFrame([("a", 1)], "x string, y int")
-    out = project_columns(df, {"name": "x", "k": F.upper("x"), "n": 3})
-    assert out.first().asDict() == {"name": "a", "k": "A", "n": 3}
-    right = spark.createDataFrame([("A",), (None,)], "k string")
-    assert unmatched_keys(df, right, F.upper(df["x"]), right["k"]).count() == 0
-
-
 def test_size_for_input(spark):
     from portrecon.session import size_for_input
 
