@@ -12,7 +12,6 @@ from portrecon.operators import (
     first_row_per_key,
     last_value_per_key,
     require_non_empty,
-    unmatched_keys,
     update_from,
     update_where,
 )
