@@ -1,12 +1,11 @@
 """Removes passages of 100 bytes or more that an earlier document already has.
 
-Suffixes are compared bucket by bucket: a sample of places that covers every
-pair of equal windows names the buckets, one task sorts the suffixes of a
-bucket, and long ties are settled by names given beforehand to what follows, so
-no task reads on in the texts. The sample is chosen by content. Neighbouring
-suffixes with one name travel as one block; only blocks that share a name but
-not their content are taken apart, first into shorter blocks, then into single
-windows.
+Windows of 100 bytes are compared bucket by bucket: a sample of places that
+covers every pair of equal windows names the buckets, and within a bucket
+windows count as equal when their hashes are, so no task reads on in the texts.
+The sample is chosen by content. Neighbouring windows with one name travel as
+one block; only blocks that share a name but not their content are taken apart,
+first into shorter blocks, then into single windows.
 """
 
 from __future__ import annotations
@@ -24,27 +23,34 @@ from portrecon.llm.common import read, stored
 LEVELS = (1, 2, 0)
 LAST = 2**63 - 1  # stands for a null id, which comes last
 SLICE = 2_000_000
-_RANGE = "doc_id long, text_key int, start long, count long"
+_PLACE = ("doc_id", "text_key", "start")
+_ORDER = ("name", "content", *_PLACE)
+_RANGE = "doc_id long, text_key long, start long, count long"
 _BLOCK = f"name long, content long, {_RANGE}, inside boolean, repeated boolean"
 
 
-def _later(columns: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks repeat an earlier one, and which are the first of their content but may share windows with others of
-    their name or within themselves."""
-    order = np.lexsort([columns[c] for c in ("start", "text_key", "doc_id", "content", "name")])
-    c = {k: v[order] for k, v in columns.items()}
-    named = np.ones(len(order), bool)
+def _judged(c: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For blocks in order of name, content and place: which repeat an earlier one, which are the first of their content
+    but may share windows with others of their name or within themselves, and which are first at all."""
+    n = len(c["name"])
+    named = np.ones(n, bool)
     named[1:] = c["name"][1:] != c["name"][:-1]
     first = named.copy()
     first[1:] |= c["content"][1:] != c["content"][:-1]
-    leader = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
-    own = np.zeros(len(order), bool)  # a row that repeats an id and text is the same document
-    for k in ("doc_id", "text_key", "start"):
-        own |= c[k] != c[k][leader]
+    leader = np.maximum.accumulate(np.where(first, np.arange(n), 0))
+    repeated = np.zeros(n, bool)  # a row that repeats an id and text is the same document
+    for k in _PLACE:
+        repeated |= c[k] != c[k][leader]
     contents = np.bincount(np.cumsum(named) - 1, first)[np.cumsum(named) - 1]
-    repeated, mixed = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    repeated[order], mixed[order] = own, first & ((contents > 1) | c["inside"])
-    return repeated, mixed
+    return repeated, first & ((contents > 1) | c["inside"]), first
+
+
+def _in_parts(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cuts long texts so that every window is in one part, ``most`` to each: text, first byte and length of the parts."""
+    parts = np.maximum(-(-(sizes - WINDOW + 1) // most), 1)
+    text = np.repeat(np.arange(len(sizes)), parts)
+    at = (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
+    return text, at, np.minimum(most + WINDOW - 1, sizes[text] - at)
 
 
 def _named_blocks(pieces: DataFrame, parts: int) -> DataFrame:
@@ -52,19 +58,25 @@ def _named_blocks(pieces: DataFrame, parts: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, starts, texts = (batch.column(k) for k in range(4))
-            sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]).astype(np.int64)
+            bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+            text, at, sizes = _in_parts(np.diff(bounds), SLICE)
+            held = memoryview(texts.buffers()[2] or b"")
             run = np.cumsum(sizes) // SLICE
             for k in np.unique(run):
                 a, b = np.searchsorted(run, [k, k + 1])
-                data = np.frombuffer(b"".join(texts[a:b].to_pylist()), np.uint8)
+                low = bounds[text[a:b]] + at[a:b]
+                data = np.frombuffer(b"".join(held[i:j] for i, j in zip(low, low + sizes[a:b], strict=True)), np.uint8)
                 ends = np.cumsum(sizes[a:b])
                 name, content, first, count, inside = blocks(data, ends, parts)
-                piece = np.searchsorted(ends, first, "right")
-                rows = {"name": name.view(np.int64), "content": content.view(np.int64), "doc_id": ids.to_numpy()[a:b][piece],
-                        "text_key": keys.to_numpy()[a:b][piece],
-                        "start": starts.to_numpy()[a:b][piece] + first - (ends - sizes[a:b])[piece], "count": count,
+                part = np.searchsorted(ends, first, "right")
+                piece = text[a:b][part]
+                rows = {"name": name.view(np.int64), "content": content.view(np.int64), "doc_id": ids.to_numpy()[piece],
+                        "text_key": keys.to_numpy()[piece],
+                        "start": starts.to_numpy()[piece] + at[a:b][part] + first - (ends - sizes[a:b])[part], "count": count,
                         "inside": inside}
-                repeated, _ = _later(rows)
+                order = np.lexsort([rows[c] for c in reversed(_ORDER)])
+                repeated = np.zeros(len(order), bool)
+                repeated[order] = _judged({c: v[order] for c, v in rows.items()})[0]
                 # What is settled only passes through, and is dealt out evenly.
                 rows["name"] = np.where(repeated, rows["content"] ^ rows["start"] * 31 ^ rows["doc_id"], rows["name"])
                 yield pa.RecordBatch.from_pydict({**rows, "repeated": repeated})
@@ -73,22 +85,35 @@ def _named_blocks(pieces: DataFrame, parts: int) -> DataFrame:
 
 
 def _sorted_buckets(named: DataFrame) -> DataFrame:
-    """Ranges of windows that repeat earlier ones, and with ``repeated`` false those that need a closer look."""
+    """Ranges of windows that repeat earlier ones, and with ``repeated`` false those that need a closer look.
+
+    Spark sorts each bucket, spilling where it must. The task then reads it in
+    batches and keeps two blocks from one to the next: the first of the current
+    name and the first of the current content.
+    """
+    def found(rows: dict[str, np.ndarray], mask: np.ndarray, repeated: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({**{c: rows[c][mask] for c in (*_PLACE, "count")}, "repeated": np.full(mask.sum(), repeated)})
+
     def bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        if not got:
-            return
-        rows = {n: np.concatenate([b.column(k).to_numpy(zero_copy_only=False) for b in got])
-                for k, n in enumerate(got[0].schema.names)}
-        settled = rows.pop("repeated")
-        done = {n: v[settled] for n, v in rows.items()}
-        open_ = {n: v[~settled] for n, v in rows.items()}
-        repeated, mixed = _later(open_)
-        for part, mask, value in ((done, slice(None), True), (open_, repeated, True), (open_, mixed, False)):
-            found = {n: part[n][mask] for n in ("doc_id", "text_key", "start", "count")}
-            yield pa.RecordBatch.from_pydict({**found, "repeated": np.full(len(found["start"]), value)})
-
-    return named.repartition("name").mapInArrow(bucket, f"{_RANGE}, repeated boolean")
+        kept: dict[str, np.ndarray] = {}
+        for batch in batches:
+            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
+            settled = rows.pop("repeated")
+            yield found(rows, settled, True)
+            rows = {c: v[~settled] for c, v in rows.items()}
+            rows["told"] = np.zeros(len(rows["name"]), bool)
+            if kept:
+                rows = {c: np.concatenate([kept[c], v]) for c, v in rows.items()}
+            if not len(rows["name"]):
+                continue
+            repeated, mixed, first = _judged(rows)
+            yield found(rows, repeated, True)
+            yield found(rows, mixed & ~rows["told"], False)
+            rows["told"] |= mixed
+            current = np.flatnonzero(first & (rows["name"] == rows["name"][-1]))
+            kept = {c: v[np.unique(current[[0, -1]])] for c, v in rows.items()}
+
+    return named.repartition("name").sortWithinPartitions(*_ORDER).mapInArrow(bucket, f"{_RANGE}, repeated boolean")
 
 
 def _ranges(found: DataFrame) -> DataFrame:
@@ -98,7 +123,7 @@ def _ranges(found: DataFrame) -> DataFrame:
 
 def _cut_out(pieces: DataFrame, found: DataFrame) -> DataFrame:
     """The bytes of the windows in ``found``, as pieces of their own."""
-    ranges = F.filter("ranges", lambda r: (r["start"] >= F.col("start")) & (r["start"] < F.col("start") + F.length("data")))
+    ranges = F.filter("ranges", lambda r: (r["start"] >= F.col("start")) & (r["start"] + WINDOW <= F.col("start") + F.length("data")))
     cut = pieces.join(_ranges(found), ["doc_id", "text_key"]).select("doc_id", "text_key", "start", "data", F.explode(ranges).alias("r"))
     return cut.select("doc_id", "text_key", F.col("r.start").alias("start"), F.substring(
         "data", (F.col("r.start") - F.col("start") + 1).cast("int"), (F.col("r.count") + WINDOW - 1).cast("int")).alias("data"))
@@ -106,7 +131,7 @@ def _cut_out(pieces: DataFrame, found: DataFrame) -> DataFrame:
 
 def _as_pieces(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.hash(text).alias("text_key"),
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.xxhash64(text).alias("text_key"),
                        F.lit(0).cast("long").alias("start"), F.encode(text, "UTF-8").alias("data"))
 
 
@@ -125,10 +150,13 @@ def _strip(data: bytes, first: np.ndarray, end: np.ndarray) -> tuple[bytes, int]
     """``data`` without the stretches from ``first`` to ``end``, and how many separate ones that takes out."""
     if not len(first):
         return data, 0
-    n = len(data) + 1
-    covered = np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
-    spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
-    return np.frombuffer(data, np.uint8)[~covered].tobytes(), spans
+    order = np.argsort(first)
+    first, end = first[order], np.maximum.accumulate(end[order])
+    new = np.append(True, first[1:] > end[:-1])
+    removed_from, removed_to = first[new], end[np.append(new[1:], True)]
+    held = memoryview(data)
+    kept = [held[a:b] for a, b in zip(np.append(0, removed_to), np.append(removed_from, len(data)), strict=True)]
+    return b"".join(kept), len(removed_from)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
