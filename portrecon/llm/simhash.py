@@ -4,12 +4,15 @@ A fingerprint's 64 bits are cut into segments that form a ring. Two fingerprints
 that differ in few bits must have a segment from which every chain of
 consecutive segments stays within its share of the allowed difference. The
 search joins fingerprints on what such a chain leaves equal at its start, checks
-the longer chains, and only then counts all differing bits.
+the longer chains, and only then counts all differing bits. The more fingerprints
+there are, the longer the start that it joins on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from portrecon.llm.components import components
 
 SHINGLE = 4
 MAX_BITS = 4
-PARTS = 4  # pieces of the second segment, of which one may differ
+PAIR = 2  # cost of comparing what random fingerprints would meet, against that of moving a row; texts are more alike
+WAYS = 500  # ways to look a fingerprint up, at most
 
 
 def fingerprint(text: str, shingle: int = SHINGLE) -> int:
@@ -56,18 +60,35 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 class Ring:
-    """Masks of the segments of a 64-bit ring for fingerprints that differ in at most ``max_bits`` bits."""
+    """Masks of the segments of a 64-bit ring for ``count`` fingerprints, near when they differ in at most ``max_bits`` bits."""
 
-    def __init__(self, max_bits: int = MAX_BITS, parts: int = PARTS):
+    def __init__(self, max_bits: int = MAX_BITS, count: int = 0):
         self.max_bits, self.segments = max_bits, max_bits + 1
         cuts = [64 * i // self.segments for i in range(self.segments + 1)]
         self.bits = [list(range(a, b)) for a, b in zip(cuts, cuts[1:], strict=False)]
+        length, parts = self._start(count)
         self.keys: list[tuple[int, int]] = []  # start of the chain, mask of what stays equal
         for start in range(self.segments):
-            second = self.bits[(start + 1) % self.segments] if self.budget(2) == 1 else []
-            for part in range(parts if second else 1):
-                low, high = len(second) * part // parts, len(second) * (part + 1) // parts
-                self.keys.append((start, self._mask(self.bits[start] + second[:low] + second[high:])))
+            rest = [b for k in range(1, length) for b in self.bits[(start + k) % self.segments]]
+            pieces = [rest[len(rest) * i // parts:len(rest) * (i + 1) // parts] for i in range(parts)]
+            for equal in combinations(pieces, parts - self.budget(length)):
+                self.keys.append((start, self._mask(self.bits[start] + [b for piece in equal for b in piece])))
+
+    def _start(self, count: int) -> tuple[int, int]:
+        """How many segments to join on, and into how many parts to cut those after the first.
+
+        The first segment of a chain is equal. Of the parts of the others, as many may differ as the chain has bits to
+        spare. More parts leave more bits equal, so fewer fingerprints meet, but each is looked up in more ways.
+        """
+        def cost(choice: tuple[int, int]) -> float:
+            length, parts = choice
+            spare, segment = self.budget(length), 64 / self.segments
+            equal = segment * (1 + (length - 1) * (1 - spare / parts))
+            return comb(parts, spare) * (1 + PAIR * count / 2 ** equal)
+
+        choices = [(n, parts) for n in range(1, self.segments + 1) for parts in range(n, n + 8)
+                   if self.segments * comb(parts, self.budget(n)) <= WAYS or n == 1]
+        return min(choices, key=cost)
 
     @staticmethod
     def _mask(bits: list[int]) -> int:
@@ -108,8 +129,8 @@ def near_groups(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     compares fingerprints of different groups, of which one is outside the
     group that leads their bucket. No link between groups is lost.
     """
-    ring = Ring(max_bits)
     distinct = stored(fps.select("fp").distinct(), "simhash")
+    ring = Ring(max_bits, distinct.count())
     keyed = ring.keyed(distinct)
     leaders = keyed.groupBy("way", "equal").agg(F.min("fp").alias("lead"), F.max("fp").alias("last")).filter("lead <> last")
     first = keyed.join(leaders, ["way", "equal"]).filter(
