@@ -1,10 +1,12 @@
 """Mixes sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words and with it a rate of copies for its
-documents. The whole part of the rate is certain. For the rest, every document
-draws a random number, and its odds divided by the odds of being included rank
-it; the lowest ranks are taken until the source's words are filled. Only a
-threshold per source comes out of the ranking, so texts are never moved.
+documents. The whole part of the rate is certain. For the rest, longer documents
+have a better chance than short ones, and the chances of a source add up to the
+words it still needs. Every document draws a random number, and its odds divided
+by the odds of being included rank it; the lowest ranks are taken until the
+source's words are filled. Only a threshold per source comes out of the ranking,
+so texts are never moved.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST = 2
 BINS = 4096
+TYPICAL = 300  # words of a document that is neither long nor short
+LEAN = 0.8  # how far length moves a chance, from 0 (not at all) to below 1
 
 
 def word_count(text: Column) -> Column:
@@ -25,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
-    """``target`` words for each source of ``sizes`` (source, source_size).
+    """``target`` words for each source of ``sizes`` (source, source_size and any others).
 
     Sources take the weights in turn, in code point order with null last, and
     together get ``share`` times all words. None gets over ``most`` times its
@@ -44,7 +48,7 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     full = F.col("limit") <= F.col("level") * F.col("weight")
     final = F.max(F.when(~full, F.col("level"))).over(everything)
     return ordered.withColumn("level", level).select(
-        "source", "source_size", F.when(full, F.col("limit")).otherwise(final * F.col("weight")).alias("target"))
+        *sizes.columns, F.when(full, F.col("limit")).otherwise(final * F.col("weight")).alias("target"))
 
 
 def _with_rank(docs: DataFrame, seed: int) -> DataFrame:
@@ -57,16 +61,28 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def _length(size: Column) -> Column:
+    """How long a document is, from 0 to 1."""
+    return size / (size + F.lit(float(TYPICAL)))
+
+
+def inclusion(size: Column, chance: Column, usual: Column) -> Column:
+    """A document's own chance in a source where one word in 1 / ``chance`` is wanted and ``usual`` is the length at
+    which a word stands on average. Over all words of the source these chances have the mean ``chance``."""
+    return chance + LEAN * F.least(chance, 1 - chance) * (_length(size) - usual)
+
+
 def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
     """For each source its target, the certain ``copies`` and ``last``, the highest rank that gets one more."""
-    totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
+    # Rounded, so that the order in which rows are summed can't change a rank.
+    usual = F.round(F.try_divide(F.sum(F.col("_size") * _length(F.col("_size"))), F.sum("_size")), 6)
+    totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"), F.coalesce(usual, F.lit(0.0)).alias("usual"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = stored(targets(totals, weights, share, most).withColumn("copies", F.floor(rate).cast("int"))
                      .withColumn("chance", rate - F.col("copies")), "mixing")
     drawn = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).filter("chance > 0") \
-        .select("s.source", "_size", "doc_id", "chance", rank(F.col("_draw"), F.col("chance")).alias("rank"),
-                (F.col("chance") * F.col("source_size")).alias("wanted"))
-    # A rank's bin: evenly filled, since rank * odds(chance) are the odds of the even draw.
+        .select("s.source", "_size", "doc_id", "chance", _own_rank().alias("rank"), (F.col("chance") * F.col("source_size")).alias("wanted"))
+    # A rank's bin: about evenly filled, since rank * odds(chance) are the odds of the even draw at the usual length.
     even = F.col("rank") * _odds(F.col("chance"))
     drawn = drawn.withColumn("bin", F.floor(BINS * even / (1 + even)))
     bins = drawn.groupBy("source", "bin", "wanted").agg(F.sum("_size").alias("words"), F.max("rank").alias("top"))
@@ -89,6 +105,11 @@ def rank(draw: Column, chance: Column) -> Column:
     return _odds(draw) / _odds(chance)
 
 
+def _own_rank() -> Column:
+    """The rank of a document joined to its source."""
+    return rank(F.col("_draw"), inclusion(F.col("_size"), F.col("chance"), F.col("usual")))
+
+
 def allot(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes the document.
 
@@ -101,7 +122,7 @@ def allot(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
     drawn = _with_rank(docs, seed)
     sources = stored(plan(stored(drawn.select("doc_id", "source", "_size", "_draw"), "mixing"), **options), "mixing")
     d, s = drawn.alias("d"), sources.alias("s")
-    more = (F.col("chance") > 0) & (rank(F.col("_draw"), F.col("chance")) <= F.col("last"))
+    more = (F.col("chance") > 0) & (_own_rank() <= F.col("last"))
     return d.join(s, F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         *(F.col(f"d.{c}") for c in docs.columns), F.col("_size").alias("size"), "source_size", "target",
         (F.col("copies") + F.coalesce(more, F.lit(False)).cast("int")).alias("copies"))
