@@ -148,7 +148,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.schema(_INDEX).parquet(f"{folder}/index").groupBy("shard", "file").agg(
         F.sum("n_tokens").alias("n"), F.max("id_bytes").alias("id_bytes"))
     before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")  # one row per file
-    shards = shards.select("file", before.alias("start"), "id_bytes")
+    shards = shards.select("shard", "file", before.alias("start"), "id_bytes")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _filesystem(folder)
@@ -165,7 +166,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                         "ids_crc32": pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())})
                     start += int(sizes.sum())
 
-    return shards.repartition("file").mapInArrow(load, _READ)
+    # The rows are tiny, the files aren't: a fixed number of tasks keeps adaptive execution from reading them all in one.
+    return shards.repartitionById(tasks, F.col("shard")).mapInArrow(load, _READ)
 
 
 def _next_payloads(data: pa.NativeFile, size: int = 4_000_000) -> list[bytes]:
