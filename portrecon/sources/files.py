@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -34,6 +38,9 @@ RELATIONSHIP_SCHEMA = StructType([
     StructField("seq", LongType()),
 ])
 
+# A task hands on the files it has read once they hold this many bytes.
+READ_BYTES = 16 * 2**20
+
 
 def scan_ticker_list(spark: SparkSession, path: str) -> DataFrame:
     """One name per line, upper-cased, as a set; lines are kept exactly, blanks included."""
@@ -64,8 +71,43 @@ def _read_landed(spark: SparkSession, path: str, fmt: str, schema: StructType, r
 def scan_attachments(spark: SparkSession, folder: str, glob: str = "*.pdf") -> DataFrame:
     """Landed report files below ``folder``: the name of the folder each lies in, its own name, length and content.
 
-    A query that doesn't ask for the content reads no file.
+    A query that doesn't ask for the content reads no file. The driver keeps a list of all files; where their names are
+    known, :func:`read_attachments` does without one.
     """
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(folder)
     part = lambda k: F.regexp_extract("path", r"([^/]+)/([^/]+)$", k)
     return df.select(part(1).alias("folder"), part(2).alias("file_name"), "length", "content")
+
+
+def read_attachments(places: DataFrame, root: str) -> DataFrame:
+    """The report files that ``places`` (folder, file_name) name below ``root``, with length and content.
+
+    Tasks open the files by name, so no folder is listed and the driver learns of no file. A file that isn't there
+    has no row. A query that doesn't ask for the content reads no file.
+    """
+
+    def file_lengths(folders: pd.Series, names: pd.Series) -> pd.Series:
+        store, base = FileSystem.from_uri(root)
+        found = store.get_file_info([f"{base}/{folder}/{name}" for folder, name in zip(folders, names, strict=True)])
+        return pd.Series([f.size if f.type == FileType.File else None for f in found], dtype="Int64")
+
+    def file_contents(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        store, base = FileSystem.from_uri(root)
+        for folders, names in batches:
+            read, size = [], 0
+            for folder, name in zip(folders, names, strict=True):
+                with store.open_input_stream(f"{base}/{folder}/{name}") as file:
+                    read.append(file.read())
+                size += len(read[-1])
+                if size >= READ_BYTES:
+                    yield pd.Series(read)
+                    read, size = [], 0
+            if read:
+                yield pd.Series(read)
+
+    # Files can change, so Spark must not ask for a length twice.
+    length = F.pandas_udf(file_lengths, "long").asNondeterministic()
+    content = F.pandas_udf(file_contents, "binary").asNondeterministic()
+    named = places.select("folder", "file_name").dropna().distinct()
+    return named.withColumn("length", length("folder", "file_name")).where("length is not null").withColumn(
+        "content", content("folder", "file_name"))

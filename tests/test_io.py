@@ -6,6 +6,8 @@ import os
 
 from portrecon.sinks import write_report
 from portrecon.sources import (
+    files,
+    read_attachments,
     scan_attachments,
     scan_entities,
     scan_relationships,
@@ -46,6 +48,18 @@ def test_attachments_by_name(spark, scratch):
     assert got == {"a.pdf": b"%PDF-1 a"}
 
 
+def test_attachments_are_read_where_they_are_named(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "READ_BYTES", 10)
+    for folder in range(60):
+        os.makedirs(f"{scratch}/a b%20/{folder}")
+        with open(f"{scratch}/a b%20/{folder}/r #1.pdf", "wb") as f:
+            f.write(b"\xff" * folder)
+    places = spark.range(70).selectExpr("cast(id as string) folder", "'r #1.pdf' file_name")
+    got = read_attachments(places.union(places), f"{scratch}/a b%20")
+    assert sorted((int(r.folder), r.length, bytes(r.content)) for r in got.collect()) == [(n, n, b"\xff" * n) for n in range(60)]
+    assert got.select("folder", "length").count() == 60
+
+
 def test_report_sections_written_even_when_empty(spark, scratch):
     full = spark.createDataFrame([("a",)], "k string")
     counts = write_report({"one": full, "none": full.where("false")}, scratch)
