@@ -8,6 +8,7 @@ the symbols held on them. Every value that changes is reported.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ def refresh_first_seen(spark: SparkSession, root: str, positions: DataFrame, dat
 def refresh_weights(spark: SparkSession, root: str, positions: DataFrame, dates: DataFrame) -> None:
     """Compute the weights of ``dates`` again, from the stored resolution, and put them into ``root``/weights."""
     rows = holdings.eligible_positions(positions).join(dates, "asof_date", "left_semi")
-    weights = holdings.weight_history(holdings.with_resolution(holdings.summed_positions(rows), resolution.resolution(spark, root)))
+    # A portfolio rarely holds a symbol twice on a date, so sums before the join would cost a shuffle and save no rows.
+    weights = holdings.weight_history(holdings.with_resolution(holdings.single_positions(rows), resolution.resolution(spark, root)))
     StoredTable(spark, f"{root}/weights").exchange(dates.withColumnRenamed("asof_date", "report_date"), weights)
 
 
@@ -68,20 +70,20 @@ def _ticker() -> Column:
 
 
 def _values(table: StoredTable, output: str, day: dt.date) -> DataFrame:
-    """A stored result as name, asof_date, key and value; spellings of one ticker are added up."""
+    """A stored result as name, asof_date, key and value; spellings of one ticker have the same key."""
     if output == "first_seen":
         return table.read().select(F.lit(None).cast("string").alias("name"), F.lit(None).cast("date").alias("asof_date"),
                                    F.col("symbol").alias("key"), F.col("first_seen").alias("value"))
     name, date = ("portfolio", F.col("report_date")) if output == "weight" else ("weight_column", F.lit(day))
-    return table.read().groupBy(F.col(name).alias("name"), date.alias("asof_date"), _ticker()).agg(F.sum("weight").cast(WEIGHT).alias("value"))
+    return table.read().select(F.col(name).alias("name"), date.alias("asof_date"), _ticker(), F.col("weight").cast(WEIGHT).alias("value"))
 
 
-def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys whose value changed, with ``old`` and ``new``; a missing value counts as null."""
+def differences(before: DataFrame, after: DataFrame, total: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Keys whose value changed, with ``old`` and ``new``, each the ``total`` of the key's rows; a missing value counts as null."""
     none = F.lit(None).cast(after.schema["value"].dataType)
     both = before.select("name", "asof_date", "key", F.col("value").alias("old"), none.alias("new")).unionByName(
         after.select("name", "asof_date", "key", none.alias("old"), F.col("value").alias("new")))
-    return both.groupBy("name", "asof_date", "key").agg(F.max("old").alias("old"), F.max("new").alias("new")).where("not old <=> new")
+    return both.groupBy("name", "asof_date", "key").agg(total("old").alias("old"), total("new").alias("new")).where("not old <=> new")
 
 
 def take_in_positions(spark: SparkSession, root: str, positions: DataFrame, dates: DataFrame, inputs: tuple[DataFrame, DataFrame, DataFrame],
@@ -111,7 +113,7 @@ def take_in_positions(spark: SparkSession, root: str, positions: DataFrame, date
         is_date = output == "first_seen"
         pair = lambda kind, has: [(F.col(c) if has else F.lit(None)).cast(kind).alias(f"{c}_{'date' if kind == 'date' else 'weight'}")
                                   for c in ("old", "new")]
-        rows = differences(old, after).select(F.lit(output).alias("output"), "name", "asof_date", "key", *pair(WEIGHT, not is_date),
-                                              *pair("date", is_date))
+        rows = differences(old, after, F.max if is_date else F.sum).select(
+            F.lit(output).alias("output"), "name", "asof_date", "key", *pair(WEIGHT, not is_date), *pair("date", is_date))
         changed = rows if changed is None else changed.unionByName(rows)
     return changed

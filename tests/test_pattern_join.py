@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from portrecon.operators.patterns import match_patterns
+from pyspark.sql import functions as F
+
+from portrecon.operators.patterns import _rule_keys, match_patterns, value_pieces
 
 
 def _like(value: str, pattern: str) -> bool:
@@ -25,3 +27,10 @@ def test_pattern_join_equals_direct_like(spark):
     got = sorted((r.symbol, r.rule_id) for r in match_patterns(vdf, "symbol", rdf).collect())
     want = sorted((v, i) for v in values for i, p in enumerate(patterns) if _like(v, p))
     assert got == want
+
+
+def test_rules_that_start_alike_are_told_apart_by_their_pieces(spark):
+    rules = spark.range(200).select("id", F.format_string("abc%03d", F.col("id")).alias("pattern"))
+    pieces = value_pieces(spark.createDataFrame([("XABC123",)], "_val string"))
+    candidates = pieces.join(_rule_keys(rules, "pattern"), (F.col("_n") == F.col("_keylen")) & (F.col("_g") == F.col("_key")))
+    assert [r.id for r in candidates.collect()] == [123]

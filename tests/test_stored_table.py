@@ -43,3 +43,18 @@ def test_of_two_writers_one_fails(spark, scratch):
     with pytest.raises(ChangedMeanwhileError):
         other.replace(other.read().where("false"))
     assert sorted(tuple(r) for r in StoredTable(spark, scratch).read().fillna("").collect()) == [(0, ""), (1, "new")]
+
+
+def test_exchanged_rows_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(n: int) -> int:
+        computed.add(1)
+        return n
+
+    table = StoredTable(spark, scratch)
+    keys = spark.range(100).selectExpr("id % 10 as day").distinct()
+    for run in (1, 2):
+        table.exchange(keys, spark.range(100).select((F.col("id") % 10).alias("day"), F.udf(count, "long")("id").alias("n")))
+        assert computed.value == 100 * run
+        assert _rows(table) == sorted((n % 10, n) for n in range(100))
